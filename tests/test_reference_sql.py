@@ -1,0 +1,98 @@
+"""Every query with reference SQL returns the same rows as DuckDB on the same tables."""
+
+import pytest
+
+from shopflow.operators import actions as SA
+from shopflow.operators import ads as SD
+from shopflow.operators import categories as SC
+from shopflow.operators import clicks as SK
+from shopflow.operators import paths as SP
+from shopflow.operators import text as ST
+from shopflow.operators import users as SU
+from shopflow.plans import actions_jobs as AJ
+from shopflow.plans import clicks_jobs as CJ
+from shopflow.plans import misc_jobs as MJ
+from shopflow.plans import paths_jobs as PJ
+from tests.compare import assert_same, duck
+
+CASES = {
+    "actions_normalized": (AJ.actions_normalized, SA.ACTIONS_NORMALIZED_SQL),
+    "actions_rejected": (AJ.actions_rejected, SA.ACTIONS_REJECTED_SQL),
+    "actions_in_period": (AJ.actions_in_period, SA.ACTIONS_IN_PERIOD_SQL),
+    "category_events": (AJ.category_events, SC.CATEGORY_EVENTS_SQL),
+    "actions_by_segment": (AJ.actions_by_segment, SA.ACTIONS_BY_SEGMENT_SQL),
+    "actions_by_city": (AJ.actions_by_city, SA.ACTIONS_BY_CITY_SQL),
+    "actions_by_keyword": (AJ.actions_by_keyword, SA.ACTIONS_BY_KEYWORD_SQL),
+    "actions_by_category": (AJ.actions_by_category, SA.ACTIONS_BY_CATEGORY_SQL),
+    "dedup_visit_actions": (AJ.dedup_visit_actions, SA.DEDUP_VISIT_ACTIONS_SQL),
+    "load_lag_report": (AJ.load_lag_report, SA.LOAD_LAG_REPORT_SQL),
+    "category_stats": (AJ.category_stats, SC.CATEGORY_STATS_SQL),
+    "category_top10": (lambda s, d: AJ.category_top10(s, d, task_id="run"), SC.CATEGORY_TOP10_SQL),
+    "category_top_sessions": (AJ.category_top_sessions, SC.CATEGORY_TOP_SESSIONS_SQL),
+    "category_top10_by_segment": (AJ.category_top10_by_segment, SC.CATEGORY_TOP10_BY_SEGMENT_SQL),
+    "category_top10_by_area": (AJ.category_top10_by_area, SC.CATEGORY_TOP10_BY_AREA_SQL),
+    "daily_category_stats": (AJ.daily_category_stats, SC.DAILY_CATEGORY_STATS_SQL),
+    "top_products_per_category": (AJ.top_products_per_category, SC.TOP_PRODUCTS_PER_CATEGORY_SQL),
+    "page_hops": (PJ.page_hops, SP.PAGE_HOPS_SQL),
+    "page_transitions": (PJ.page_transitions, SP.PAGE_TRANSITIONS_SQL),
+    "page_visits": (PJ.page_visits, SP.PAGE_VISITS_SQL),
+    "page_conversion": (PJ.page_conversion, SP.PAGE_CONVERSION_SQL),
+    "page_conversion_daily": (PJ.page_conversion_daily, SP.PAGE_CONVERSION_DAILY_SQL),
+    "page_conversion_by_segment": (PJ.page_conversion_by_segment, SP.PAGE_CONVERSION_BY_SEGMENT_SQL),
+    "session_paths": (PJ.session_paths, SP.SESSION_PATHS_SQL),
+    "funnel_completion": (PJ.funnel_completion, SP.FUNNEL_COMPLETION_SQL),
+    "session_summary": (PJ.session_summary, SP.SESSION_SUMMARY_SQL),
+    "user_activity_summary": (PJ.user_activity_summary, SP.USER_ACTIVITY_SUMMARY_SQL),
+    "click_records_parsed": (CJ.click_records_parsed, SK.CLICK_RECORDS_PARSED_SQL),
+    "click_records_rejects": (CJ.click_records_rejects, SK.CLICK_RECORDS_REJECTS_SQL),
+    "click_log_parsed": (CJ.click_log_parsed, SK.CLICK_LOG_PARSED_SQL),
+    "click_log_rejects": (CJ.click_log_rejects, SK.CLICK_LOG_REJECTS_SQL),
+    "click_lines_render": (CJ.click_lines_render, SK.CLICK_LINES_RENDER_SQL),
+    "clicks_not_blacklisted": (CJ.clicks_not_blacklisted, SD.CLICKS_NOT_BLACKLISTED_SQL),
+    "city_ad_totals": (CJ.city_ad_totals, SD.CITY_AD_TOTALS_SQL),
+    "area_ad_totals": (CJ.area_ad_totals, SD.AREA_AD_TOTALS_SQL),
+    "area_top3_ads": (CJ.area_top3_ads, SD.AREA_TOP3_ADS_SQL),
+    "area_ad_ranking": (CJ.area_ad_ranking, SD.AREA_AD_RANKING_SQL),
+    "daily_ad_clicks": (CJ.daily_ad_clicks, SD.DAILY_AD_CLICKS_SQL),
+    "hourly_click_profile": (CJ.hourly_click_profile, SD.HOURLY_CLICK_PROFILE_SQL),
+    "area_city_share": (CJ.area_city_share, SD.AREA_CITY_SHARE_SQL),
+    "approx_heavy_hitter_ads": (CJ.approx_heavy_hitter_ads, SD.APPROX_HEAVY_HITTER_ADS_SQL),
+    "click_blacklist": (CJ.click_blacklist, SD.CLICK_BLACKLIST_SQL),
+    "admitted_clicks": (CJ.admitted_clicks, SD.ADMITTED_CLICKS_SQL),
+    "user_ad_counts": (CJ.user_ad_counts, SD.USER_AD_COUNTS_SQL),
+    "clean_city_ad_totals": (CJ.clean_city_ad_totals, SD.CLEAN_CITY_AD_TOTALS_SQL),
+    "current_user_profiles": (MJ.current_user_profiles, SU.CURRENT_USER_PROFILES_SQL),
+    "actions_enriched": (MJ.actions_enriched, SU.ACTIONS_ENRICHED_SQL),
+    "orphan_references": (MJ.orphan_references, SU.ORPHAN_REFERENCES_SQL),
+    "blacklist_user_activity": (MJ.blacklist_user_activity, SU.BLACKLIST_USER_ACTIVITY_SQL),
+    "word_count": (MJ.word_count, ST.WORD_COUNT_SQL),
+    "search_keyword_counts": (MJ.search_keyword_counts, ST.SEARCH_KEYWORD_COUNTS_SQL),
+}
+
+# Low thresholds exercise the ban logic on small tables, where 100 clicks a day are rare.
+BLACKLIST_CASES = {
+    "click_blacklist": CJ.click_blacklist, "admitted_clicks": CJ.admitted_clicks,
+    "user_ad_counts": CJ.user_ad_counts, "clean_city_ad_totals": CJ.clean_city_ad_totals,
+}
+
+
+@pytest.fixture(scope="module", params=["sf0.001", "odd"])
+def tables(request, data_root):
+    path = f"{data_root}/{request.param}"
+    return path, duck(path)
+
+
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_matches_reference(spark, tables, name):
+    path, con = tables
+    job, sql = CASES[name]
+    assert_same(job(spark, path).collect(), con.execute(sql).fetchall(), name)
+
+
+@pytest.mark.parametrize("threshold", [2, 4])
+@pytest.mark.parametrize("name", sorted(BLACKLIST_CASES))
+def test_blacklist_thresholds(spark, tables, name, threshold):
+    path, con = tables
+    sql = getattr(SD, name.upper() + "_SQL").replace("WHERE n = 100", f"WHERE n = {threshold}")
+    rows = BLACKLIST_CASES[name](spark, path, threshold=threshold).collect()
+    assert_same(rows, con.execute(sql).fetchall(), f"{name}@{threshold}")
