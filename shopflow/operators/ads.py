@@ -151,7 +151,7 @@ DAILY_AD_CLICKS_SQL = with_clicks(
     "SELECT day, ad_id, count(*) AS clicks, count(DISTINCT user_id) AS users FROM clicks GROUP BY ALL")
 
 HOURLY_CLICK_PROFILE_SQL = with_clicks(
-    "SELECT area, CAST(hour(ts) AS INTEGER) AS hour, count(*) AS clicks FROM clicks GROUP BY ALL")
+    "SELECT area, CAST(hour(timezone('UTC', ts)) AS INTEGER) AS hour, count(*) AS clicks FROM clicks GROUP BY ALL")
 
 AREA_CITY_SHARE_SQL = with_clicks("""
 SELECT day, area, city, count(*) AS clicks,
@@ -207,3 +207,10 @@ SELECT province, ad_id, count(*) AS clicks,
        CAST(row_number() OVER (PARTITION BY province ORDER BY count(*) DESC, ad_id COLLATE "C") AS INTEGER) AS rank
 FROM (SELECT fs[2] AS province, fs[5] AS ad_id FROM c WHERE reason IS NULL) GROUP BY province, ad_id
 """
+
+STREAM_LATE_TOTALS_SQL = with_clicks("""
+SELECT day, count(*) AS clicks, count_if(CAST(timezone('UTC', received_at) AS DATE) > day) AS late_clicks
+FROM clicks GROUP BY day
+""")
+
+STREAM_CLICK_BLACKLIST_SQL = with_blacklist("SELECT user_id FROM triggers")

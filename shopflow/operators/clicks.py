@@ -111,7 +111,7 @@ RECORDS_SQL_PREFIX = "WITH dedup AS (SELECT * FROM (SELECT *, row_number() OVER
     + _FIELDS_SQL.format(col="value", src="dedup", extra="") + """,
 clicks AS (
   SELECT kafka_partition, kafka_offset, received_at,
-         CAST(epoch_ms(CAST(fs[1] AS BIGINT)) AS TIMESTAMPTZ) AS ts,
+         timezone('UTC', epoch_ms(CAST(fs[1] AS BIGINT))) AS ts,
          CAST(epoch_ms(CAST(fs[1] AS BIGINT)) AS DATE) AS day,
          fs[2] AS area, fs[3] AS city, fs[4] AS user_id, fs[5] AS ad_id
   FROM c WHERE reason IS NULL
@@ -132,7 +132,7 @@ LOG_SQL_PREFIX = "WITH " + _FIELDS_SQL.format(
     col="line", src="ad_click_log", extra="WHEN starts_with(txt, '#') THEN 'comment'").strip()
 
 CLICK_LOG_PARSED_SQL = LOG_SQL_PREFIX + """
-SELECT CAST(epoch_ms(CAST(fs[1] AS BIGINT)) AS TIMESTAMPTZ) AS ts,
+SELECT timezone('UTC', epoch_ms(CAST(fs[1] AS BIGINT))) AS ts,
        CAST(epoch_ms(CAST(fs[1] AS BIGINT)) AS DATE) AS day,
        fs[2] AS province, fs[3] AS city, fs[4] AS user_id, fs[5] AS ad_id
 FROM c WHERE reason IS NULL
