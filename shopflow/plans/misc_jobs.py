@@ -70,3 +70,14 @@ def page_rank_site_graph(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("from_page").alias("src"), F.col("to_page").alias("dst"),
         F.col("transitions").cast("double").alias("weight"))
     return G.weighted_pagerank(edges)
+
+
+def product_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from shopflow.operators.learn import recommend_products
+    return recommend_products(typed_actions(spark, tables_dir),
+                              read_table(spark, tables_dir, "product_info"))
+
+
+def session_pay_propensity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from shopflow.operators.learn import pay_propensity
+    return pay_propensity(typed_actions(spark, tables_dir))
