@@ -10,14 +10,18 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-WALL_CLOCK_PATTERN = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$"
+WALL_CLOCK_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
 DAY_PATTERN = r"^(\d{4})-(\d{2})-(\d{2})$"
 DIGITS = r"^[0-9]+$"
 
 
+# White space removed around fields: Java's \s class (blank, tab, newlines, form feed, VT).
+WHITE_SPACE = " \t\n\r\f\u000b"
+
+
 def strip_ws(col: Column) -> Column:
     """Remove surrounding white space, carriage returns and tabs included."""
-    return F.regexp_replace(col, r"^\s+|\s+$", "")
+    return F.btrim(col, F.lit(WHITE_SPACE))
 
 
 def is_blank(col: Column) -> Column:
@@ -27,19 +31,20 @@ def is_blank(col: Column) -> Column:
 def parse_wall_clock(col: Column) -> Column:
     """'yyyy-MM-dd HH:mm:ss' (after trimming) naming a real time, else null.
 
-    Built from the captured fields with ``try_make_timestamp_ntz`` so the
-    result is zone-free and does not depend on the session time zone.
+    One anchored pattern check, then fixed-offset fields fed to
+    ``try_make_timestamp_ntz``: the result is zone-free (independent of the
+    session time zone) and an impossible date such as Feb 30 gives null.
     """
     text = strip_ws(col)
 
-    def part(i: int) -> Column:
-        return F.regexp_extract(text, WALL_CLOCK_PATTERN, i).cast("int")
+    def num(pos: int, width: int) -> Column:
+        return F.substring(text, pos, width).cast("int")
 
     # make_timestamp would roll second 60 into the next minute; it is not a real time.
     return F.when(
-        text.rlike(WALL_CLOCK_PATTERN) & (part(6) < 60),
-        F.try_make_timestamp_ntz(part(1), part(2), part(3), part(4), part(5),
-                                 part(6).cast("decimal(8,6)")),
+        text.rlike(WALL_CLOCK_PATTERN) & (num(18, 2) < 60),
+        F.try_make_timestamp_ntz(num(1, 4), num(6, 2), num(9, 2), num(12, 2), num(15, 2),
+                                 F.substring(text, 18, 2).cast("decimal(8,6)")),
     )
 
 

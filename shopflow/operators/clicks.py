@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopflow.functions.parsing import epoch_ms_day, split_click_fields
+from shopflow.functions.parsing import epoch_ms_day, split_click_fields, strip_ws
 
 RECORD_KEY = ("kafka_partition", "kafka_offset")
 
@@ -54,7 +54,7 @@ def click_record_rejects(records: DataFrame, deduplicate: bool = True) -> DataFr
 
 
 def _log_reason() -> F.Column:
-    trimmed = F.regexp_replace(F.col("line"), r"^\s+|\s+$", "")
+    trimmed = strip_ws(F.col("line"))
     return (
         F.when(F.col("line").isNull() | (trimmed == ""), F.lit("empty"))
         .when(trimmed.startswith("#"), F.lit("comment"))

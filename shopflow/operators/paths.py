@@ -40,7 +40,10 @@ def sliced(actions: DataFrame, columns: Sequence[str] = (), dedup: bool = False,
     de-duplication needs no shuffle of its own.
     """
     cols = list(dict.fromkeys(["session_id", "action_time", "action_id", "page_id", *columns]))
-    keyed = actions.select(*cols, _slice_of(F.col("action_time"), minutes).alias("slice"))
+    # Actions without a session have no neighbours. Filtering them here also
+    # makes both branches of page_hops plan identically, so they share one exchange.
+    keyed = (actions.where(F.col("session_id").isNotNull())
+             .select(*cols, _slice_of(F.col("action_time"), minutes).alias("slice")))
     keyed = keyed.repartition("session_id", "slice")
     if dedup:
         keyed = keyed.dropDuplicates(["session_id", "slice", "action_id"])
@@ -58,14 +61,14 @@ def page_hops(actions: DataFrame, columns: Sequence[str] = (), dedup: bool = Fal
     """
     keyed = sliced(actions, columns, dedup, minutes)
     in_slice = Window.partitionBy("session_id", "slice").orderBy(*ORDER_KEY)
-    rows = keyed.withColumn("next_in_slice", F.lead("page_id").over(in_slice))
+    rows = keyed.select("*", F.lead("page_id").over(in_slice).alias("next_in_slice"),
+                        F.row_number().over(in_slice).alias("pos"))
 
-    # Seams: the first page of the next non-empty slice of the same session.
-    firsts = keyed.groupBy("session_id", "slice").agg(
-        F.min(F.struct(*ORDER_KEY, "page_id")).getField("page_id").alias("first_page"))
+    # Seams: the first page of the next non-empty slice of the same session,
+    # taken from the same ordered slices (one exchange serves both branches).
     by_slice = Window.partitionBy("session_id").orderBy("slice")
-    seams = firsts.select("session_id", "slice",
-                          F.lead("first_page").over(by_slice).alias("next_slice_page"))
+    seams = rows.where(F.col("pos") == 1).select(
+        "session_id", "slice", F.lead("page_id").over(by_slice).alias("next_slice_page"))
 
     hops = rows.join(seams, ["session_id", "slice"], "left").select(
         "action_id", "session_id", F.col("page_id").alias("from_page"),
