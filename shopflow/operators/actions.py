@@ -79,13 +79,20 @@ def filter_period(actions: DataFrame, start: str | None = None, end: str | None
     """Keep actions with start <= action_time < end; a missing bound does not filter.
 
     Bounds are dates ('yyyy-MM-dd'), compared as zone-free timestamps at
-    midnight, so the end day is excluded as a whole.
+    midnight, so the end day is excluded as a whole. Because both bounds are
+    midnights, the same test holds on action_date; it is stated on both
+    columns so that a typed table partitioned by action_date is pruned to
+    the period's partitions.
     """
     cond = F.lit(True)
     if start:
         cond = cond & (F.col("action_time") >= F.lit(start).cast("timestamp_ntz"))
+        if "action_date" in actions.columns:
+            cond = cond & (F.col("action_date") >= F.lit(start).cast("date"))
     if end:
         cond = cond & (F.col("action_time") < F.lit(end).cast("timestamp_ntz"))
+        if "action_date" in actions.columns:
+            cond = cond & (F.col("action_date") < F.lit(end).cast("date"))
     return actions.where(cond)
 
 

@@ -1,0 +1,58 @@
+"""Generated tables are deterministic, well formed and readable by the parsers."""
+
+from pyspark.sql import Window
+from pyspark.sql import functions as F
+
+from shopflow.operators import actions as A
+from shopflow.operators import clicks as CK
+from shopflow.sources import generate as G
+
+
+def test_actions_do_not_depend_on_partitioning(spark):
+    one = G.generate_actions(spark, 300, seed=5).coalesce(1)
+    many = G.generate_actions(spark, 300, seed=5).repartition(7)
+    assert sorted(one.collect()) == sorted(many.collect())
+
+
+def test_actions_shape(spark):
+    raw = G.generate_actions(spark, 2000, seed=3).cache()
+    typed = A.normalize_actions(raw)
+    assert typed.count() == raw.count() and A.rejected_actions(raw).count() == 0
+    n = raw.count()
+    assert 7 * 2000 < n < 11 * 2000
+    clicks = raw.where("click_category_id <> -1").count() / n
+    assert 0.6 < clicks < 0.73
+    lists = typed.where(F.col("order_category_ids").isNotNull()).select(
+        F.size("order_category_ids").alias("n"),
+        F.size(F.array_distinct("order_category_ids")).alias("d"),
+        F.array_max("order_category_ids").alias("hi")).collect()
+    assert lists and all(1 <= r.n <= 5 and r.d == r.n and r.hi <= 20 for r in lists)
+    # Times never go backwards inside a session.
+    previous = F.lag("action_time").over(Window.partitionBy("session_id").orderBy("action_id"))
+    assert raw.withColumn("prev", previous).where(F.col("prev") > F.col("action_time")).count() == 0
+
+
+def test_dimensions(spark):
+    users = G.generate_users(spark, 500, seed=2)
+    assert users.select("user_id").distinct().count() == 500
+    assert users.where((F.col("age") < 10) | (F.col("age") > 59)).count() == 0
+    assert G.generate_products(spark, 100).count() == 100
+    assert G.generate_cities(spark).select("area").distinct().count() == 7
+
+
+def test_clicks_parse_back(spark):
+    records = G.generate_clicks(spark, 1000, seed=4)
+    assert CK.click_record_rejects(records).count() == 0
+    parsed = CK.parse_click_records(records)
+    assert parsed.count() == 1000
+    assert parsed.select("user_id").distinct().count() <= 6
+
+
+def test_click_stream_parses(spark, scratch):
+    stream = CK.parse_click_records(G.click_stream(spark, rows_per_batch=40, seed=9),
+                                    deduplicate=False)
+    query = (stream.writeStream.format("parquet").option("path", f"{scratch}/out")
+             .option("checkpointLocation", f"{scratch}/ckpt").trigger(once=True).start())
+    query.awaitTermination()
+    rows = spark.read.parquet(f"{scratch}/out").collect()
+    assert len(rows) == 40 and all(r.ts is not None and r.user_id for r in rows)
