@@ -130,6 +130,17 @@ def page_conversion(actions: DataFrame, flow: Sequence[int], by: Sequence[str] =
     )
 
 
+def session_exit_pages(actions: DataFrame, dedup: bool = False) -> DataFrame:
+    """Where sessions end: per page, its visits, the sessions whose last action
+    was on it, and the share of its visits that were exits."""
+    hops = page_hops(actions, dedup=dedup, keep_last=True)
+    return (hops.groupBy(F.col("from_page").alias("page_id"))
+            .agg(F.count(F.lit(1)).alias("visits"),
+                 F.count_if(F.col("to_page").isNull()).alias("exits"))
+            .select("page_id", "visits", "exits",
+                    (F.col("exits") / F.col("visits")).cast("double").alias("exit_rate")))
+
+
 def session_paths(actions: DataFrame, dedup: bool = False,
                   minutes: int = SLICE_MINUTES) -> DataFrame:
     """Time-ordered page list of every session.
@@ -252,6 +263,12 @@ PAGE_HOPS_SQL = with_hops(
 PAGE_TRANSITIONS_SQL = with_hops(
     "SELECT from_page, to_page, count(*) AS transitions FROM hops WHERE to_page IS NOT NULL GROUP BY 1, 2")
 
+SESSION_EXIT_PAGES_SQL = with_hops("""
+SELECT from_page AS page_id, count(*) AS visits, count_if(to_page IS NULL) AS exits,
+       count_if(to_page IS NULL) / count(*) AS exit_rate
+FROM hops GROUP BY from_page
+""")
+
 PAGE_VISITS_SQL = with_actions("SELECT page_id, count(*) AS visits FROM actions GROUP BY 1")
 
 

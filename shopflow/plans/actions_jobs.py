@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shopflow.operators import actions as A
 from shopflow.operators import categories as C
 from shopflow.plans import params as P
-from shopflow.sources.tables import read_table
+from shopflow.sources.tables import read_named, read_table, register_tables
 
 
 def raw_actions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -81,8 +81,13 @@ def category_stats(spark: SparkSession, tables_dir: str, start: str | None = Non
 def category_top10(spark: SparkSession, tables_dir: str, start: str | None = None,
                    end: str | None = None, n: int = P.TOP_CATEGORIES,
                    task_id: str | None = None) -> DataFrame:
-    """The n most popular categories of one run, stamped with the run id."""
-    actions = A.filter_period(typed_actions(spark, tables_dir), start, end)
+    """The n most popular categories of one run, stamped with the run id.
+
+    The raw table is exposed in the catalog and read by name, as a
+    scheduled run would read the warehouse table.
+    """
+    register_tables(spark, tables_dir, ["visit_actions"])
+    actions = A.filter_period(A.normalize_actions(read_named(spark, "visit_actions")), start, end)
     return C.with_task_id(C.top_categories(actions, n), task_id)
 
 
@@ -116,3 +121,8 @@ def daily_category_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 def top_products_per_category(spark: SparkSession, tables_dir: str,
                               n: int = P.TOP_PRODUCTS) -> DataFrame:
     return C.top_products_per_category(typed_actions(spark, tables_dir), n)
+
+
+def category_conversion_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders per click and payments per order of every category."""
+    return C.category_conversion_rates(typed_actions(spark, tables_dir))

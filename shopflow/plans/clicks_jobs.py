@@ -8,6 +8,8 @@ from shopflow.operators import ads as AD
 from shopflow.operators import clicks as CK
 from shopflow.plans import params as P
 from shopflow.sources.click_log import read_click_log
+from shopflow.plans.sinks import publish_lines
+from shopflow.session import scratch_path
 from shopflow.sources.tables import read_table, table_path
 
 
@@ -35,8 +37,17 @@ def click_log_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     return CK.click_log_rejects(log_lines(spark, tables_dir))
 
 
-def click_lines_render(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return CK.render_click_lines(clicks(spark, tables_dir))
+def click_lines_render(spark: SparkSession, tables_dir: str, sink: str = "text",
+                       path: str | None = None, **options: str) -> DataFrame:
+    """Render clicks as five-field lines and publish them as keyless records.
+
+    Lines go to a topic (``sink="kafka"`` with its options) or to a text
+    folder (by default a fresh one under the checkpoint root). Returns the
+    rendered lines with their record keys.
+    """
+    lines = CK.render_click_lines(clicks(spark, tables_dir))
+    publish_lines(lines, sink, path or scratch_path(spark, "click_lines"), **options)
+    return lines
 
 
 def clicks_not_blacklisted(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -163,3 +163,21 @@ def category_stats(actions: DataFrame, checkpoint: str, out: str,
     unique = actions.dropDuplicates(["action_id"])
     stats = C.category_stats(normalize_actions(unique, deduplicate=False))
     return _start(stats, lambda b, i: sinks.write_batch(b, out, i), checkpoint, trigger)
+
+
+def publish_click_lines(records: DataFrame, checkpoint: str, sink: str = "text",
+                        path: str | None = None, trigger: dict | None = None,
+                        **options: str) -> StreamingQuery:
+    """Re-publish parsed clicks as five-field keyless records, continuously.
+
+    ``sink="kafka"`` writes to a topic (options: kafka.bootstrap.servers,
+    topic); ``sink="text"`` appends text files under ``path``.
+    """
+    from shopflow.operators.clicks import render_click_lines
+
+    lines = render_click_lines(stream_clicks(records)).select(F.col("line").alias("value"))
+    writer = (lines.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
+              .trigger(**(trigger or DEFAULT_TRIGGER)))
+    if sink == "kafka":
+        return writer.format("kafka").options(**options).start()
+    return writer.format("text").option("path", path).start()

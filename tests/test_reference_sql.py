@@ -33,6 +33,8 @@ CASES = {
     "category_top10_by_area": (AJ.category_top10_by_area, SC.CATEGORY_TOP10_BY_AREA_SQL),
     "daily_category_stats": (AJ.daily_category_stats, SC.DAILY_CATEGORY_STATS_SQL),
     "top_products_per_category": (AJ.top_products_per_category, SC.TOP_PRODUCTS_PER_CATEGORY_SQL),
+    "category_conversion_rates": (AJ.category_conversion_rates, SC.CATEGORY_CONVERSION_RATES_SQL),
+    "session_exit_pages": (PJ.session_exit_pages, SP.SESSION_EXIT_PAGES_SQL),
     "page_hops": (PJ.page_hops, SP.PAGE_HOPS_SQL),
     "page_transitions": (PJ.page_transitions, SP.PAGE_TRANSITIONS_SQL),
     "page_visits": (PJ.page_visits, SP.PAGE_VISITS_SQL),
