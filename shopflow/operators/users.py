@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shopflow.functions.joins import small_side
 from shopflow.functions.parsing import DIGITS, strip_ws
 from shopflow.operators.actions import with_actions
 from shopflow.operators.clicks import RECORDS_SQL_PREFIX
@@ -47,11 +48,11 @@ def product_names(products: DataFrame) -> DataFrame:
 def enrich_actions(actions: DataFrame, cities: DataFrame, products: DataFrame) -> DataFrame:
     """Attach city name, area and clicked product name to every action.
 
-    The city table is a fixed list of a few dozen cities and is broadcast.
+    The city list is broadcast once its row count is checked to be small.
     The product table grows with the catalogue, so its join is left to
     adaptive execution (broadcast only under the measured size threshold).
     """
-    city = F.broadcast(cities.select("city_id", "city_name", "area").dropDuplicates(["city_id"]))
+    city = small_side(cities.select("city_id", "city_name", "area").dropDuplicates(["city_id"]))
     names = product_names(products).withColumnRenamed("product_id", "click_product_id")
     return (
         actions.select("action_id", "city_id", "click_product_id")

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import SparkSession
@@ -20,13 +19,34 @@ DEFAULT_CONF = {
 }
 
 
+# Settings for large clusters (hundreds of executors, tens of terabytes):
+# start with many shuffle partitions and let adaptive execution coalesce them
+# to ~256 MB, split skewed join partitions, keep file splits near 256 MB, and
+# keep streaming state in RocksDB so large state spills to local disk.
+CLUSTER_CONF = {
+    "spark.sql.shuffle.partitions": "8000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
 def build_session(master: str | None = None, app_name: str = "shopflow",
-                  conf: dict[str, str] | None = None) -> SparkSession:
-    """Create (or reuse) a session with the library's defaults applied."""
+                  conf: dict[str, str] | None = None, cluster: bool = False) -> SparkSession:
+    """Create (or reuse) a session with the library's defaults applied.
+
+    ``cluster=True`` adds CLUSTER_CONF; ``conf`` overrides both.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in {**DEFAULT_CONF, **(conf or {})}.items():
+    base = {**DEFAULT_CONF, **(CLUSTER_CONF if cluster else {})}
+    for key, value in {**base, **(conf or {})}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
 
@@ -57,9 +77,3 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, run-unique folder under the shared checkpoint root."""
     root = checkpoint_root(spark)
     return f"{root}/{name}/{uuid.uuid4().hex}"
-
-
-def local_fallback_dir() -> str:
-    """A per-process folder used as checkpoint root when none is configured."""
-    base = os.environ.get("TMPDIR", "/tmp")
-    return os.path.join(base, f"shopflow-{os.getpid()}")
