@@ -158,7 +158,7 @@ def load_lag(actions: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) for the typed actions: the same rules stated in SQL.
+# The typed actions stated in DuckDB SQL (the same rules), checked by the tests.
 NORMALIZED_ACTIONS_SQL = r"""
 WITH dedup AS (
   SELECT * FROM (
@@ -202,7 +202,7 @@ for _col in ID_LIST_COLUMNS:
 
 
 def with_actions(sql: str) -> str:
-    """Prefix a reference query with the typed-actions view ``actions``."""
+    """Prefix a DuckDB query with the typed-actions view ``actions``."""
     return f"WITH actions AS ({NORMALIZED_ACTIONS_SQL})\n{sql}"
 
 

@@ -132,7 +132,7 @@ def user_ad_counts(admitted: DataFrame) -> DataFrame:
     return admitted.groupBy("day", "user_id", "ad_id").agg(_count())
 
 
-# Reference SQL (DuckDB).
+# The same results stated in DuckDB SQL, checked by the tests.
 CITY_AD_TOTALS_SQL = with_clicks(
     "SELECT day, area, city, ad_id, count(*) AS clicks FROM clicks GROUP BY ALL")
 
@@ -180,7 +180,7 @@ _BLACKLIST_SQL = """
 
 
 def with_blacklist(sql: str, threshold: int = 100) -> str:
-    """Prefix a reference query with ``triggers`` and ``admitted`` clicks."""
+    """Prefix a DuckDB query with ``triggers`` and ``admitted`` clicks."""
     return with_clicks(_BLACKLIST_SQL.format(threshold=threshold) + "\n" + sql)
 
 

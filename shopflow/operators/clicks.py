@@ -92,7 +92,7 @@ def render_click_lines(clicks: DataFrame) -> DataFrame:
     return clicks.where(complete).select(*RECORD_KEY, F.concat_ws(" ", *parts).alias("line"))
 
 
-# Reference SQL (DuckDB).
+# The same results stated in DuckDB SQL, checked by the tests.
 _FIELDS_SQL = r"""
 t AS (SELECT *, regexp_replace({col}, '^\s+|\s+$', '', 'g') AS txt FROM {src}),
 f AS (SELECT *, string_split(txt, ' ') AS fs FROM t),
@@ -119,7 +119,7 @@ clicks AS (
 
 
 def with_clicks(sql: str) -> str:
-    """Prefix a reference query with the parsed ``clicks`` of the records."""
+    """Prefix a DuckDB query with the parsed ``clicks`` of the records."""
     return f"{RECORDS_SQL_PREFIX}\n{sql}"
 
 

@@ -239,7 +239,7 @@ def user_activity_summary(actions: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB).
+# The same results stated in DuckDB SQL, checked by the tests.
 _HOPS_SQL = """
 hops AS (
   SELECT action_id, session_id, action_date, page_id AS from_page,

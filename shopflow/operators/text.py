@@ -35,7 +35,7 @@ def search_keyword_counts(actions: DataFrame) -> DataFrame:
                                     F.count_distinct("user_id").alias("users")))
 
 
-# Reference SQL (DuckDB).
+# The same results stated in DuckDB SQL, checked by the tests.
 WORD_COUNT_SQL = """
 SELECT word, count(*) AS count
 FROM (SELECT unnest(string_split(text, ' ')) AS word FROM documents)

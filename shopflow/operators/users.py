@@ -102,7 +102,7 @@ def blacklist_user_activity(blacklist: DataFrame, users: DataFrame, clicks: Data
     )
 
 
-# Reference SQL (DuckDB).
+# The same results stated in DuckDB SQL, checked by the tests.
 def _profile_sql() -> str:
     values = ",\n       ".join(
         f"CASE WHEN min({c}) = max({c}) THEN min({c}) END AS {c}" for c in PROFILE_COLUMNS)

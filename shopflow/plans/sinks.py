@@ -236,7 +236,7 @@ def publish_lines(lines: DataFrame, sink: str = "text", path: str | None = None,
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-# Reference SQL (DuckDB) for the published key-value entries.
+# The published entries stated in DuckDB SQL, checked by the tests.
 def _kv_sql():
     from shopflow.operators.ads import with_blacklist
     from shopflow.operators.clicks import with_clicks

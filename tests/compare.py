@@ -1,4 +1,4 @@
-"""Order-insensitive comparison of Spark results with DuckDB reference SQL."""
+"""Order-insensitive comparison of Spark results with the same query in DuckDB SQL."""
 
 from __future__ import annotations
 
@@ -39,4 +39,4 @@ def assert_same(spark_rows, duck_rows, label: str = "") -> None:
     extra, missing = got - want, want - got
     assert not extra and not missing, (
         f"{label}: {sum(got.values())} rows vs {sum(want.values())}; "
-        f"only in Spark {list(extra.items())[:3]}; only in reference {list(missing.items())[:3]}")
+        f"only in Spark {list(extra.items())[:3]}; only in DuckDB {list(missing.items())[:3]}")

@@ -1,4 +1,4 @@
-"""Every query with reference SQL returns the same rows as DuckDB on the same tables."""
+"""Every query with a DuckDB SQL statement returns the same rows as DuckDB on the same tables."""
 
 import pytest
 
@@ -85,7 +85,7 @@ def tables(request, data_root):
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference(spark, tables, name):
+def test_matches_sql(spark, tables, name):
     path, con = tables
     job, sql = CASES[name]
     assert_same(job(spark, path).collect(), con.execute(sql).fetchall(), name)
