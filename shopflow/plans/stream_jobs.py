@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shopflow.plans import params as P
-from shopflow.plans.sinks import read_latest
+from shopflow.plans.sinks import folder_store, read_latest
 from shopflow.session import scratch_path
 from shopflow.streaming import jobs as SJ
 from shopflow.streaming.sources import read_action_stream, read_click_stream
@@ -31,8 +31,17 @@ def _run(start, spark: SparkSession, name: str, restarts: int = 0) -> str:
     return f"{base}/out"
 
 
+def _store(spark: SparkSession, name: str):
+    """Writer factories of a fresh folder-backed key-value store, versioned by batch id."""
+    path = scratch_path(spark, name)
+    return lambda batch_id: folder_store(path, batch_id)
+
+
 def stream_city_ad_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    out = _run(lambda c, o: SJ.city_ad_totals(_records(spark, tables_dir), c, o, RUN_TO_END),
+    """Running city totals; changed totals are also upserted into a key-value hash."""
+    writer = _store(spark, "stream_city_ad_totals_kv")
+    out = _run(lambda c, o: SJ.city_ad_totals(_records(spark, tables_dir), c, o, RUN_TO_END,
+                                              writer),
                spark, "stream_city_ad_totals")
     return read_latest(spark, out, ["day", "area", "city", "ad_id"])
 
@@ -59,15 +68,19 @@ def city_ad_totals_watermarked(spark: SparkSession, tables_dir: str,
 
 
 def stream_area_top3_ads(spark: SparkSession, tables_dir: str, n: int = P.TOP_ADS) -> DataFrame:
-    out = _run(lambda c, o: SJ.area_top_ads(_records(spark, tables_dir), c, o, n, RUN_TO_END),
+    """Live leaderboards; each batch also republishes the changed JSON boards."""
+    writer = _store(spark, "stream_area_top3_ads_kv")
+    out = _run(lambda c, o: SJ.area_top_ads(_records(spark, tables_dir), c, o, n, RUN_TO_END,
+                                            writer),
                spark, "stream_area_top3_ads")
     return SJ.explode_boards(read_latest(spark, out, ["day", "area"]))
 
 
 def stream_click_blacklist(spark: SparkSession, tables_dir: str,
                            threshold: int = P.BAN_THRESHOLD) -> DataFrame:
+    writer = _store(spark, "stream_click_blacklist_kv")
     out = _run(lambda c, o: SJ.click_blacklist(_records(spark, tables_dir), c, o, threshold,
-                                               RUN_TO_END),
+                                               RUN_TO_END, writer),
                spark, "stream_click_blacklist")
     return read_latest(spark, f"{out}/bans", ["user_id"]).select("user_id")
 
