@@ -80,7 +80,8 @@ def watermarked_city_totals(records: DataFrame, checkpoint: str, out: str, laten
     clicks = clicks.dropDuplicatesWithinWatermark(list(RECORD_KEY))
     totals = (clicks.groupBy(F.window("ts", "1 day"), "area", "city", "ad_id")
               .agg(F.count(F.lit(1)).alias("clicks"))
-              .select(F.to_date(F.col("window.start")).alias("day"), "area", "city", "ad_id", "clicks"))
+              .select(instant_day(F.col("window.start")).alias("day"), "area", "city", "ad_id",
+                      "clicks"))
     return _start(totals, lambda b, i: sinks.write_batch(b, out, i), checkpoint, trigger)
 
 
