@@ -11,20 +11,21 @@ import json
 import sys
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql.streaming.state import GroupState
 from pyspark.sql.types import (
     ArrayType, BooleanType, DateType, IntegerType, LongType, StringType, StructField, StructType,
-    TimestampType,
 )
 
 BLACKLIST_OUTPUT = StructType([
     StructField("kind", StringType()), StructField("user_id", StringType()),
     StructField("day", DateType()), StructField("ad_id", StringType()),
     StructField("clicks", LongType()), StructField("kafka_partition", IntegerType()),
-    StructField("kafka_offset", LongType()), StructField("ts", TimestampType()),
+    StructField("kafka_offset", LongType()),
 ])
+BLACKLIST_COLUMNS = [f.name for f in BLACKLIST_OUTPUT.fields]
 BLACKLIST_STATE = StructType([StructField("banned", BooleanType()),
                               StructField("counts", StringType())])
 
@@ -39,54 +40,44 @@ LEADERBOARD_STATE = StructType([StructField("counts", StringType())])
 def blacklist_step(threshold: int):
     """State function banning a user at its ``threshold``-th admitted click on one ad in one day.
 
-    Clicks of the batch are ordered by (ts, partition, offset). Before a
-    ban every click is admitted, so the running count of a (day, ad) is
-    the prior count plus the click's position in that group. The first
-    click reaching the threshold is counted and bans the user; later clicks
-    of the user, in this and later batches, are dropped. Emits absolute
-    counts of the (day, ad) pairs that changed and, once, the ban.
+    Clicks of the batch are taken in (ts, partition, offset) order. Before
+    a ban every click is admitted and adds one to its (day, ad) count; the
+    first click reaching the threshold is counted and bans the user; later
+    clicks of the user, in this and later batches, are dropped. Emits the
+    absolute counts of the (day, ad) pairs that changed and, once, the ban.
+    A user's batch is usually a handful of clicks, so the pass is plain
+    Python over the column arrays rather than per-group pandas operations.
     """
     def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState):
         (user,) = key
-        banned, counts = False, {}
+        counts = {}
         if state.exists:
-            banned_s, counts_s = state.get
-            banned, counts = bool(banned_s), json.loads(counts_s)
-        if banned:
-            return
-        clicks = pd.concat(list(batches), ignore_index=True)
-        clicks = clicks.sort_values(["ts", "kafka_partition", "kafka_offset"], kind="stable")
-        clicks["k"] = clicks["day"].astype(str) + "|" + clicks["ad_id"]
-        prior = clicks["k"].map(counts).fillna(0).astype("int64")
-        running = prior + clicks.groupby("k").cumcount() + 1
-        hits = (running >= threshold).to_numpy().nonzero()[0]
-        trigger = None
-        if len(hits):
-            trigger = clicks.iloc[hits[0]]
-            clicks = clicks.iloc[: hits[0] + 1]
-            running = running.iloc[: hits[0] + 1]
-        last = clicks.assign(n=running.to_numpy()).groupby("k", sort=False).tail(1)
-        for k, n in zip(last["k"], last["n"]):
-            counts[k] = int(n)
-        rows = pd.DataFrame({
-            "kind": "count", "user_id": user, "day": last["day"].to_numpy(),
-            "ad_id": last["ad_id"].to_numpy(), "clicks": last["n"].astype("int64").to_numpy(),
-            "kafka_partition": pd.array([None] * len(last), dtype="Int32"),
-            "kafka_offset": pd.array([None] * len(last), dtype="Int64"),
-            "ts": pd.Series([pd.NaT] * len(last), dtype="datetime64[us]"),
-        })
+            banned, counts_text = state.get
+            if banned:
+                return
+            counts = json.loads(counts_text)
+        frames = list(batches)
+        clicks = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
+        ts = clicks["ts"].to_numpy()
+        part = clicks["kafka_partition"].to_numpy()
+        offset = clicks["kafka_offset"].to_numpy()
+        days, ads = clicks["day"].tolist(), clicks["ad_id"].tolist()
+        changed, trigger = {}, None
+        for i in np.lexsort((offset, part, ts)):
+            k = f"{days[i]}|{ads[i]}"
+            n = counts.get(k, 0) + 1
+            counts[k] = n
+            changed[k] = (days[i], ads[i], n)
+            if n >= threshold:
+                trigger = i
+                break
+        rows = [("count", user, day, ad, n, None, None) for day, ad, n in changed.values()]
         if trigger is not None:
-            ban = pd.DataFrame({
-                "kind": ["ban"], "user_id": [user], "day": [trigger["day"]],
-                "ad_id": [trigger["ad_id"]], "clicks": [threshold],
-                "kafka_partition": pd.array([trigger["kafka_partition"]], dtype="Int32"),
-                "kafka_offset": pd.array([trigger["kafka_offset"]], dtype="Int64"),
-                "ts": pd.Series([trigger["ts"]]).astype("datetime64[us]"),
-            })
-            rows = pd.concat([rows, ban], ignore_index=True)
+            rows.append(("ban", user, days[trigger], ads[trigger], threshold,
+                         int(part[trigger]), int(offset[trigger])))
             counts = {}
         state.update((trigger is not None, json.dumps(counts)))
-        yield rows
+        yield pd.DataFrame.from_records(rows, columns=BLACKLIST_COLUMNS)
 
     return step
 
