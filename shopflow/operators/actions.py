@@ -25,46 +25,67 @@ ACTION_COLUMNS = (
 )
 
 
-def dedup_actions(raw: DataFrame) -> DataFrame:
-    """One row per action_id; rows sharing an action_id are copies of one action."""
-    return raw.dropDuplicates(["action_id"])
-
-
-def _typed(raw: DataFrame) -> DataFrame:
-    return raw.select(
-        "action_id",
-        parse_wall_clock(F.col("action_time")).alias("action_time"),
-        parse_day(F.col("date")).alias("load_date"),
-        "user_id", "session_id", "page_id", "search_keyword",
-        no_id(F.col("click_category_id")).alias("click_category_id"),
-        no_id(F.col("click_product_id")).alias("click_product_id"),
-        *[parse_id_list(F.col(c)).alias(c) for c in ID_LIST_COLUMNS],
-        "city_id",
-        F.col("action_time").alias("raw_action_time"),
-    )
+# Raw column each typed column is built from.
+RAW_SOURCE = {"action_date": "action_time", "load_date": "date"}
+
+
+def raw_columns(columns) -> list[str]:
+    """Raw columns needed to build the given typed columns (id and time always)."""
+    needed = ["action_id", "action_time", *[RAW_SOURCE.get(c, c) for c in columns]]
+    return list(dict.fromkeys(needed))
+
+
+def dedup_actions(raw: DataFrame, columns=None) -> DataFrame:
+    """One row per action_id; rows sharing an action_id are copies of one action.
 
+    With ``columns`` (typed column names) only the raw columns they need are
+    kept and copies are removed with a hash-based DISTINCT over them: since
+    copies are equal rows, this equals de-duplication by action_id, and it
+    avoids the sort-based aggregate that ``first()`` over text columns
+    needs. Without ``columns`` every raw column is kept.
+    """
+    if columns is None:
+        return raw.dropDuplicates(["action_id"])
+    return raw.select(*raw_columns(columns)).distinct()
+
+
+def _typed_column(name: str):
+    if name == "action_time":
+        return parse_wall_clock(F.col("action_time")).alias("action_time")
+    if name == "load_date":
+        return parse_day(F.col("date")).alias("load_date")
+    if name in ("click_category_id", "click_product_id"):
+        return no_id(F.col(name)).alias(name)
+    if name in ID_LIST_COLUMNS:
+        return parse_id_list(F.col(name)).alias(name)
+    return F.col(name)
 
-def normalize_actions(raw: DataFrame, deduplicate: bool = True) -> DataFrame:
+
+def normalize_actions(raw: DataFrame, deduplicate: bool = True, columns=None) -> DataFrame:
     """Bind raw visit actions to the typed action record.
 
     Keeps one row per action_id whose trimmed action_time is exactly
     'yyyy-MM-dd HH:mm:ss' and names a real time. action_date is the date of
     action_time (late-loaded rows keep their own day); load_date is the
     ``date`` load partition parsed. -1 ids become null and id lists become
-    arrays of valid ids. Pass ``deduplicate=False`` when the input is
-    already unique by action_id (a loaded typed table, a deduplicated stream).
+    arrays of valid ids. ``columns`` limits the output to the typed columns
+    a caller needs (action_id, action_time and action_date are always
+    present) so the scan and the de-duplication carry nothing else. Pass
+    ``deduplicate=False`` when the input is already unique by action_id (a
+    loaded typed table, a de-duplicated stream).
     """
-    src = dedup_actions(raw) if deduplicate else raw
-    typed = _typed(src).where(F.col("action_time").isNotNull())
-    return typed.select(
-        "action_id", F.to_date("action_time").alias("action_date"),
-        *[c for c in ACTION_COLUMNS if c not in ("action_id", "action_date")],
-    )
+    wanted = ACTION_COLUMNS if columns is None else [
+        c for c in ACTION_COLUMNS if c in {"action_id", "action_time", "action_date", *columns}]
+    src = dedup_actions(raw, None if columns is None else wanted) if deduplicate else raw
+    typed = src.select(*[_typed_column(c) for c in wanted if c != "action_date"])
+    typed = typed.where(F.col("action_time").isNotNull())
+    return typed.select(*[F.to_date("action_time").alias(c) if c == "action_date" else c
+                          for c in wanted])
 
 
 def rejected_actions(raw: DataFrame, deduplicate: bool = True) -> DataFrame:
     """Actions whose action_time cannot be parsed, with 'missing' or 'malformed'."""
-    src = dedup_actions(raw) if deduplicate else raw
+    src = dedup_actions(raw, []) if deduplicate else raw
     return (
         src.where(parse_wall_clock(F.col("action_time")).isNull())
         .select(

@@ -14,13 +14,21 @@ def raw_actions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "visit_actions")
 
 
-def typed_actions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return A.normalize_actions(raw_actions(spark, tables_dir))
+# Typed columns the category reports need.
+CATEGORY_COLUMNS = ("click_category_id", "order_category_ids", "pay_category_ids")
+
+# Typed columns that decide an action's kind, for session and user profiles.
+KIND_COLUMNS = (*CATEGORY_COLUMNS, "search_keyword")
+
+
+def typed_actions(spark: SparkSession, tables_dir: str, columns=None) -> DataFrame:
+    """Typed actions; ``columns`` names the typed columns the caller needs."""
+    return A.normalize_actions(raw_actions(spark, tables_dir), columns=columns)
 
 
 def actions_normalized(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed action rows, one per action_id with a valid time."""
-    return typed_actions(spark, tables_dir)
+    return typed_actions(spark, tables_dir, A.ACTION_COLUMNS)
 
 
 def actions_rejected(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -31,7 +39,8 @@ def actions_rejected(spark: SparkSession, tables_dir: str) -> DataFrame:
 def actions_in_period(spark: SparkSession, tables_dir: str, start: str | None = "2026-03-05",
                       end: str | None = "2026-03-26") -> DataFrame:
     """Actions inside the half-open period [start, end)."""
-    return A.filter_period(typed_actions(spark, tables_dir), start, end).select(
+    return A.filter_period(typed_actions(spark, tables_dir, ("session_id", "page_id")),
+                           start, end).select(
         "action_id", "action_time", "session_id", "page_id")
 
 
@@ -45,36 +54,36 @@ def actions_by_segment(spark: SparkSession, tables_dir: str, min_age: int | None
                        gender: str | None = None) -> DataFrame:
     """Actions of users in a demographic segment."""
     users = read_table(spark, tables_dir, "user_info")
-    return A.filter_segment(typed_actions(spark, tables_dir), users, min_age, max_age,
+    return A.filter_segment(typed_actions(spark, tables_dir, ("user_id",)), users, min_age, max_age,
                             professions, gender).select("action_id", "user_id")
 
 
 def actions_by_city(spark: SparkSession, tables_dir: str, city_ids=(1, 2, 24)) -> DataFrame:
-    return A.filter_cities(typed_actions(spark, tables_dir), city_ids).select("action_id", "city_id")
+    return A.filter_cities(typed_actions(spark, tables_dir, ("city_id",)), city_ids).select("action_id", "city_id")
 
 
 def actions_by_keyword(spark: SparkSession, tables_dir: str,
                        keywords=("laptop", "café beans")) -> DataFrame:
-    return A.filter_keywords(typed_actions(spark, tables_dir), keywords).select(
+    return A.filter_keywords(typed_actions(spark, tables_dir, ("search_keyword",)), keywords).select(
         "action_id", "search_keyword")
 
 
 def actions_by_category(spark: SparkSession, tables_dir: str, category_ids=(3, 7)) -> DataFrame:
-    return A.filter_categories(typed_actions(spark, tables_dir), category_ids).select("action_id")
+    return A.filter_categories(typed_actions(spark, tables_dir, CATEGORY_COLUMNS), category_ids).select("action_id")
 
 
 def load_lag_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Actions per (load date, action date), exposing late-loaded rows."""
-    return A.load_lag(typed_actions(spark, tables_dir))
+    return A.load_lag(typed_actions(spark, tables_dir, ("load_date",)))
 
 
 def category_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return C.category_events(typed_actions(spark, tables_dir))
+    return C.category_events(typed_actions(spark, tables_dir, CATEGORY_COLUMNS))
 
 
 def category_stats(spark: SparkSession, tables_dir: str, start: str | None = None,
                    end: str | None = None) -> DataFrame:
-    actions = A.filter_period(typed_actions(spark, tables_dir), start, end)
+    actions = A.filter_period(typed_actions(spark, tables_dir, CATEGORY_COLUMNS), start, end)
     return C.category_stats(actions)
 
 
@@ -87,21 +96,23 @@ def category_top10(spark: SparkSession, tables_dir: str, start: str | None = Non
     scheduled run would read the warehouse table.
     """
     register_tables(spark, tables_dir, ["visit_actions"])
-    actions = A.filter_period(A.normalize_actions(read_named(spark, "visit_actions")), start, end)
+    actions = A.filter_period(A.normalize_actions(read_named(spark, "visit_actions"),
+                                                  columns=CATEGORY_COLUMNS), start, end)
     return C.with_task_id(C.top_categories(actions, n), task_id)
 
 
 def category_top_sessions(spark: SparkSession, tables_dir: str, start: str | None = None,
                           end: str | None = None, categories: int = P.TOP_CATEGORIES,
                           n: int = P.TOP_SESSIONS) -> DataFrame:
-    actions = A.filter_period(typed_actions(spark, tables_dir), start, end)
+    actions = A.filter_period(typed_actions(spark, tables_dir, (*CATEGORY_COLUMNS, "session_id")),
+                              start, end)
     return C.top_category_sessions(actions, C.top_categories(actions, categories), n)
 
 
 def category_top10_by_segment(spark: SparkSession, tables_dir: str,
                               n: int = P.TOP_CATEGORIES) -> DataFrame:
     users = read_table(spark, tables_dir, "user_info")
-    actions = A.filter_segment(typed_actions(spark, tables_dir), users,
+    actions = A.filter_segment(typed_actions(spark, tables_dir, (*CATEGORY_COLUMNS, "user_id")), users,
                                P.SEGMENT_MIN_AGE, P.SEGMENT_MAX_AGE)
     return C.top_categories(actions, n)
 
@@ -109,20 +120,23 @@ def category_top10_by_segment(spark: SparkSession, tables_dir: str,
 def category_top10_by_area(spark: SparkSession, tables_dir: str,
                            n: int = P.TOP_CATEGORIES) -> DataFrame:
     cities = read_table(spark, tables_dir, "city_info")
-    actions = C.actions_with_area(typed_actions(spark, tables_dir), cities)
+    actions = C.actions_with_area(typed_actions(spark, tables_dir, (*CATEGORY_COLUMNS, "city_id")),
+                                  cities)
     return C.top_categories_by(actions, "area", n)
 
 
 def daily_category_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return C.category_stats(typed_actions(spark, tables_dir), by=("action_date",)).select(
+    return C.category_stats(typed_actions(spark, tables_dir, CATEGORY_COLUMNS),
+                            by=("action_date",)).select(
         "action_date", "category_id", *C.STAT_ORDER)
 
 
 def top_products_per_category(spark: SparkSession, tables_dir: str,
                               n: int = P.TOP_PRODUCTS) -> DataFrame:
-    return C.top_products_per_category(typed_actions(spark, tables_dir), n)
+    return C.top_products_per_category(
+        typed_actions(spark, tables_dir, ("click_category_id", "click_product_id")), n)
 
 
 def category_conversion_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Orders per click and payments per order of every category."""
-    return C.category_conversion_rates(typed_actions(spark, tables_dir))
+    return C.category_conversion_rates(typed_actions(spark, tables_dir, CATEGORY_COLUMNS))

@@ -12,6 +12,7 @@ from shopflow.operators import text as TX
 from shopflow.operators import users as U
 from shopflow.plans.actions_jobs import raw_actions, typed_actions
 from shopflow.plans.clicks_jobs import clicks
+from shopflow.plans.paths_jobs import SESSION_COLUMNS
 from shopflow.operators import actions as A
 from shopflow.sources.tables import read_table
 
@@ -21,13 +22,14 @@ def current_user_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def actions_enriched(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return U.enrich_actions(typed_actions(spark, tables_dir),
+    return U.enrich_actions(typed_actions(spark, tables_dir, ("city_id", "click_product_id")),
                             read_table(spark, tables_dir, "city_info"),
                             read_table(spark, tables_dir, "product_info"))
 
 
 def orphan_references(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return U.orphan_references(typed_actions(spark, tables_dir),
+    return U.orphan_references(typed_actions(spark, tables_dir,
+                                             ("user_id", "click_product_id", "city_id")),
                                read_table(spark, tables_dir, "user_info"),
                                read_table(spark, tables_dir, "product_info"),
                                read_table(spark, tables_dir, "city_info"))
@@ -36,23 +38,26 @@ def orphan_references(spark: SparkSession, tables_dir: str) -> DataFrame:
 def blacklist_user_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return U.blacklist_user_activity(read_table(spark, tables_dir, "ad_blacklist"),
                                      read_table(spark, tables_dir, "user_info"),
-                                     clicks(spark, tables_dir), typed_actions(spark, tables_dir))
+                                     clicks(spark, tables_dir),
+                                     typed_actions(spark, tables_dir, ("user_id",)))
 
 
 def approx_distinct_users_per_category(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return AP.approx_distinct_users_per_category(typed_actions(spark, tables_dir))
+    return AP.approx_distinct_users_per_category(
+        typed_actions(spark, tables_dir, ("click_category_id", "user_id")))
 
 
 def approx_daily_active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return AP.approx_daily_active_users(typed_actions(spark, tables_dir))
+    return AP.approx_daily_active_users(typed_actions(spark, tables_dir, ("user_id",)))
 
 
 def approx_distinct_sessions_per_page(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return AP.approx_distinct_sessions_per_page(typed_actions(spark, tables_dir))
+    return AP.approx_distinct_sessions_per_page(
+        typed_actions(spark, tables_dir, ("page_id", "session_id")))
 
 
 def approx_session_length_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    sessions = PT.session_summary(typed_actions(spark, tables_dir))
+    sessions = PT.session_summary(typed_actions(spark, tables_dir, SESSION_COLUMNS))
     return AP.approx_quantiles(sessions, ("n_actions", "duration_s"))
 
 
@@ -61,7 +66,7 @@ def word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def search_keyword_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return TX.search_keyword_counts(typed_actions(spark, tables_dir))
+    return TX.search_keyword_counts(typed_actions(spark, tables_dir, ("search_keyword", "user_id")))
 
 
 def page_rank_site_graph(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -74,10 +79,12 @@ def page_rank_site_graph(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def product_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
     from shopflow.operators.learn import recommend_products
-    return recommend_products(typed_actions(spark, tables_dir),
+    feedback_columns = ("user_id", "click_category_id", "click_product_id",
+                        "order_product_ids", "pay_product_ids")
+    return recommend_products(typed_actions(spark, tables_dir, feedback_columns),
                               read_table(spark, tables_dir, "product_info"))
 
 
 def session_pay_propensity(spark: SparkSession, tables_dir: str) -> DataFrame:
     from shopflow.operators.learn import pay_propensity
-    return pay_propensity(typed_actions(spark, tables_dir))
+    return pay_propensity(typed_actions(spark, tables_dir, (*SESSION_COLUMNS, "page_id")))
