@@ -15,9 +15,16 @@ from shopflow.functions.parsing import epoch_ms_day, split_click_fields, strip_w
 RECORD_KEY = ("kafka_partition", "kafka_offset")
 
 
-def dedup_records(records: DataFrame) -> DataFrame:
-    """One row per (partition, offset); repeats of a record are copies."""
-    return records.dropDuplicates(list(RECORD_KEY))
+def dedup_records(records: DataFrame, with_received: bool = True) -> DataFrame:
+    """One row per (partition, offset); repeats of a record are copies.
+
+    Copies are equal rows, so a hash-based DISTINCT over the columns kept
+    equals de-duplication by the key and avoids the sort-based aggregate
+    that ``first()`` over the text value would need. ``received_at`` is kept
+    only when asked for.
+    """
+    keep = [*RECORD_KEY, *(["received_at"] if with_received else []), "value"]
+    return records.select(*keep).distinct()
 
 
 def _with_fields(df: DataFrame, col: str) -> DataFrame:
@@ -35,18 +42,24 @@ def _typed_click(second_field: str) -> list:
     ]
 
 
-def parse_click_records(records: DataFrame, deduplicate: bool = True) -> DataFrame:
-    """Typed clicks from topic records; one row per record with a valid value."""
-    src = dedup_records(records) if deduplicate else records
+def parse_click_records(records: DataFrame, deduplicate: bool = True,
+                        with_received: bool = True) -> DataFrame:
+    """Typed clicks from topic records; one row per record with a valid value.
+
+    ``with_received=False`` leaves out the broker time, for totals that do
+    not need it (the scan and the de-duplication then skip that column).
+    """
+    src = dedup_records(records, with_received) if deduplicate else records
+    received = ["received_at"] if with_received else []
     return (
         _with_fields(src, "value").where(F.col("_reason").isNull())
-        .select(*RECORD_KEY, "received_at", *_typed_click("area"))
+        .select(*RECORD_KEY, *received, *_typed_click("area"))
     )
 
 
 def click_record_rejects(records: DataFrame, deduplicate: bool = True) -> DataFrame:
     """Records whose value does not parse: 'null', 'empty', 'short', 'bad_time', 'bad_field'."""
-    src = dedup_records(records) if deduplicate else records
+    src = dedup_records(records, with_received=False) if deduplicate else records
     return (
         _with_fields(src, "value").where(F.col("_reason").isNotNull())
         .select(*RECORD_KEY, "value", F.col("_reason").alias("reason"))

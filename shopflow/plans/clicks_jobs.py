@@ -13,8 +13,10 @@ from shopflow.session import scratch_path
 from shopflow.sources.tables import read_table, table_path
 
 
-def clicks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return CK.parse_click_records(read_table(spark, tables_dir, "ad_click_records"))
+def clicks(spark: SparkSession, tables_dir: str, with_received: bool = False) -> DataFrame:
+    """Parsed clicks; the broker time is kept only when asked for."""
+    return CK.parse_click_records(read_table(spark, tables_dir, "ad_click_records"),
+                                  with_received=with_received)
 
 
 def log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -22,7 +24,7 @@ def log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def click_records_parsed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return clicks(spark, tables_dir)
+    return clicks(spark, tables_dir, with_received=True)
 
 
 def click_records_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
