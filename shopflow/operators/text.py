@@ -24,12 +24,16 @@ def search_keyword_counts(actions: DataFrame) -> DataFrame:
     """Searches and distinct searchers per normalized keyword.
 
     Rows are first reduced to distinct (raw keyword, user) pairs with their
-    counts, so the Python normalizer sees far fewer rows than there are
-    searches; the final aggregate regroups by the normalized form.
+    counts. The Python normalizer then runs once per distinct raw keyword,
+    and that keyword map (far smaller than the pairs) is joined back, so
+    the pairs never pass through Python; the final aggregate regroups by
+    the normalized form.
     """
     pairs = (actions.where(F.col("search_keyword").isNotNull())
              .groupBy("search_keyword", "user_id").agg(F.count(F.lit(1)).alias("n")))
-    normalized = pairs.select(normalize_keyword("search_keyword").alias("keyword"), "user_id", "n")
+    keywords = (pairs.select("search_keyword").distinct()
+                .select("search_keyword", normalize_keyword("search_keyword").alias("keyword")))
+    normalized = pairs.join(keywords, "search_keyword").select("keyword", "user_id", "n")
     return (normalized.where(F.col("keyword") != "")
             .groupBy("keyword").agg(F.sum("n").alias("searches"),
                                     F.count_distinct("user_id").alias("users")))
