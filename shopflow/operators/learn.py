@@ -12,9 +12,8 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
 # Implicit-feedback strength of each action kind on a product.
 FEEDBACK_WEIGHTS = {"click": 1.0, "order": 3.0, "pay": 5.0}
@@ -42,17 +41,27 @@ def product_feedback(actions: DataFrame) -> DataFrame:
             .groupBy("user_id", "product_id").agg(F.sum("w").alias("strength")))
 
 
-def dense_index(ids: DataFrame, col: str, name: str) -> DataFrame:
-    """Map distinct ids to dense 0-based ints (ALS needs int ids).
+# Buckets used to number ids densely; the offsets table has one row per bucket.
+INDEX_BUCKETS = 1024
 
-    ``zipWithIndex`` numbers rows across partitions with one counting
-    pass, keeping the id table distributed.
+
+def dense_index(ids: DataFrame, col: str, name: str, buckets: int = INDEX_BUCKETS) -> DataFrame:
+    """Map distinct ids to dense 0-based ints (ALS needs int ids), inside the JVM.
+
+    Ids are spread over hash buckets and numbered within each bucket; each
+    bucket's offset is the running total of the bucket sizes before it,
+    computed over a table of ``buckets`` rows (a bounded size, so it is
+    broadcast back). No id passes through Python or the driver.
     """
-    distinct = ids.select(col).where(F.col(col).isNotNull()).distinct()
-    schema = StructType([StructField(col, LongType()), StructField(name, LongType())])
-    indexed = distinct.rdd.zipWithIndex().map(lambda pair: (pair[0][0], pair[1]))
-    return distinct.sparkSession.createDataFrame(indexed, schema).select(
-        col, F.col(name).cast("int").alias(name))
+    distinct = (ids.select(col).where(F.col(col).isNotNull()).distinct()
+                .withColumn("_b", F.pmod(F.xxhash64(col), F.lit(buckets))))
+    numbered = distinct.withColumn(
+        "_n", F.row_number().over(Window.partitionBy("_b").orderBy(col)) - 1)
+    sizes = distinct.groupBy("_b").agg(F.count(F.lit(1)).alias("_size"))
+    offsets = sizes.select(
+        "_b", (F.sum("_size").over(Window.orderBy("_b")) - F.col("_size")).alias("_offset"))
+    return numbered.join(F.broadcast(offsets), "_b").select(
+        col, (F.col("_offset") + F.col("_n")).cast("int").alias(name))
 
 
 def recommend_products(actions: DataFrame, products: DataFrame | None = None, k: int = 5,

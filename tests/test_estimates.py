@@ -101,3 +101,12 @@ def test_pay_model_held_out(spark, actions):
     assert auc > 0.55
     scored = L.pay_propensity(actions)
     assert scored.where((F.col("pay_propensity") < 0) | (F.col("pay_propensity") > 1)).count() == 0
+
+
+def test_dense_index_is_a_bijection(spark):
+    ids = spark.range(0, 50_000, 7).select((F.col("id") * 1_000_003).alias("user_id"))
+    index = L.dense_index(ids, "user_id", "u", buckets=37)
+    rows = index.collect()
+    assert len(rows) == ids.count()
+    assert sorted(r.u for r in rows) == list(range(len(rows)))
+    assert len({r.user_id for r in rows}) == len(rows)
