@@ -145,3 +145,28 @@ def test_category_stats_stream(spark, tables, scratch):
     got = read_latest(spark, f"{scratch}/o", ["category_id"])
     want = C.category_stats(A.normalize_actions(read_table(spark, tables, "visit_actions")))
     assert_same(got.collect(), want.select(*got.columns).collect(), "category stats")
+
+
+@pytest.mark.parametrize("stream_job, batch_job", [
+    ("stream_city_ad_totals", "city_ad_totals"),
+    ("stream_area_top3_ads", "area_top3_ads"),
+    ("ingest_click_records", "click_records_parsed"),
+    ("stream_category_stats", "category_stats"),
+])
+def test_registered_streams_on_odd_tables(spark, data_root, stream_job, batch_job):
+    from shopflow.plans import actions_jobs, clicks_jobs, stream_jobs
+
+    batch_module = actions_jobs if batch_job == "category_stats" else clicks_jobs
+    tables = f"{data_root}/odd"
+    got = getattr(stream_jobs, stream_job)(spark, tables)
+    want = getattr(batch_module, batch_job)(spark, tables).select(*got.columns)
+    assert_same(got.collect(), want.collect(), stream_job)
+
+
+def test_registered_blacklist_on_odd_tables(spark, data_root):
+    from shopflow.plans import clicks_jobs, stream_jobs
+
+    tables = f"{data_root}/odd"
+    got = {r.user_id for r in stream_jobs.stream_click_blacklist(spark, tables, threshold=3).collect()}
+    want = {r.user_id for r in clicks_jobs.click_blacklist(spark, tables, threshold=3).collect()}
+    assert got == want and got
