@@ -228,6 +228,25 @@ def session_summary(actions: DataFrame) -> DataFrame:
     )
 
 
+def user_retention_by_cohort(actions: DataFrame) -> DataFrame:
+    """Users by first active day (cohort) and how many return on each later day.
+
+    Activity is reduced to distinct (user, day) pairs first; each user's
+    first day comes from an aggregate of those pairs and is joined back on
+    user_id, so neither step holds more than one row per user and day.
+    """
+    active = actions.select("user_id", "action_date").distinct()
+    first = active.groupBy("user_id").agg(F.min("action_date").alias("cohort_date"))
+    joined = active.join(first, "user_id")
+    counts = (joined.groupBy("cohort_date",
+                             F.datediff("action_date", "cohort_date").alias("day_offset"))
+              .agg(F.count(F.lit(1)).alias("users")))
+    sizes = Window.partitionBy("cohort_date")
+    return counts.select(
+        "cohort_date", "day_offset", "users",
+        F.max(F.when(F.col("day_offset") == 0, F.col("users"))).over(sizes).alias("cohort_users"))
+
+
 def user_activity_summary(actions: DataFrame) -> DataFrame:
     """Per-user actions, distinct sessions, action kinds and active period."""
     k = _kind_flags()
@@ -325,6 +344,17 @@ SELECT session_id, min(user_id) AS user_id, min(action_time) AS first_time, max(
 FROM actions GROUP BY session_id
 """)
 
+USER_RETENTION_BY_COHORT_SQL = with_actions("""
+, active AS (SELECT DISTINCT user_id, action_date FROM actions)
+, first AS (SELECT user_id, min(action_date) AS cohort_date FROM active GROUP BY user_id)
+, counts AS (
+  SELECT f.cohort_date, CAST(a.action_date - f.cohort_date AS INTEGER) AS day_offset, count(*) AS users
+  FROM active a JOIN first f USING (user_id) GROUP BY 1, 2
+)
+SELECT c.*, s.users AS cohort_users FROM counts c
+JOIN counts s ON s.cohort_date = c.cohort_date AND s.day_offset = 0
+""")
+
 USER_ACTIVITY_SUMMARY_SQL = with_actions(f"""
 SELECT user_id, count(*) AS actions, count(DISTINCT session_id) AS sessions,
        {_KINDS_SQL.format(p='')}, min(action_time) AS first_time, max(action_time) AS last_time

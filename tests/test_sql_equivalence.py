@@ -35,6 +35,7 @@ CASES = {
     "top_products_per_category": (AJ.top_products_per_category, SC.TOP_PRODUCTS_PER_CATEGORY_SQL),
     "category_conversion_rates": (AJ.category_conversion_rates, SC.CATEGORY_CONVERSION_RATES_SQL),
     "session_exit_pages": (PJ.session_exit_pages, SP.SESSION_EXIT_PAGES_SQL),
+    "user_retention_by_cohort": (PJ.user_retention_by_cohort, SP.USER_RETENTION_BY_COHORT_SQL),
     "page_hops": (PJ.page_hops, SP.PAGE_HOPS_SQL),
     "page_transitions": (PJ.page_transitions, SP.PAGE_TRANSITIONS_SQL),
     "page_visits": (PJ.page_visits, SP.PAGE_VISITS_SQL),
