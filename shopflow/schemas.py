@@ -1,7 +1,7 @@
 """Declared schemas of the raw input tables and the typed records built from them."""
 
 from pyspark.sql.types import (
-    ArrayType, BooleanType, DateType, IntegerType, LongType, StringType, StructField,
+    ArrayType, DateType, IntegerType, LongType, StringType, StructField,
     StructType, TimestampNTZType, TimestampType,
 )
 
@@ -69,5 +69,3 @@ CLICKS = _struct(
     ("area", StringType()), ("city", StringType()), ("user_id", StringType()),
     ("ad_id", StringType()),
 )
-
-BOOLEAN = BooleanType()

@@ -44,3 +44,16 @@ def test_published_lines_parse_back(spark, data_root, scratch):
     again = CK.parse_click_log(lines).withColumnRenamed("province", "area")
     cols = ["ts", "area", "city", "user_id", "ad_id"]
     assert bag(again.select(*cols).collect()) == bag(clicks.select(*cols).collect())
+
+
+def test_typed_records_keep_declared_schemas(spark, data_root):
+    from shopflow.plans import actions_jobs, clicks_jobs, table_jobs
+    from shopflow.schemas import ACTIONS, CLICKS
+
+    def shape(schema):
+        return [(f.name, f.dataType.simpleString()) for f in schema.fields]
+
+    tables = f"{data_root}/sf0.001"
+    assert shape(actions_jobs.actions_normalized(spark, tables).schema) == shape(ACTIONS)
+    assert shape(table_jobs.load_visit_actions(spark, tables).schema) == shape(ACTIONS)
+    assert shape(clicks_jobs.click_records_parsed(spark, tables).schema) == shape(CLICKS)
