@@ -15,6 +15,7 @@ from shopflow.session import build_session
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the command line, run the named job and write its result."""
     parser = argparse.ArgumentParser(prog="shopflow", description=__doc__.splitlines()[0])
     parser.add_argument("job", help="MODULE:FUNCTION, e.g. plans.actions_jobs:category_top10")
     parser.add_argument("tables_dir", help="folder holding the raw tables as <name>.parquet")

@@ -25,6 +25,7 @@ def strip_ws(col: Column) -> Column:
 
 
 def is_blank(col: Column) -> Column:
+    """True when the text is null or only white space."""
     return col.isNull() | (strip_ws(col) == "")
 
 

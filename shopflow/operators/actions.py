@@ -147,6 +147,7 @@ def filter_segment(actions: DataFrame, users: DataFrame, min_age: int | None = N
 
 
 def filter_cities(actions: DataFrame, city_ids: Iterable[int] | None) -> DataFrame:
+    """Keep actions in the listed cities; an empty list keeps all, a null city never matches."""
     ids = list(city_ids or [])
     return actions.where(F.col("city_id").isin(ids)) if ids else actions
 

@@ -21,21 +21,25 @@ QUANTILE_ACCURACY = 10_000
 
 def approx_distinct(df: DataFrame, key: str, counted: str, name: str,
                     rsd: float = DISTINCT_RSD) -> DataFrame:
+    """Approximate distinct count of ``counted`` per ``key``, as a double named ``name``."""
     return df.groupBy(key).agg(
         F.approx_count_distinct(counted, rsd).cast("double").alias(name))
 
 
 def approx_distinct_users_per_category(actions: DataFrame) -> DataFrame:
+    """Approximate distinct users clicking each category."""
     clicks = actions.where(F.col("click_category_id").isNotNull()).select(
         F.col("click_category_id").alias("category_id"), "user_id")
     return approx_distinct(clicks, "category_id", "user_id", "users")
 
 
 def approx_daily_active_users(actions: DataFrame) -> DataFrame:
+    """Approximate distinct active users per action date."""
     return approx_distinct(actions, "action_date", "user_id", "users")
 
 
 def approx_distinct_sessions_per_page(actions: DataFrame) -> DataFrame:
+    """Approximate distinct sessions visiting each page."""
     return approx_distinct(actions, "page_id", "session_id", "sessions")
 
 

@@ -268,6 +268,7 @@ hops AS (
 
 
 def with_hops(sql: str, actions_filter: str = "") -> str:
+    """Prefix a DuckDB query with ``actions`` and their next-page ``hops``."""
     hops = _HOPS_SQL
     if actions_filter:
         hops = hops.replace("FROM actions", f"FROM actions WHERE {actions_filter}")

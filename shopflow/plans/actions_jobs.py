@@ -11,6 +11,7 @@ from shopflow.sources.tables import read_named, read_table, register_tables
 
 
 def raw_actions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw action table under ``tables_dir``, with its declared schema."""
     return read_table(spark, tables_dir, "visit_actions")
 
 
@@ -59,16 +60,19 @@ def actions_by_segment(spark: SparkSession, tables_dir: str, min_age: int | None
 
 
 def actions_by_city(spark: SparkSession, tables_dir: str, city_ids=(1, 2, 24)) -> DataFrame:
+    """Actions in the given cities."""
     return A.filter_cities(typed_actions(spark, tables_dir, ("city_id",)), city_ids).select("action_id", "city_id")
 
 
 def actions_by_keyword(spark: SparkSession, tables_dir: str,
                        keywords=("laptop", "café beans")) -> DataFrame:
+    """Actions searching exactly one of the given keywords."""
     return A.filter_keywords(typed_actions(spark, tables_dir, ("search_keyword",)), keywords).select(
         "action_id", "search_keyword")
 
 
 def actions_by_category(spark: SparkSession, tables_dir: str, category_ids=(3, 7)) -> DataFrame:
+    """Actions touching one of the given categories by click, order or payment."""
     return A.filter_categories(typed_actions(spark, tables_dir, CATEGORY_COLUMNS), category_ids).select("action_id")
 
 
@@ -78,11 +82,13 @@ def load_lag_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def category_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per category event of every action (click, order or payment)."""
     return C.category_events(typed_actions(spark, tables_dir, CATEGORY_COLUMNS))
 
 
 def category_stats(spark: SparkSession, tables_dir: str, start: str | None = None,
                    end: str | None = None) -> DataFrame:
+    """Click, order and payment counts of every category, optionally within a period."""
     actions = A.filter_period(typed_actions(spark, tables_dir, CATEGORY_COLUMNS), start, end)
     return C.category_stats(actions)
 
@@ -104,6 +110,7 @@ def category_top10(spark: SparkSession, tables_dir: str, start: str | None = Non
 def category_top_sessions(spark: SparkSession, tables_dir: str, start: str | None = None,
                           end: str | None = None, categories: int = P.TOP_CATEGORIES,
                           n: int = P.TOP_SESSIONS) -> DataFrame:
+    """For each top category, the sessions that clicked it most."""
     actions = A.filter_period(typed_actions(spark, tables_dir, (*CATEGORY_COLUMNS, "session_id")),
                               start, end)
     return C.top_category_sessions(actions, C.top_categories(actions, categories), n)
@@ -111,6 +118,7 @@ def category_top_sessions(spark: SparkSession, tables_dir: str, start: str | Non
 
 def category_top10_by_segment(spark: SparkSession, tables_dir: str,
                               n: int = P.TOP_CATEGORIES) -> DataFrame:
+    """The top categories among actions of the default demographic segment."""
     users = read_table(spark, tables_dir, "user_info")
     actions = A.filter_segment(typed_actions(spark, tables_dir, (*CATEGORY_COLUMNS, "user_id")), users,
                                P.SEGMENT_MIN_AGE, P.SEGMENT_MAX_AGE)
@@ -119,6 +127,7 @@ def category_top10_by_segment(spark: SparkSession, tables_dir: str,
 
 def category_top10_by_area(spark: SparkSession, tables_dir: str,
                            n: int = P.TOP_CATEGORIES) -> DataFrame:
+    """The top categories within each sales area."""
     cities = read_table(spark, tables_dir, "city_info")
     actions = C.actions_with_area(typed_actions(spark, tables_dir, (*CATEGORY_COLUMNS, "city_id")),
                                   cities)
@@ -126,6 +135,7 @@ def category_top10_by_area(spark: SparkSession, tables_dir: str,
 
 
 def daily_category_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Click, order and payment counts per category and action date."""
     return C.category_stats(typed_actions(spark, tables_dir, CATEGORY_COLUMNS),
                             by=("action_date",)).select(
         "action_date", "category_id", *C.STAT_ORDER)
@@ -133,6 +143,7 @@ def daily_category_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def top_products_per_category(spark: SparkSession, tables_dir: str,
                               n: int = P.TOP_PRODUCTS) -> DataFrame:
+    """The most clicked products of each clicked category."""
     return C.top_products_per_category(
         typed_actions(spark, tables_dir, ("click_category_id", "click_product_id")), n)
 

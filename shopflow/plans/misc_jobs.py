@@ -18,16 +18,19 @@ from shopflow.sources.tables import read_table
 
 
 def current_user_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One profile per user from the repeated export, with a conflict flag."""
     return U.current_user_profiles(read_table(spark, tables_dir, "user_info"))
 
 
 def actions_enriched(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every action with its city, area and clicked product name."""
     return U.enrich_actions(typed_actions(spark, tables_dir, ("city_id", "click_product_id")),
                             read_table(spark, tables_dir, "city_info"),
                             read_table(spark, tables_dir, "product_info"))
 
 
 def orphan_references(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ids used by actions that the dimension tables do not know."""
     return U.orphan_references(typed_actions(spark, tables_dir,
                                              ("user_id", "click_product_id", "city_id")),
                                read_table(spark, tables_dir, "user_info"),
@@ -36,6 +39,7 @@ def orphan_references(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def blacklist_user_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each listed user: known or not, ad clicks and site actions."""
     return U.blacklist_user_activity(read_table(spark, tables_dir, "ad_blacklist"),
                                      read_table(spark, tables_dir, "user_info"),
                                      clicks(spark, tables_dir),
@@ -43,33 +47,40 @@ def blacklist_user_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_distinct_users_per_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate distinct users per clicked category."""
     return AP.approx_distinct_users_per_category(
         typed_actions(spark, tables_dir, ("click_category_id", "user_id")))
 
 
 def approx_daily_active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate distinct active users per action date."""
     return AP.approx_daily_active_users(typed_actions(spark, tables_dir, ("user_id",)))
 
 
 def approx_distinct_sessions_per_page(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate distinct sessions per page."""
     return AP.approx_distinct_sessions_per_page(
         typed_actions(spark, tables_dir, ("page_id", "session_id")))
 
 
 def approx_session_length_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate quantiles of session length and duration."""
     sessions = PT.session_summary(typed_actions(spark, tables_dir, SESSION_COLUMNS))
     return AP.approx_quantiles(sessions, ("n_actions", "duration_s"))
 
 
 def word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Token frequencies of the document texts, most frequent first."""
     return TX.word_count(read_table(spark, tables_dir, "documents"), "text")
 
 
 def search_keyword_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Searches and searchers per normalized keyword."""
     return TX.search_keyword_counts(typed_actions(spark, tables_dir, ("search_keyword", "user_id")))
 
 
 def page_rank_site_graph(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """PageRank of pages over the graph of page-to-page hops."""
     actions = A.normalize_actions(raw_actions(spark, tables_dir), deduplicate=False)
     edges = PT.page_transitions(actions, dedup=True).select(
         F.col("from_page").alias("src"), F.col("to_page").alias("dst"),
@@ -78,6 +89,7 @@ def page_rank_site_graph(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def product_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Top products per user from an implicit-feedback factor model."""
     from shopflow.operators.learn import recommend_products
     feedback_columns = ("user_id", "click_category_id", "click_product_id",
                         "order_product_ids", "pay_product_ids")
@@ -86,5 +98,6 @@ def product_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def session_pay_propensity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pay propensity of open sessions, learned from closed ones."""
     from shopflow.operators.learn import pay_propensity
     return pay_propensity(typed_actions(spark, tables_dir, (*SESSION_COLUMNS, "page_id")))

@@ -54,6 +54,7 @@ def stream_restart_totals(spark: SparkSession, tables_dir: str, restarts: int =
 
 
 def stream_late_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clicks per event day and how many arrived on a later day, from a stream."""
     out = _run(lambda c, o: SJ.late_totals(_records(spark, tables_dir), c, o, RUN_TO_END),
                spark, "stream_late_totals")
     return read_latest(spark, out, ["day"]).select("day", "clicks", "late_clicks")
@@ -61,6 +62,7 @@ def stream_late_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def city_ad_totals_watermarked(spark: SparkSession, tables_dir: str,
                                lateness: str = "1 day") -> DataFrame:
+    """City totals from a stream with bounded lateness."""
     out = _run(lambda c, o: SJ.watermarked_city_totals(_records(spark, tables_dir), c, o,
                                                        lateness, RUN_TO_END),
                spark, "city_ad_totals_watermarked")
@@ -78,6 +80,7 @@ def stream_area_top3_ads(spark: SparkSession, tables_dir: str, n: int = P.TOP_AD
 
 def stream_click_blacklist(spark: SparkSession, tables_dir: str,
                            threshold: int = P.BAN_THRESHOLD) -> DataFrame:
+    """Users banned by the live blacklist by the end of the stream."""
     writer = _store(spark, "stream_click_blacklist_kv")
     out = _run(lambda c, o: SJ.click_blacklist(_records(spark, tables_dir), c, o, threshold,
                                                RUN_TO_END, writer),
@@ -86,12 +89,14 @@ def stream_click_blacklist(spark: SparkSession, tables_dir: str,
 
 
 def ingest_click_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The clicks table written by continuous ingestion."""
     out = _run(lambda c, o: SJ.ingest_records(_records(spark, tables_dir), c, o, RUN_TO_END),
                spark, "ingest_click_records")
     return spark.read.parquet(f"{out}/clicks").drop("batch")
 
 
 def stream_category_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Category counts kept live over a stream of actions."""
     actions = read_action_stream(spark, tables_dir, pattern="visit_actions.parquet")
     out = _run(lambda c, o: SJ.category_stats(actions, c, o, RUN_TO_END),
                spark, "stream_category_stats")

@@ -8,6 +8,7 @@ from shopflow.schemas import RAW_TABLES
 
 
 def table_path(tables_dir: str, name: str) -> str:
+    """Path of a table stored as ``<tables_dir>/<name>.parquet``."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
