@@ -170,3 +170,13 @@ def test_registered_blacklist_on_odd_tables(spark, data_root):
     got = {r.user_id for r in stream_jobs.stream_click_blacklist(spark, tables, threshold=3).collect()}
     want = {r.user_id for r in clicks_jobs.click_blacklist(spark, tables, threshold=3).collect()}
     assert got == want and got
+
+
+def test_stream_publishes_click_lines(spark, tables, record_files, scratch):
+    SJ.publish_click_lines(_stream(spark, record_files), f"{scratch}/c", "text",
+                           f"{scratch}/lines", RUN).awaitTermination()
+    lines = spark.read.text(f"{scratch}/lines").withColumnRenamed("value", "line")
+    again = CK.parse_click_log(lines).withColumnRenamed("province", "area")
+    cols = ["ts", "area", "city", "user_id", "ad_id"]
+    want = _batch_clicks(spark, tables).select(*cols)
+    assert_same(again.select(*cols).collect(), want.collect(), "published lines")
