@@ -54,21 +54,21 @@ def build_session(master: str | None = None, app_name: str = "shopflow",
 def checkpoint_root(spark: SparkSession, fallback: str | None = None) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
-    Reads ``spark.checkpoint.dir`` from the session. A fallback is applied
-    only where the cluster names none (local runs and tests); on a cluster
-    the setting must point at storage every executor can reach.
+    Reads ``spark.checkpoint.dir`` (or the context's checkpoint folder) from
+    the session. Only where none is set, it uses ``fallback`` when given
+    (tests pass a scratch folder) and otherwise a folder under the session's
+    warehouse directory, which a cluster keeps on shared storage; the
+    choice is then recorded in the session.
     """
+    context_dir = spark.sparkContext._jsc.sc().getCheckpointDir()
     root = spark.conf.get("spark.checkpoint.dir", None)
+    if not root and context_dir.isDefined():
+        root = context_dir.get()
     if not root:
-        root = spark.sparkContext._jsc.sc().getCheckpointDir()
-        root = root.get() if root.isDefined() else None
-    if not root:
-        if fallback is None:
-            raise RuntimeError(
-                "spark.checkpoint.dir is not set; pass a shared folder as fallback")
-        root = fallback
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        root = fallback or f"{warehouse}/_shopflow_checkpoints"
         spark.conf.set("spark.checkpoint.dir", root)
-    if not spark.sparkContext._jsc.sc().getCheckpointDir().isDefined():
+    if not context_dir.isDefined():
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
