@@ -114,16 +114,19 @@ def explode_boards(boards: DataFrame) -> DataFrame:
 
 
 def click_blacklist(records: DataFrame, checkpoint: str, out: str, threshold: int = 100,
-                    trigger: dict | None = None, writer=None) -> StreamingQuery:
+                    trigger: dict | None = None, writer=None,
+                    keep_days: int | None = None) -> StreamingQuery:
     """Live blacklist: admitted counts per (day, user, ad) and bans, with per-user state.
 
     ``out`` receives two upsert folders: ``counts`` (absolute admitted
     counts) and ``bans`` (the triggering click of each banned user).
+    ``keep_days`` bounds each user's state (see ``state.blacklist_step``).
     """
     clicks = stream_clicks(records).select(
         "user_id", "day", "ad_id", "ts", "kafka_partition", "kafka_offset")
     events = clicks.groupBy("user_id").applyInPandasWithState(
-        S.blacklist_step(threshold), S.BLACKLIST_OUTPUT, S.BLACKLIST_STATE, "update", "NoTimeout")
+        S.blacklist_step(threshold, keep_days), S.BLACKLIST_OUTPUT, S.BLACKLIST_STATE, "update",
+        "NoTimeout")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
