@@ -25,13 +25,23 @@ from shopflow.streaming import state as S
 DEFAULT_TRIGGER = {"processingTime": "5 seconds"}
 
 
-def stream_clicks(records: DataFrame, dedup: bool = True) -> DataFrame:
+def stream_clicks(records: DataFrame, dedup: bool = True,
+                  dedup_horizon: str | None = None) -> DataFrame:
     """Typed clicks of a record stream, each (partition, offset) counted once.
 
-    De-duplication across batches keeps every seen record key in the state
-    store; a large deployment should use the RocksDB state store provider.
+    By default de-duplication keeps every seen record key in the state store
+    (exact however late a replay comes; use the RocksDB state store on a
+    cluster). With ``dedup_horizon`` (for example "7 days") keys are kept
+    only that long on broker time: a replayed copy carries its original
+    broker time, so it is still dropped, and state stays bounded. The cost:
+    a record whose broker time is more than the horizon behind the newest
+    broker time already seen is treated as late and dropped, so the horizon
+    must exceed how far topic partitions can lag each other.
     """
-    if dedup:
+    if dedup and dedup_horizon:
+        records = (records.withWatermark("received_at", dedup_horizon)
+                   .dropDuplicatesWithinWatermark(list(RECORD_KEY)))
+    elif dedup:
         records = records.dropDuplicates(list(RECORD_KEY))
     return parse_click_records(records, deduplicate=False)
 
@@ -46,9 +56,9 @@ def _start(df: DataFrame, handler, checkpoint: str, trigger: dict | None,
 
 
 def city_ad_totals(records: DataFrame, checkpoint: str, out: str, trigger: dict | None = None,
-                   writer=None) -> StreamingQuery:
+                   writer=None, dedup_horizon: str | None = None) -> StreamingQuery:
     """Running clicks per (day, area, city, ad); changed totals upserted each batch."""
-    totals = AD.city_ad_totals(stream_clicks(records))
+    totals = AD.city_ad_totals(stream_clicks(records, dedup_horizon=dedup_horizon))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         sinks.write_batch(batch, out, batch_id)

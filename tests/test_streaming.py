@@ -180,3 +180,13 @@ def test_stream_publishes_click_lines(spark, tables, record_files, scratch):
     cols = ["ts", "area", "city", "user_id", "ad_id"]
     want = _batch_clicks(spark, tables).select(*cols)
     assert_same(again.select(*cols).collect(), want.collect(), "published lines")
+
+
+def test_bounded_dedup_horizon(spark, tables, record_files, scratch):
+    # The files hold one topic partition after another, so partitions lag each other by up to
+    # the whole month; a horizon wider than that keeps every record.
+    SJ.city_ad_totals(_stream(spark, record_files), f"{scratch}/c", f"{scratch}/o", RUN,
+                      dedup_horizon="60 days").awaitTermination()
+    got = read_latest(spark, f"{scratch}/o", ["day", "area", "city", "ad_id"])
+    want = AD.city_ad_totals(_batch_clicks(spark, tables))
+    assert_same(got.collect(), want.select(*got.columns).collect(), "bounded de-duplication")
