@@ -103,8 +103,8 @@ def leaderboard_step(n: int):
         day, area = key
         counts = json.loads(state.get[0]) if state.exists else {}
         for part in batches:
-            for ad, c in part["ad_id"].value_counts().items():
-                counts[ad] = counts.get(ad, 0) + int(c)
+            for ad in part["ad_id"].tolist():
+                counts[ad] = counts.get(ad, 0) + 1
         state.update((json.dumps(counts),))
         ranked = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0].encode("utf-8")))[:n]
         yield pd.DataFrame({"day": [day], "area": [area],
