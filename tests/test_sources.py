@@ -57,3 +57,12 @@ def test_typed_records_keep_declared_schemas(spark, data_root):
     assert shape(actions_jobs.actions_normalized(spark, tables).schema) == shape(ACTIONS)
     assert shape(table_jobs.load_visit_actions(spark, tables).schema) == shape(ACTIONS)
     assert shape(clicks_jobs.click_records_parsed(spark, tables).schema) == shape(CLICKS)
+
+
+def test_command_line_runs_a_job(spark, data_root, scratch):
+    from shopflow.__main__ import main
+
+    main(["plans.actions_jobs:category_stats", f"{data_root}/sf0.001", f"{scratch}/stats"])
+    written = spark.read.parquet(f"{scratch}/stats")
+    from shopflow.plans import actions_jobs
+    assert bag(written.collect()) == bag(actions_jobs.category_stats(spark, f"{data_root}/sf0.001").collect())
