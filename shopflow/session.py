@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC wall clock, adaptive execution (runtime
 # broadcast conversion, partition coalescing and skew-join splitting).
@@ -54,22 +54,23 @@ def build_session(master: str | None = None, app_name: str = "shopflow",
 def checkpoint_root(spark: SparkSession, fallback: str | None = None) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
-    Reads ``spark.checkpoint.dir`` (or the context's checkpoint folder) from
-    the session. Only where none is set, it uses ``fallback`` when given
-    (tests pass a scratch folder) and otherwise a folder under the session's
-    warehouse directory, which a cluster keeps on shared storage; the
-    choice is then recorded in the session.
+    This is the folder that ``spark.checkpoint.dir`` names, else the one the
+    context already uses. Only where neither is set it is ``fallback`` (tests
+    pass a scratch folder) or else a folder under the session's warehouse
+    directory, which a cluster keeps on shared storage; the context then
+    keeps that choice for later calls.
     """
-    context_dir = spark.sparkContext._jsc.sc().getCheckpointDir()
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root and context_dir.isDefined():
-        root = context_dir.get()
-    if not root:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
-        root = fallback or f"{warehouse}/_shopflow_checkpoints"
-        spark.conf.set("spark.checkpoint.dir", root)
-    if not context_dir.isDefined():
-        spark.sparkContext.setCheckpointDir(root)
+    context = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    in_use = context.getCheckpointDir()
+    if not configured and in_use:
+        return in_use.rstrip("/")
+    warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    root = configured or fallback or f"{warehouse}/_shopflow_checkpoints"
+    if not in_use:
+        context.setCheckpointDir(root)
+        if not configured:
+            return context.getCheckpointDir().rstrip("/")
     return root.rstrip("/")
 
 
@@ -77,3 +78,14 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, run-unique folder under the shared checkpoint root."""
     root = checkpoint_root(spark)
     return f"{root}/{name}/{uuid.uuid4().hex}"
+
+
+def written(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to the shared scratch folder and read it back.
+
+    This cuts the lineage: later steps reread the files, and a lost executor
+    takes no intermediate result with it.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
