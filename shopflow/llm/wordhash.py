@@ -60,7 +60,7 @@ def mix(h: np.ndarray) -> np.ndarray:
 
 
 def _powers(base: int, n: int) -> np.ndarray:
-    return np.cumprod(np.concatenate([[1], np.full(n, base, dtype=np.uint64)]).astype(np.uint64))
+    return np.cumprod(np.concatenate([np.ones(1, np.uint64), np.full(n, base, dtype=np.uint64)]))
 
 
 _UP = _powers(_ODD, BLOCK_BYTES)
@@ -129,7 +129,8 @@ def words_of(texts: pa.Array, separators: np.ndarray, lower: bool = False) -> It
         yield Words(first, len(offsets) - 1, row, start, end, hash_spans(data, start, end), data)
 
 
-def _join(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+def join_hashes(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Hash of two runs of words that follow each other."""
     return mix(a * np.uint64(_ODD) + b)
 
 
@@ -140,8 +141,8 @@ def window_hashes(h: np.ndarray, n: int) -> np.ndarray:
     if n == 1:
         return h
     half = window_hashes(h, n // 2)
-    both = _join(half[:len(half) - n // 2], half[n // 2:])
-    return _join(both[:-1], h[n - 1:]) if n % 2 else both
+    both = join_hashes(half[:len(half) - n // 2], half[n // 2:])
+    return join_hashes(both[:-1], h[n - 1:]) if n % 2 else both
 
 
 def within_text(row: np.ndarray, n: int) -> np.ndarray:
