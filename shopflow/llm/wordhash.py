@@ -150,7 +150,7 @@ def within_text(row: np.ndarray, n: int) -> np.ndarray:
     return row[n - 1:] == row[:len(row) - n + 1] if len(row) >= n else np.zeros(0, dtype=bool)
 
 
-def _sliding(pick: np.ufunc, h: np.ndarray, w: int) -> np.ndarray:
+def sliding(pick: np.ufunc, h: np.ndarray, w: int) -> np.ndarray:
     """The extremum of every w consecutive values, from spans doubled up to w."""
     best, span = h, 1
     while span * 2 <= w:
@@ -167,5 +167,5 @@ def local_minima(h: np.ndarray, w: int) -> np.ndarray:
     if len(h) < w:
         return np.zeros(0, dtype=np.int64)
     edge = np.zeros(w - 1, dtype=h.dtype)
-    low = np.concatenate([edge, _sliding(np.minimum, h, w), edge])
-    return np.flatnonzero(_sliding(np.maximum, low, w) == h)
+    low = np.concatenate([edge, sliding(np.minimum, h, w), edge])
+    return np.flatnonzero(sliding(np.maximum, low, w) == h)
