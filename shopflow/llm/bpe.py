@@ -43,7 +43,6 @@ class MergeList:
         self.vocabulary = vocabulary
         self.rank = {tuple(m): i for i, m in enumerate(merges)}
         self.fits: dict[tuple[str, str], bool] = {}
-        self.own: dict[str, bool] = {}
         # Sufficient lookahead: no later token can reach back over more letters.
         self.lookahead = max((len(t.removesuffix(WORD_END)) for t in vocabulary), default=1)
 
@@ -66,45 +65,38 @@ class MergeList:
         body = token.removesuffix(WORD_END)
         return list(body[:-1]) + [body[-1] + token[len(body):]] if body else [token]
 
-    def may_begin(self, token: str) -> bool:
-        """Whether merging the token's own letters gives the token."""
-        known = self.own.get(token)
-        if known is None:
-            known = self.own[token] = self.merge(self.letters(token)) == [token]
-        return known
-
     def may_follow(self, before: str, token: str) -> bool:
-        """Whether merging the letters of both leaves exactly these two tokens."""
-        known = self.fits.get((before, token))
-        if known is None:
-            if len(self.fits) > 2_000_000:
-                self.fits.clear()
-            known = self.fits[before, token] = self.merge(self.letters(before) + self.letters(token)) == [before, token]
+        """Whether merging the letters of both leaves just these two tokens; "" stands for the word's start."""
+        if len(self.fits) > 2_000_000:
+            self.fits.clear()
+        pair = [before, token] if before else [token]
+        known = self.fits[before, token] = self.merge([x for t in pair for x in self.letters(t)]) == pair
         return known
 
 
 def transduce(letters: Iterable[str], rules: MergeList) -> Iterator[str]:
     """Tokens of one word whose letters arrive one by one; the last letter carries the word end."""
-    text, last = "", [""]          # letters since the last final boundary; last token of each prefix
-    reach = rules.lookahead
+    # Letters since the last final boundary, and the last token of each prefix: None where no
+    # token ends, as in a vocabulary that lacks the letter.
+    text, last = "", [""]
+    reach, vocabulary, fits = rules.lookahead, rules.vocabulary, rules.fits
     for letter in letters:
         text += letter[0]
-        ending, n = letter[1:], len(last)
-        whole = text + ending
-        for start in range(max(0, n - reach), n):
+        whole, n, found = text + letter[1:] if len(letter) > 1 else text, len(last), None
+        for start in range(n - 1, n - 1 - reach if n > reach else -1, -1):     # most tokens are short
             token = whole[start:]
-            if token in rules.vocabulary and (rules.may_follow(last[start], token) if last[start]
-                                              else start == 0 and rules.may_begin(token)):
-                last.append(token)
-                break
-        else:
-            last.append("")        # no token ends here, as in a vocabulary that lacks the letter
+            if token in vocabulary and (before := last[start]) is not None:
+                fit = fits.get((before, token))
+                if rules.may_follow(before, token) if fit is None else fit:
+                    found = token
+                    break
+        last.append(found)
         if n >= 4 * reach:
             paths = [_path(last, end) for end in range(n - reach + 1, n + 1) if last[end]]
-            final = max(set(paths[0]).intersection(*paths[1:]), default=0)
+            final = max(set(paths[0]).intersection(*paths[1:]), default=0) if paths else 0
             if final:
                 yield from _tokens(last, final)
-                text, last = text[final:], [last[final], *last[final + 1:]]
+                text, last = text[final:], last[final:]
     yield from _tokens(last, len(last) - 1)
 
 
@@ -112,18 +104,17 @@ def _size(token: str) -> int:
     return len(token.removesuffix(WORD_END))
 
 
-def _path(last: list[str], end: int) -> list[int]:
+def _path(last: list[str | None], end: int) -> list[int]:
     """Token boundaries on the way back from ``end``."""
     out = [end]
     while end > 0:
-        end -= _size(last[end]) or 1
+        end -= _size(last[end]) if last[end] else 1
         out.append(end)
     return out
 
 
-def _tokens(last: list[str], end: int) -> list[str]:
-    path = _path(last, end)
-    return [last[e] for e in reversed(path[:-1]) if last[e]]
+def _tokens(last: list[str | None], end: int) -> list[str]:
+    return [last[e] for e in reversed(_path(last, end)[:-1]) if last[e]]
 
 
 class Codec:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import sys
 import types
 from collections.abc import Callable
@@ -43,4 +44,5 @@ def per_worker(name: str, make: Callable):
     store = sys.modules.setdefault("_shopflow_worker_memory", types.ModuleType("_shopflow_worker_memory"))
     if name not in store.__dict__:
         setattr(store, name, make())
+        gc.freeze()      # it stays to the end, so the garbage collector need not search it again and again
     return getattr(store, name)
