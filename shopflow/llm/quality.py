@@ -77,8 +77,8 @@ def usual_ranges(measured: DataFrame, min_rows: int = MIN_KIND_ROWS) -> DataFram
 
     langs = kinds.groupBy(F.col("lang").alias("of_lang")).agg(F.sum("rows").alias("lang_rows"), *(
         F.kll_merge_agg_double(m).alias(f"lang_{m}") for m in MEASURES))
-    overall = kinds.agg(*(F.kll_merge_agg_double(m).alias(m) for m in MEASURES)).select(
-        *(fence(m, m).alias(m) for m in MEASURES)).first()
+    overall = kinds.agg(F.count("*").alias("kinds"), *(F.kll_merge_agg_double(m).alias(m) for m in MEASURES)).where(
+        "kinds > 0").select(*(fence(m, m).alias(m) for m in MEASURES)).first() or dict.fromkeys(MEASURES, 0.0)
 
     def limit(measure: str) -> Column:
         return F.when(F.col("rows") >= min_rows, fence(measure, measure)).when(
