@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-WALL_CLOCK_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
-DAY_PATTERN = r"^(\d{4})-(\d{2})-(\d{2})$"
-DIGITS = r"^[0-9]+$"
+WALL_CLOCK_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
+DAY_PATTERN = r"^(\d{4})-(\d{2})-(\d{2})\z"
+DIGITS = r"^[0-9]+\z"
+LAST_MS = 253_402_300_799_999      # the end of year 9999, which timestamps reach
 
 
 # White space removed around fields: Java's \s class (blank, tab, newlines, form feed, VT).
@@ -78,16 +79,6 @@ def epoch_ms_day(ms: Column) -> Column:
     return F.date_from_unix_date(F.floor(ms / F.lit(86_400_000)).cast("int"))
 
 
-def epoch_ms_hour(ms: Column) -> Column:
-    """UTC hour of day (0-23) of an epoch-millisecond instant."""
-    return F.pmod(F.floor(ms / F.lit(3_600_000)), F.lit(24)).cast("int")
-
-
-def instant_ms(ts: Column) -> Column:
-    """Epoch milliseconds of a TIMESTAMP column."""
-    return F.unix_millis(ts)
-
-
 def instant_day(ts: Column) -> Column:
     """UTC calendar day of a TIMESTAMP column, independent of the session zone."""
     return epoch_ms_day(F.unix_millis(ts))
@@ -107,6 +98,8 @@ def split_click_fields(value: Column) -> dict[str, Column]:
     def field(i: int) -> Column:
         return F.get(fields, i)
 
+    whole = field(0).try_cast("bigint")
+    ms = F.when(whole <= LAST_MS, whole)
     bad_field = (
         (field(1) == "") | (field(2) == "")
         | ~field(3).rlike(DIGITS) | ~field(4).rlike(DIGITS)
@@ -115,12 +108,12 @@ def split_click_fields(value: Column) -> dict[str, Column]:
         F.when(value.isNull(), F.lit("null"))
         .when(text == "", F.lit("empty"))
         .when(n < 5, F.lit("short"))
-        .when(~field(0).rlike(DIGITS) | field(0).try_cast("bigint").isNull(),
+        .when(~field(0).rlike(DIGITS) | ms.isNull(),
               F.lit("bad_time"))
         .when(bad_field, F.lit("bad_field"))
     )
     return {
         "text": text, "reason": reason,
-        "ms": field(0).try_cast("bigint"),
+        "ms": ms,
         "f2": field(1), "f3": field(2), "f4": field(3), "f5": field(4),
     }

@@ -85,5 +85,7 @@ def weighted_pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-1
             previous = ranks
             if delta is not None and delta < tol:
                 break
+    else:
+        raise RuntimeError(f"page scores still changed by {delta} after {max_iter} steps")
     return ranks.where(~F.col("virtual")).select(F.col("node").alias("page_id"),
                                                  F.col("r").alias("score"))

@@ -93,31 +93,30 @@ def recommend_products(actions: DataFrame, products: DataFrame | None = None, k:
 
 
 def session_features(actions: DataFrame) -> DataFrame:
-    """Per-session features from non-payment actions, the pay label and the last time.
+    """Per-session features, the pay label and the last time.
 
-    Payment actions only set the label, so the features of a session
-    describe what it did before (or apart from) paying.
+    Features describe only what a session did before its first payment, so a
+    model cannot learn from the payment itself or from what followed it.
     """
     click = F.col("click_category_id").isNotNull()
     order = ~click & F.col("order_category_ids").isNotNull()
     pay = ~click & F.col("order_category_ids").isNull() & F.col("pay_category_ids").isNotNull()
     search = ~click & ~order & ~pay & F.col("search_keyword").isNotNull()
-    return (
-        actions.groupBy("session_id").agg(
-            F.min("user_id").alias("user_id"),
-            F.count_if(~pay).cast("double").alias("n_actions"),
-            F.count_if(click).cast("double").alias("n_clicks"),
-            F.count_if(order).cast("double").alias("n_orders"),
-            F.count_if(search).cast("double").alias("n_searches"),
-            F.count_distinct(F.when(~pay, F.col("page_id"))).cast("double").alias("n_pages"),
-            F.count_distinct(F.when(click, F.col("click_category_id"))).cast("double")
-            .alias("n_categories"),
-            F.timestamp_diff("SECOND", F.min("action_time"), F.max("action_time")).cast("double")
-            .alias("duration_s"),
-            F.max("action_time").alias("last_time"),
-            F.max(pay).cast("double").alias("label"),
-        )
-    )
+    at = F.struct("action_time", "action_id")
+    sessions = actions.groupBy("session_id").agg(
+        F.min("user_id").alias("user_id"), F.max("action_time").alias("last_time"),
+        F.max(pay).cast("double").alias("label"), F.min(F.when(pay, at)).alias("paid_at"))
+    before = actions.join(sessions.select("session_id", "paid_at"), "session_id").where(
+        F.col("paid_at").isNull() | (at < F.col("paid_at")))
+    counts = before.groupBy("session_id").agg(
+        F.count(F.lit(1)).cast("double").alias("n_actions"),
+        F.count_if(click).cast("double").alias("n_clicks"),
+        F.count_if(order).cast("double").alias("n_orders"),
+        F.count_if(search).cast("double").alias("n_searches"),
+        F.count_distinct("page_id").cast("double").alias("n_pages"),
+        F.count_distinct(F.when(click, F.col("click_category_id"))).cast("double").alias("n_categories"),
+        F.timestamp_diff("SECOND", F.min("action_time"), F.max("action_time")).cast("double").alias("duration_s"))
+    return sessions.drop("paid_at").join(counts, "session_id", "left").na.fill(0.0, list(SESSION_FEATURES))
 
 
 def fit_pay_model(sessions: DataFrame, reg: float = 0.01, max_iter: int = 100):

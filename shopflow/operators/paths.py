@@ -2,7 +2,7 @@
 
 A session's actions are ordered by (action_time, action_id). One crawler
 session can hold a large share of all rows, so no operator here puts a whole
-session in one task: sessions are cut into time slices, each slice is
+session in one task: sessions are cut into slices of bounded size, each slice is
 ordered in its own task, and the seams between slices are stitched with a
 small per-slice summary (one row per session and slice).
 """
@@ -17,33 +17,53 @@ from pyspark.sql import functions as F
 
 from shopflow.operators.actions import with_actions
 
-# Width of a session time slice. Hour slices keep the per-slice summary far
-# smaller than the action table while bounding a hot session's slice size.
-SLICE_MINUTES = 60
+# Actions after which a session is cut. Only larger sessions have more than one slice.
+SLICE_ROWS = 20_000
 
 ORDER_KEY = ("action_time", "action_id")
 
 
-def _slice_of(ts: Column, minutes: int) -> Column:
-    """A zone-free, time-ordered slice number of a TIMESTAMP_NTZ value."""
-    minute_of_epoch = (F.unix_date(F.to_date(ts)).cast("bigint") * 1440
-                       + F.hour(ts) * 60 + F.minute(ts))
-    return F.floor(minute_of_epoch / F.lit(minutes))
+def _second_of(ts: Column) -> Column:
+    """A zone-free, time-ordered number of a TIMESTAMP_NTZ value's second."""
+    return (F.unix_date(F.to_date(ts)).cast("bigint") * 86_400
+            + F.hour(ts) * 3600 + F.minute(ts) * 60 + F.second(ts))
+
+
+def _session_cuts(actions: DataFrame, max_rows: int) -> DataFrame:
+    """For each second of every session with over ``max_rows`` actions: its slice.
+
+    A session's running total of actions says where its slices begin. A single
+    second with too many actions is split further into ``parts`` by action_id.
+    """
+    seconds = actions.groupBy("session_id", _second_of(F.col("action_time")).alias("second")).agg(
+        F.count(F.lit(1)).alias("n"), F.min("action_id").alias("low"), F.max("action_id").alias("high"))
+    large = seconds.groupBy("session_id").agg(F.sum("n").alias("n")).where(F.col("n") > max_rows)
+    earlier = Window.partitionBy("session_id").orderBy("second").rowsBetween(Window.unboundedPreceding, -1)
+    return seconds.join(large.select("session_id"), "session_id", "left_semi").select(
+        F.col("session_id").alias("cut_session"), F.col("second").alias("cut_second"),
+        F.floor(F.coalesce(F.sum("n").over(earlier), F.lit(0)) / max_rows).alias("first"),
+        F.ceil(F.col("n") / max_rows).alias("parts"), "low", "high")
 
 
 def sliced(actions: DataFrame, columns: Sequence[str] = (), dedup: bool = False,
-           minutes: int = SLICE_MINUTES) -> DataFrame:
+           max_rows: int = SLICE_ROWS) -> DataFrame:
     """Actions keyed by (session_id, slice), hash-partitioned on that pair.
 
-    With ``dedup=True`` repeated copies of an action are removed inside the
-    same exchange: copies share session and time, hence the slice, so the
-    de-duplication needs no shuffle of its own.
+    Slices follow each other in time and hold at most about twice ``max_rows``
+    actions. With ``dedup=True`` repeated copies of an action are removed
+    inside the same exchange: copies share session, time and id, hence the
+    slice, so the de-duplication needs no shuffle of its own.
     """
     cols = list(dict.fromkeys(["session_id", "action_time", "action_id", "page_id", *columns]))
     # Actions without a session have no neighbours. Filtering them here also
     # makes both branches of page_hops plan identically, so they share one exchange.
-    keyed = (actions.where(F.col("session_id").isNotNull())
-             .select(*cols, _slice_of(F.col("action_time"), minutes).alias("slice")))
+    known = actions.where(F.col("session_id").isNotNull())
+    cut = known.select(*cols).join(
+        _session_cuts(known, max_rows),
+        (F.col("session_id") == F.col("cut_session"))
+        & (_second_of(F.col("action_time")) == F.col("cut_second")), "left")
+    part = F.floor((F.col("action_id") - F.col("low")) / (F.col("high") - F.col("low") + 1) * F.col("parts"))
+    keyed = cut.select(*cols, F.coalesce(F.col("first") * 1_000_000 + part, F.lit(0)).alias("slice"))
     keyed = keyed.repartition("session_id", "slice")
     if dedup:
         keyed = keyed.dropDuplicates(["session_id", "slice", "action_id"])
@@ -51,7 +71,7 @@ def sliced(actions: DataFrame, columns: Sequence[str] = (), dedup: bool = False,
 
 
 def page_hops(actions: DataFrame, columns: Sequence[str] = (), dedup: bool = False,
-              keep_last: bool = False, minutes: int = SLICE_MINUTES) -> DataFrame:
+              keep_last: bool = False, max_rows: int = SLICE_ROWS) -> DataFrame:
     """Pair each action's page with the next page of its session.
 
     Returns action_id, session_id, from_page, to_page and the ``columns``
@@ -59,7 +79,7 @@ def page_hops(actions: DataFrame, columns: Sequence[str] = (), dedup: bool = Fal
     unless ``keep_last`` (then to_page is null), which lets one pass count
     both hops and visits.
     """
-    keyed = sliced(actions, columns, dedup, minutes)
+    keyed = sliced(actions, columns, dedup, max_rows)
     in_slice = Window.partitionBy("session_id", "slice").orderBy(*ORDER_KEY)
     rows = keyed.select("*", F.lead("page_id").over(in_slice).alias("next_in_slice"),
                         F.row_number().over(in_slice).alias("pos"))
@@ -142,13 +162,13 @@ def session_exit_pages(actions: DataFrame, dedup: bool = False) -> DataFrame:
 
 
 def session_paths(actions: DataFrame, dedup: bool = False,
-                  minutes: int = SLICE_MINUTES) -> DataFrame:
+                  max_rows: int = SLICE_ROWS) -> DataFrame:
     """Time-ordered page list of every session.
 
     Each slice's list is sorted in its own task; the per-session step only
     concatenates the already-sorted slice lists in slice order.
     """
-    keyed = sliced(actions, dedup=dedup, minutes=minutes)
+    keyed = sliced(actions, dedup=dedup, max_rows=max_rows)
     pieces = keyed.groupBy("session_id", "slice").agg(
         F.sort_array(F.collect_list(F.struct(*ORDER_KEY, "page_id"))).alias("steps"))
     pieces = pieces.select("session_id", "slice",
@@ -163,7 +183,7 @@ def session_paths(actions: DataFrame, dedup: bool = False,
 
 
 def funnel_completion(actions: DataFrame, flow: Sequence[int], dedup: bool = False,
-                      minutes: int = SLICE_MINUTES) -> DataFrame:
+                      max_rows: int = SLICE_ROWS) -> DataFrame:
     """Sessions reaching each step of a flow in order, other pages allowed between.
 
     Matching a flow as a subsequence is a small state machine (state = steps
@@ -180,7 +200,7 @@ def funnel_completion(actions: DataFrame, flow: Sequence[int], dedup: bool = Fal
         return F.transform(states, lambda s: s + F.when(
             (s < k) & (F.element_at(flow_arr, s + 1) == page), 1).otherwise(0))
 
-    keyed = sliced(actions, dedup=dedup, minutes=minutes)
+    keyed = sliced(actions, dedup=dedup, max_rows=max_rows)
     slice_maps = (
         keyed.groupBy("session_id", "slice")
         .agg(F.sort_array(F.collect_list(F.struct(*ORDER_KEY, "page_id"))).alias("steps"))

@@ -8,11 +8,9 @@ the folder of their own batch.
 
 from __future__ import annotations
 
-import json
 import sys
-import os
-import uuid
 from collections.abc import Callable, Iterable, Iterator
+from typing import NamedTuple
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -106,49 +104,27 @@ class RedisWriter(KeyValueWriter):
         self._client.close()
 
 
-class FolderKeyValueStore(KeyValueWriter):
-    """A key-value store kept as JSON-lines files in a shared folder.
+class EntryFolder(NamedTuple):
+    """Key-value entries as files in a shared folder, written and read by Spark.
 
-    Each writer appends to its own file; a read resolves every (key, field)
-    to the entry with the highest ``version`` (the batch id), which gives
-    upsert semantics for absolute values. Meant for local runs and tests.
+    A version (the batch id of a stream) replaces itself when written again.
     """
 
-    def __init__(self, path: str, version: int = 0):
-        self.path, self.version = path, version
-        os.makedirs(path, exist_ok=True)
-        self._file = None
+    path: str
+    version: int = 0
 
-    def _out(self):
-        if self._file is None:
-            self._file = open(os.path.join(self.path, f"part-{uuid.uuid4().hex}.jsonl"), "a",
-                              encoding="utf-8")
-        return self._file
+    def write(self, entries: DataFrame, kind: str) -> None:
+        entries.toDF("key", "field", "value").write.mode("overwrite").parquet(
+            f"{self.path}/kind={kind}/version={self.version}")
 
-    def hset_many(self, entries):
-        out = self._out()
-        for key, field, value in entries:
-            out.write(json.dumps({"k": key, "f": field, "v": value, "n": self.version}) + "\n")
-
-    def sadd_many(self, members):
-        out = self._out()
-        for key, member in members:
-            out.write(json.dumps({"k": key, "f": member, "v": None, "n": self.version}) + "\n")
 
-    def close(self):
-        if self._file is not None:
-            self._file.close()
+def read_entries(spark: SparkSession, path: str) -> DataFrame:
+    """Current (key, field, value) content of an entry folder: the newest version of each entry."""
+    raw = spark.read.schema("key string, field string, value string, kind string, version long").parquet(path)
+    return (raw.groupBy("key", "field").agg(F.max_by("value", "version").alias("value")))
 
-    @staticmethod
-    def read(spark: SparkSession, path: str) -> DataFrame:
-        """Current (key, field, value) content: the newest version of each entry."""
-        raw = spark.read.schema("k string, f string, v string, n long").json(path)
-        latest = Window.partitionBy("k", "f").orderBy(F.desc("n"))
-        return (raw.withColumn("_r", F.row_number().over(latest)).where("_r = 1")
-                .select(F.col("k").alias("key"), F.col("f").alias("field"), F.col("v").alias("value")))
 
-
-WriterFactory = Callable[[], KeyValueWriter]
+WriterFactory = Callable[[], KeyValueWriter] | EntryFolder
 
 
 def _in_batches(rows: Iterable, size: int) -> Iterator[list]:
@@ -164,6 +140,10 @@ def _in_batches(rows: Iterable, size: int) -> Iterator[list]:
 
 def publish_hash(entries: DataFrame, writer_factory: WriterFactory, batch: int = KV_BATCH) -> None:
     """Upsert (hash_key, field, value) entries, one client and batched writes per partition."""
+    if isinstance(writer_factory, EntryFolder):
+        writer_factory.write(entries.select("hash_key", "field", "value"), "hash")
+        return
+
     def write_partition(rows):
         writer = writer_factory()
         try:
@@ -177,6 +157,10 @@ def publish_hash(entries: DataFrame, writer_factory: WriterFactory, batch: int =
 
 def publish_set(members: DataFrame, writer_factory: WriterFactory, batch: int = KV_BATCH) -> None:
     """Add (set_key, member) entries, one client and batched writes per partition."""
+    if isinstance(writer_factory, EntryFolder):
+        writer_factory.write(members.select("set_key", "member", F.lit(None).cast("string")), "set")
+        return
+
     def write_partition(rows):
         writer = writer_factory()
         try:
@@ -188,11 +172,6 @@ def publish_set(members: DataFrame, writer_factory: WriterFactory, batch: int =
     members.select("set_key", "member").foreachPartition(write_partition)
 
 
-def folder_store(path: str, version: int = 0) -> WriterFactory:
-    """A picklable factory of ``FolderKeyValueStore`` writers at ``path``."""
-    return lambda: FolderKeyValueStore(path, version)
-
-
 # --- relational tables --------------------------------------------------------
 
 def append_jdbc(df: DataFrame, url: str, table: str, properties: dict[str, str] | None = None,

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shopflow.plans import params as P
-from shopflow.plans.sinks import folder_store, read_latest
+from shopflow.plans.sinks import EntryFolder, read_latest
 from shopflow.session import scratch_path
 from shopflow.streaming import jobs as SJ
 from shopflow.streaming.sources import read_action_stream, read_click_stream
@@ -34,7 +34,7 @@ def _run(start, spark: SparkSession, name: str, restarts: int = 0) -> str:
 def _store(spark: SparkSession, name: str):
     """Writer factories of a fresh folder-backed key-value store, versioned by batch id."""
     path = scratch_path(spark, name)
-    return lambda batch_id: folder_store(path, batch_id)
+    return lambda batch_id: EntryFolder(path, batch_id)
 
 
 def stream_city_ad_totals(spark: SparkSession, tables_dir: str) -> DataFrame:

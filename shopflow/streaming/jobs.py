@@ -25,23 +25,13 @@ from shopflow.streaming import state as S
 DEFAULT_TRIGGER = {"processingTime": "5 seconds"}
 
 
-def stream_clicks(records: DataFrame, dedup: bool = True,
-                  dedup_horizon: str | None = None) -> DataFrame:
+def stream_clicks(records: DataFrame, dedup: bool = True) -> DataFrame:
     """Typed clicks of a record stream, each (partition, offset) counted once.
 
-    By default de-duplication keeps every seen record key in the state store
-    (exact however late a replay comes; use the RocksDB state store on a
-    cluster). With ``dedup_horizon`` (for example "7 days") keys are kept
-    only that long on broker time: a replayed copy carries its original
-    broker time, so it is still dropped, and state stays bounded. The cost:
-    a record whose broker time is more than the horizon behind the newest
-    broker time already seen is treated as late and dropped, so the horizon
-    must exceed how far topic partitions can lag each other.
+    The state store keeps every record key, so a replay is recognised however
+    late it comes; use the RocksDB state store on a cluster.
     """
-    if dedup and dedup_horizon:
-        records = (records.withWatermark("received_at", dedup_horizon)
-                   .dropDuplicatesWithinWatermark(list(RECORD_KEY)))
-    elif dedup:
+    if dedup:
         records = records.dropDuplicates(list(RECORD_KEY))
     return parse_click_records(records, deduplicate=False)
 
@@ -56,9 +46,9 @@ def _start(df: DataFrame, handler, checkpoint: str, trigger: dict | None,
 
 
 def city_ad_totals(records: DataFrame, checkpoint: str, out: str, trigger: dict | None = None,
-                   writer=None, dedup_horizon: str | None = None) -> StreamingQuery:
+                   writer=None) -> StreamingQuery:
     """Running clicks per (day, area, city, ad); changed totals upserted each batch."""
-    totals = AD.city_ad_totals(stream_clicks(records, dedup_horizon=dedup_horizon))
+    totals = AD.city_ad_totals(stream_clicks(records))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         sinks.write_batch(batch, out, batch_id)
@@ -124,18 +114,16 @@ def explode_boards(boards: DataFrame) -> DataFrame:
 
 
 def click_blacklist(records: DataFrame, checkpoint: str, out: str, threshold: int = 100,
-                    trigger: dict | None = None, writer=None,
-                    keep_days: int | None = None) -> StreamingQuery:
+                    trigger: dict | None = None, writer=None) -> StreamingQuery:
     """Live blacklist: admitted counts per (day, user, ad) and bans, with per-user state.
 
     ``out`` receives two upsert folders: ``counts`` (absolute admitted
     counts) and ``bans`` (the triggering click of each banned user).
-    ``keep_days`` bounds each user's state (see ``state.blacklist_step``).
     """
     clicks = stream_clicks(records).select(
         "user_id", "day", "ad_id", "ts", "kafka_partition", "kafka_offset")
     events = clicks.groupBy("user_id").applyInPandasWithState(
-        S.blacklist_step(threshold, keep_days), S.BLACKLIST_OUTPUT, S.BLACKLIST_STATE, "update",
+        S.blacklist_step(threshold), S.BLACKLIST_OUTPUT, S.BLACKLIST_STATE, "update",
         "NoTimeout")
 
     def handle(batch: DataFrame, batch_id: int) -> None:

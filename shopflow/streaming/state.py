@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import json
 import sys
-from datetime import date
 from collections.abc import Iterator
 
 import numpy as np
@@ -38,7 +37,7 @@ LEADERBOARD_OUTPUT = StructType([
 LEADERBOARD_STATE = StructType([StructField("counts", StringType())])
 
 
-def blacklist_step(threshold: int, keep_days: int | None = None):
+def blacklist_step(threshold: int):
     """State function banning a user at its ``threshold``-th admitted click on one ad in one day.
 
     Clicks of the batch are taken in (ts, partition, offset) order. Before
@@ -49,12 +48,8 @@ def blacklist_step(threshold: int, keep_days: int | None = None):
     A user's batch is usually a handful of clicks, so the pass is plain
     Python over the column arrays rather than per-group pandas operations.
 
-    State holds one count per (day, ad) the user clicked, kept forever by
-    default so that a click arriving days late still counts exactly. With
-    ``keep_days`` the counts of days more than that many days before the
-    user's newest click are dropped: state stays bounded, and a click later
-    than that starts its day's count afresh (it can only ban later, never
-    wrongly).
+    State holds one count per (day, ad) the user clicked, so that a click
+    arriving days late still counts exactly.
     """
     def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState):
         (user,) = key
@@ -79,10 +74,6 @@ def blacklist_step(threshold: int, keep_days: int | None = None):
             if n >= threshold:
                 trigger = i
                 break
-        if keep_days is not None and counts:
-            newest = max(days)
-            counts = {k: n for k, n in counts.items()
-                      if (newest - date.fromisoformat(k.split("|", 1)[0])).days <= keep_days}
         rows = [("count", user, day, ad, n, None, None) for day, ad, n in changed.values()]
         if trigger is not None:
             rows.append(("ban", user, days[trigger], ads[trigger], threshold,

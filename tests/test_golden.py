@@ -159,3 +159,60 @@ def test_log_reasons(spark):
     assert sorted(r.reason for r in CK.click_log_rejects(lines).collect()) == [
         "comment", "empty", "short"]
     assert CK.parse_click_log(lines).count() == 2
+
+
+def test_click_times_and_ids_out_of_range_are_rejected(spark):
+    rows = [(0, i, None, v) for i, v in enumerate([
+        "1772409600000 East Haven 5 7", "1772409600000000000 East Haven 5 7",
+        "1772409600000 East Haven 5\r 7", "9999999999999999999999 East Haven 5 7"])]      # made-up records
+    records = spark.createDataFrame(rows, "kafka_partition int, kafka_offset long, received_at timestamp, value string")
+    assert [r.kafka_offset for r in CK.parse_click_records(records).collect()] == [0]
+    assert {r.kafka_offset: r.reason for r in CK.click_record_rejects(records).collect()} == {
+        1: "bad_time", 2: "bad_field", 3: "bad_time"}
+
+
+def _session(rows):
+    """Made-up actions of one session: (action_id, second, page, category clicked, categories paid)."""
+    start = dt.datetime(2026, 3, 2)
+    return [(i, start + dt.timedelta(seconds=sec), "s", 1, page, click, None, pay, None) for i, sec, page, click, pay in rows]
+
+
+ACTION = ("action_id long, action_time timestamp_ntz, session_id string, user_id long, page_id long, "
+          "click_category_id long, order_category_ids array<long>, pay_category_ids array<long>, search_keyword string")
+
+
+def test_payment_leaves_features_unchanged(spark):
+    from shopflow.operators.learn import SESSION_FEATURES, session_features
+
+    before = [(1, 0, 3, 5, None), (2, 40, 4, 6, None)]
+    paid = before + [(3, 90, 9, None, [5]), (4, 500, 8, 7, None)]
+    plain, payer = (session_features(spark.createDataFrame(_session(rows), ACTION)).first() for rows in (before, paid))
+    assert [plain[f] for f in SESSION_FEATURES] == [payer[f] for f in SESSION_FEATURES]
+    assert (plain.label, payer.label) == (0.0, 1.0)
+
+
+def test_large_session_is_cut_by_rows(spark):
+    # 50,000 made-up actions of one session within the hour, 8,000 of them in one second.
+    from pyspark.sql import functions as F
+
+    n, bound = 50_000, 2_000
+    actions = spark.range(n).select(
+        F.col("id").alias("action_id"), F.lit("s").alias("session_id"), (F.col("id") * 7 % 50).alias("page_id"),
+        (F.lit("2026-03-02 10:00:00").cast("timestamp_ntz") + F.make_dt_interval(secs=F.when(
+            F.col("id") < 8_000, 0).otherwise(F.floor(F.col("id") / 20)))).alias("action_time"))
+    sizes = [r["count"] for r in PT.sliced(actions, max_rows=bound).groupBy("session_id", "slice").count().collect()]
+    assert sum(sizes) == n and max(sizes) <= 2 * bound
+    pages = [i * 7 % 50 for i in range(n)]
+    assert PT.session_paths(actions, max_rows=bound).first().pages == pages
+    hops = {r.action_id: r.to_page for r in PT.page_hops(actions, max_rows=bound).collect()}
+    assert hops == dict(enumerate(pages[1:]))
+    assert [r.sessions for r in PT.funnel_completion(actions, [0, 7, 14], max_rows=bound).collect()] == [1, 1, 1]
+
+
+def test_unconverged_page_scores_are_an_error(spark):
+    import pytest
+    from shopflow.operators.graph import weighted_pagerank
+
+    edges = spark.createDataFrame([(1, 2, 1), (2, 3, 1), (3, 1, 5), (3, 2, 1)], "src long, dst long, weight long")
+    with pytest.raises(RuntimeError):
+        weighted_pagerank(edges, max_iter=2)

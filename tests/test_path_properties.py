@@ -44,8 +44,8 @@ def _reached(pages):
 
 
 @settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
-@given(seed=st.integers(0, 10_000), minutes=st.sampled_from([1, 60, 240]))
-def test_hops_paths_and_funnel(spark, seed, minutes):
+@given(seed=st.integers(0, 10_000), max_rows=st.sampled_from([1, 3, 1000]))
+def test_hops_paths_and_funnel(spark, seed, max_rows):
     rows = _rows(seed, sessions=6, per_session=25)
     actions = A.normalize_actions(spark.createDataFrame(rows, RAW_VISIT_ACTIONS))
     sessions = _ordered(rows)
@@ -53,12 +53,12 @@ def test_hops_paths_and_funnel(spark, seed, minutes):
     want_hops = sorted((a[0], a[4], b[4]) for acts in sessions.values()
                        for a, b in zip(acts, acts[1:]))
     got_hops = sorted((r.action_id, r.from_page, r.to_page)
-                      for r in PT.page_hops(actions, minutes=minutes).collect())
+                      for r in PT.page_hops(actions, max_rows=max_rows).collect())
     assert got_hops == want_hops
 
-    paths = {r.session_id: r.pages for r in PT.session_paths(actions, minutes=minutes).collect()}
+    paths = {r.session_id: r.pages for r in PT.session_paths(actions, max_rows=max_rows).collect()}
     assert paths == {s: [a[4] for a in acts] for s, acts in sessions.items()}
 
     reached = [_reached([a[4] for a in acts]) for acts in sessions.values()]
-    funnel = {r.step: r.sessions for r in PT.funnel_completion(actions, FLOW, minutes=minutes).collect()}
+    funnel = {r.step: r.sessions for r in PT.funnel_completion(actions, FLOW, max_rows=max_rows).collect()}
     assert funnel == {k: sum(1 for x in reached if x >= k) for k in range(1, len(FLOW) + 1)}

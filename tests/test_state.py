@@ -1,7 +1,6 @@
 """The blacklist state function, driven directly with small made-up batches."""
 
 import datetime as dt
-import json
 
 import pandas as pd
 
@@ -36,13 +35,3 @@ def test_ban_across_batches_and_nothing_after():
     out = pd.concat(step(("u",), iter([_batch([_click(1, "a", 3, 3), _click(1, "b", 4, 4)])]), state))
     assert out[out.kind == "ban"]["kafka_offset"].tolist() == [3] and state.value[0]
     assert list(step(("u",), iter([_batch([_click(2, "a", 1, 5)])]), state)) == []
-
-
-def test_keep_days_bounds_state():
-    step, state = blacklist_step(100, keep_days=2), State()
-    list(step(("u",), iter([_batch([_click(1, "a", 1, 1), _click(2, "a", 1, 2)])]), state))
-    list(step(("u",), iter([_batch([_click(5, "b", 1, 3)])]), state))
-    assert sorted(json.loads(state.value[1])) == ["2026-03-05|b"]
-    exact, kept = State(), blacklist_step(100)
-    list(kept(("u",), iter([_batch([_click(1, "a", 1, 1), _click(5, "b", 1, 3)])]), exact))
-    assert len(json.loads(exact.value[1])) == 2

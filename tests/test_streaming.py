@@ -67,7 +67,7 @@ def test_city_totals_across_batches_and_restart(spark, tables, scratch):
     _write(pieces[:2], src)
     ckpt, out, store = f"{scratch}/ckpt", f"{scratch}/out", f"{scratch}/kv"
     def writer(batch_id):
-        return sinks.folder_store(store, batch_id)
+        return sinks.EntryFolder(store, batch_id)
     SJ.city_ad_totals(_stream(spark, src), ckpt, out, RUN, writer).awaitTermination()
     first = {tuple(r[:4]): r.clicks for r in read_latest(spark, out, ["day", "area", "city", "ad_id"]).collect()}
     _write(pieces[2:], src, first=2)
@@ -77,7 +77,7 @@ def test_city_totals_across_batches_and_restart(spark, tables, scratch):
     assert_same(final.collect(), expected.select(*final.columns).collect(), "restart totals")
     after = {tuple(r[:4]): r.clicks for r in final.collect()}
     assert all(after[k] >= v for k, v in first.items())
-    published = sinks.FolderKeyValueStore.read(spark, store)
+    published = sinks.read_entries(spark, store)
     assert_same(published.select("key", "field", "value").collect(),
                 sinks.city_totals_entries(expected).collect(), "published totals")
 
@@ -180,13 +180,3 @@ def test_stream_publishes_click_lines(spark, tables, record_files, scratch):
     cols = ["ts", "area", "city", "user_id", "ad_id"]
     want = _batch_clicks(spark, tables).select(*cols)
     assert_same(again.select(*cols).collect(), want.collect(), "published lines")
-
-
-def test_bounded_dedup_horizon(spark, tables, record_files, scratch):
-    # The files hold one topic partition after another, so partitions lag each other by up to
-    # the whole month; a horizon wider than that keeps every record.
-    SJ.city_ad_totals(_stream(spark, record_files), f"{scratch}/c", f"{scratch}/o", RUN,
-                      dedup_horizon="60 days").awaitTermination()
-    got = read_latest(spark, f"{scratch}/o", ["day", "area", "city", "ad_id"])
-    want = AD.city_ad_totals(_batch_clicks(spark, tables))
-    assert_same(got.collect(), want.select(*got.columns).collect(), "bounded de-duplication")

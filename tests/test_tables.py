@@ -28,21 +28,31 @@ def test_load_twice_same_content(spark, raw, scratch):
 def test_merge_in_load_order_and_replay(spark, raw, scratch):
     dates = [r[0] for r in raw.select("date").distinct().orderBy("date").collect()]
     TJ.merge_loads(raw, f"{scratch}/t", f"{scratch}/q", dates[:5])
-    TJ.merge_loads(raw, f"{scratch}/t", f"{scratch}/q", dates[3:], fresh=False)
-    TJ.merge_loads(raw, f"{scratch}/t", f"{scratch}/q", dates[:2], fresh=False)
+    TJ.merge_loads(raw, f"{scratch}/t", f"{scratch}/q", dates[3:])
+    TJ.merge_loads(raw, f"{scratch}/t", f"{scratch}/q", dates[:2])
     assert_same(TJ.read_actions_table(spark, f"{scratch}/t").collect(),
                 A.normalize_actions(raw).collect(), "merged table")
     assert_same(spark.read.parquet(f"{scratch}/q").collect(),
                 A.rejected_actions(raw).collect(), "merged quarantine")
 
 
+def test_default_merge_can_be_repeated(spark, raw, scratch):
+    day = raw.select("date").first()[0]
+    bad = raw.where(raw.date == day).limit(3).withColumn("action_time", raw.session_id)
+    TJ.merge_loads(bad, f"{scratch}/t", f"{scratch}/q")          # a first load without a valid row
+    for _ in range(2):
+        TJ.merge_loads(raw.where(raw.date == day), f"{scratch}/t", f"{scratch}/q")
+    want = A.normalize_actions(raw.where(raw.date == day))
+    assert_same(TJ.read_actions_table(spark, f"{scratch}/t").collect(), want.collect(), "repeated merge")
+
+
 def test_kv_replay_leaves_store_unchanged(spark, data_root, scratch):
     records = read_table(spark, f"{data_root}/odd", "ad_click_records")
     entries = sinks.city_totals_entries(AD.city_ad_totals(CK.parse_click_records(records)))
-    sinks.publish_hash(entries, sinks.folder_store(scratch, 1))
-    once = sinks.FolderKeyValueStore.read(spark, scratch).collect()
-    sinks.publish_hash(entries, sinks.folder_store(scratch, 1))
-    assert_same(sinks.FolderKeyValueStore.read(spark, scratch).collect(), once, "replayed store")
+    sinks.publish_hash(entries, sinks.EntryFolder(scratch, 1))
+    once = sinks.read_entries(spark, scratch).collect()
+    sinks.publish_hash(entries, sinks.EntryFolder(scratch, 1))
+    assert_same(sinks.read_entries(spark, scratch).collect(), once, "replayed store")
     assert_same(once, entries.collect(), "store content")
 
 
