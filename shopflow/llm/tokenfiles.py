@@ -39,6 +39,9 @@ END_ID = 0
 # blanks cut a text into pieces that can be encoded apart.
 PIECE = re.compile(r" ?[^ ]*(?: (?!\S)[^ ]*)*")
 LOOSE_BLANK = re.compile(r" (?!\S)")
+# Nor does it join letters with the marks and line break behind them.
+LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
+MARKED = re.compile(rf"([{LETTERS}]+)([.,;:!?]+)(?:\n([{LETTERS}]+))?")
 
 class PieceEncoder:
     """Encodes texts piece by piece with the tokenizers library, each recent piece once."""
@@ -48,11 +51,20 @@ class PieceEncoder:
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"     # Spark runs one task per core already
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.led = Remembered(lambda piece: self.ids(" " + piece))
+        self.led, self.plain = Remembered(self._led), Remembered(self.ids)
 
     def ids(self, piece: str) -> bytes:
         return array("I", self.tokenizer.encode(piece, add_special_tokens=False).ids).tobytes()
 
+    def _led(self, piece: str) -> bytes:
+        """Ids of a piece with a blank before it."""
+        marked = MARKED.fullmatch(piece)
+        if not marked:
+            return self.ids(" " + piece)
+        word, marks, next_line = marked.groups()
+        rest = self.plain["\n"] + self.plain[next_line] if next_line else b""
+        return self.led[word] + self.plain[marks] + rest
+
     def encode(self, text: str | None) -> bytes:
         """Ids of the text as little-endian unsigned 32-bit integers."""
         if not text:
