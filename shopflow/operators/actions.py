@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from shopflow.functions.parsing import (
@@ -61,7 +61,8 @@ def _typed_column(name: str):
     return F.col(name)
 
 
-def normalize_actions(raw: DataFrame, deduplicate: bool = True, columns=None) -> DataFrame:
+def normalize_actions(raw: DataFrame, deduplicate: bool = True, columns=None,
+                      dropped: Observation | None = None) -> DataFrame:
     """Bind raw visit actions to the typed action record.
 
     Keeps one row per action_id whose trimmed action_time is exactly
@@ -72,12 +73,16 @@ def normalize_actions(raw: DataFrame, deduplicate: bool = True, columns=None) ->
     a caller needs (action_id, action_time and action_date are always
     present) so the scan and the de-duplication carry nothing else. Pass
     ``deduplicate=False`` when the input is already unique by action_id (a
-    loaded typed table, a de-duplicated stream).
+    loaded typed table, a de-duplicated stream). After an action on the
+    result, ``dropped.get["dropped"]`` is the number of actions left out for
+    their time, counted in the same pass.
     """
     wanted = ACTION_COLUMNS if columns is None else [
         c for c in ACTION_COLUMNS if c in {"action_id", "action_time", "action_date", *columns}]
     src = dedup_actions(raw, None if columns is None else wanted) if deduplicate else raw
     typed = src.select(*[_typed_column(c) for c in wanted if c != "action_date"])
+    if dropped is not None:
+        typed = typed.observe(dropped, F.count_if(F.col("action_time").isNull()).alias("dropped"))
     typed = typed.where(F.col("action_time").isNotNull())
     return typed.select(*[F.to_date("action_time").alias(c) if c == "action_date" else c
                           for c in wanted])

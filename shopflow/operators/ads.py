@@ -117,7 +117,12 @@ def blacklist_triggers(clicks: DataFrame, threshold: int = 100) -> DataFrame:
 def admitted_clicks(clicks: DataFrame, threshold: int = 100,
                     triggers: DataFrame | None = None) -> DataFrame:
     """Clicks passing the blacklist: all of a never-banned user's clicks, and a
-    banned user's clicks up to and including the triggering one."""
+    banned user's clicks up to and including the triggering one.
+
+    Clicks without a user are left out first. Both uses of the clicks then
+    plan alike and share one scan and one de-duplication.
+    """
+    clicks = clicks.where(F.col("user_id").isNotNull())
     if triggers is None:
         triggers = blacklist_triggers(clicks, threshold)
     cut = triggers.select("user_id", F.struct(

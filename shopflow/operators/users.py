@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -66,19 +68,17 @@ def orphan_references(actions: DataFrame, users: DataFrame, products: DataFrame,
                       cities: DataFrame) -> DataFrame:
     """Id values in actions unknown to the user, product or city tables.
 
-    References are counted per value first (a partial aggregate), so the
-    anti joins see one row per distinct id rather than one per action.
+    All three references are counted in one pass over the actions, so the
+    anti join sees one row per distinct id rather than one per action.
     """
-    def orphans(ref: str, known: DataFrame, key: str) -> DataFrame:
-        counts = (actions.where(F.col(ref).isNotNull())
-                  .groupBy(F.col(ref).alias("value")).agg(F.count(F.lit(1)).alias("actions")))
-        ids = known.select(F.col(key).alias("value")).where(F.col("value").isNotNull()).distinct()
-        return counts.join(ids, "value", "left_anti").select(
-            F.lit(ref).alias("ref"), "value", "actions")
-
-    return (orphans("user_id", users, "user_id")
-            .unionByName(orphans("click_product_id", products, "product_id"))
-            .unionByName(orphans("city_id", cities, "city_id")))
+    tables = {"user_id": users.select("user_id"), "click_product_id": products.select("product_id"),
+              "city_id": cities.select("city_id")}
+    refs = F.array(*[F.struct(F.lit(ref).alias("ref"), F.col(ref).alias("value")) for ref in tables])
+    counts = (actions.select(F.inline(refs)).where(F.col("value").isNotNull())
+              .groupBy("ref", "value").agg(F.count(F.lit(1)).alias("actions")))
+    known = reduce(DataFrame.union, [ids.toDF("value").select(F.lit(ref).alias("ref"), "value")
+                                     for ref, ids in tables.items()])
+    return counts.join(known, ["ref", "value"], "left_anti").select("ref", "value", "actions")
 
 
 def blacklist_user_activity(blacklist: DataFrame, users: DataFrame, clicks: DataFrame,

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 from shopflow.operators import actions as A
 from shopflow.operators import categories as C
@@ -95,15 +95,19 @@ def category_stats(spark: SparkSession, tables_dir: str, start: str | None = Non
 
 def category_top10(spark: SparkSession, tables_dir: str, start: str | None = None,
                    end: str | None = None, n: int = P.TOP_CATEGORIES,
-                   task_id: str | None = None) -> DataFrame:
+                   task_id: str | None = None, dropped: Observation | None = None) -> DataFrame:
     """The n most popular categories of one run, stamped with the run id.
 
+    Actions whose time cannot be read are dropped and counted in the same
+    pass: once the result is computed, ``dropped.get["dropped"]`` is their number.
+
     The raw table is exposed in the catalog and read by name, as a
     scheduled run would read the warehouse table.
     """
     register_tables(spark, tables_dir, ["visit_actions"])
     actions = A.filter_period(A.normalize_actions(read_named(spark, "visit_actions"),
-                                                  columns=CATEGORY_COLUMNS), start, end)
+                                                  columns=CATEGORY_COLUMNS,
+                                                  dropped=dropped or Observation()), start, end)
     return C.with_task_id(C.top_categories(actions, n), task_id)
 
 

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 KV_BATCH = 500
+BATCHES_PER_SPAN = 100
 
 # Hash and set names used by the serving store.
 CITY_TOTALS_HASH = "date:area:city:ads"
@@ -188,13 +189,42 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
 
 
-def read_latest(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
-    """Rows of an upsert folder, keeping for each key the row of the newest batch."""
-    rows = spark.read.parquet(path)
+def upsert_batch(df: DataFrame, path: str, batch_id: int, keys: list[str], span: int = BATCHES_PER_SPAN) -> None:
+    """Write one micro-batch's current values, which replace older ones with equal keys.
+
+    Batches are kept in spans of ``span``. The first batch of a span also takes
+    over all values of the span before, so readers need the newest span alone
+    and older ones may be removed at any time. A replay replaces its own folder.
+    """
+    number = batch_id // span
+    if number and batch_id % span == 0:
+        before = read_latest(df.sparkSession, path, keys, before=batch_id, span=span)
+        df = df.unionByName(before.join(df.select(*keys), keys, "left_anti"))
+    write_batch(df, f"{path}/span={number}", batch_id)
+
+
+def read_latest(spark: SparkSession, path: str, keys: list[str], before: int | None = None,
+                span: int = BATCHES_PER_SPAN) -> DataFrame:
+    """Current rows of an upsert folder: for each key the row of the newest batch.
+
+    With ``before``, the rows as they were when that batch began.
+    """
+    number = _newest_span(spark, path, span) if before is None else (before - 1) // span
+    rows = spark.read.parquet(f"{path}/span={number}")
+    if before is not None:
+        rows = rows.where(F.col("batch") < before)
     newest = Window.partitionBy(*keys).orderBy(F.desc("batch"))
     return rows.withColumn("_r", F.row_number().over(newest)).where("_r = 1").drop("_r", "batch")
 
 
+def _newest_span(spark: SparkSession, path: str, span: int) -> int:
+    """The newest span whose first batch, which holds all earlier values, is complete."""
+    new_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    store = new_path(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    spans = [int(s.getPath().getName().removeprefix("span=")) for s in store.listStatus(new_path(path))]
+    return max(n for n in spans if store.exists(new_path(f"{path}/span={n}/batch={n * span}/_SUCCESS")))
+
+
 # --- text topics ----------------------------------------------------------------
 
 def publish_lines(lines: DataFrame, sink: str = "text", path: str | None = None,

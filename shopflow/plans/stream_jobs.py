@@ -9,10 +9,12 @@ session's shared checkpoint root.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from shopflow.plans import params as P
 from shopflow.plans.sinks import EntryFolder, read_latest
 from shopflow.session import scratch_path
+from shopflow.sources.tables import read_table
 from shopflow.streaming import jobs as SJ
 from shopflow.streaming.sources import read_action_stream, read_click_stream
 
@@ -23,11 +25,9 @@ def _records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_click_stream(spark, "files", path=tables_dir, pattern="ad_click_records.parquet")
 
 
-def _run(start, spark: SparkSession, name: str, restarts: int = 0) -> str:
+def _run(start, spark: SparkSession, name: str) -> str:
     base = scratch_path(spark, name)
-    for _ in range(restarts + 1):
-        query = start(f"{base}/checkpoint", f"{base}/out")
-        query.awaitTermination()
+    start(f"{base}/checkpoint", f"{base}/out").awaitTermination()
     return f"{base}/out"
 
 
@@ -47,10 +47,33 @@ def stream_city_ad_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_restart_totals(spark: SparkSession, tables_dir: str, restarts: int = 2) -> DataFrame:
-    """City totals through a stop and restarts from the same checkpoint."""
-    out = _run(lambda c, o: SJ.city_ad_totals(_records(spark, tables_dir), c, o, RUN_TO_END),
-               spark, "stream_restart_totals", restarts=restarts)
-    return read_latest(spark, out, ["day", "area", "city", "ad_id"])
+    """City totals through stops in mid-stream and restarts from the same checkpoint.
+
+    The topic's records are read in offset order, a file a batch. Every run but
+    the last is stopped after its first finished batch.
+    """
+    base, writer = scratch_path(spark, "stream_restart_totals"), _store(spark, "stream_restart_totals_kv")
+    read_table(spark, tables_dir, "ad_click_records").repartitionByRange(
+        2 * restarts + 2, "kafka_partition", "kafka_offset").write.parquet(f"{base}/records")
+
+    def start(trigger: dict) -> StreamingQuery:
+        records = read_click_stream(spark, "files", path=f"{base}/records", files_per_batch=1)
+        return SJ.city_ad_totals(records, f"{base}/checkpoint", f"{base}/out", trigger, writer)
+
+    for _ in range(restarts):
+        query = start({"processingTime": "0 seconds"})
+        while not query.recentProgress and not query.awaitTermination(0.2):
+            pass
+        query.stop()
+    start(RUN_TO_END).awaitTermination()
+    return read_latest(spark, f"{base}/out", SJ.CITY_KEYS)
+
+
+def stream_ad_click_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clicks of each ad in the hour before every ten-minute mark, from a stream."""
+    out = _run(lambda c, o: SJ.ad_click_trend(_records(spark, tables_dir), c, o, RUN_TO_END),
+               spark, "stream_ad_click_trend")
+    return read_latest(spark, out, ["window_end", "ad_id"])
 
 
 def stream_late_totals(spark: SparkSession, tables_dir: str) -> DataFrame:

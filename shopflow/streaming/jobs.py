@@ -23,6 +23,8 @@ from shopflow.plans import sinks
 from shopflow.streaming import state as S
 
 DEFAULT_TRIGGER = {"processingTime": "5 seconds"}
+CITY_KEYS = ["day", "area", "city", "ad_id"]
+BOARD_KEYS = ["day", "area"]
 
 
 def stream_clicks(records: DataFrame, dedup: bool = True) -> DataFrame:
@@ -51,9 +53,11 @@ def city_ad_totals(records: DataFrame, checkpoint: str, out: str, trigger: dict
     totals = AD.city_ad_totals(stream_clicks(records))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        sinks.write_batch(batch, out, batch_id)
+        batch = batch.persist()
+        sinks.upsert_batch(batch, out, batch_id, CITY_KEYS)
         if writer is not None:
             sinks.publish_hash(sinks.city_totals_entries(batch), writer(batch_id))
+        batch.unpersist()
 
     return _start(totals, handle, checkpoint, trigger)
 
@@ -65,7 +69,15 @@ def late_totals(records: DataFrame, checkpoint: str, out: str,
     late = instant_day(F.col("received_at")) > F.col("day")
     totals = clicks.groupBy("day").agg(F.count(F.lit(1)).alias("clicks"),
                                        F.count_if(late).alias("late_clicks"))
-    return _start(totals, lambda b, i: sinks.write_batch(b, out, i), checkpoint, trigger)
+    return _start(totals, lambda b, i: sinks.upsert_batch(b, out, i, ["day"]), checkpoint, trigger)
+
+
+def ad_click_trend(records: DataFrame, checkpoint: str, out: str,
+                   trigger: dict | None = None) -> StreamingQuery:
+    """Clicks of each ad in the hour before every ten-minute mark, late clicks included."""
+    trend = stream_clicks(records).groupBy(F.window("ts", "1 hour", "10 minutes").alias("w"), "ad_id").agg(
+        F.count(F.lit(1)).alias("clicks")).select(F.col("w.end").alias("window_end"), "ad_id", "clicks")
+    return _start(trend, lambda b, i: sinks.upsert_batch(b, out, i, ["window_end", "ad_id"]), checkpoint, trigger)
 
 
 def watermarked_city_totals(records: DataFrame, checkpoint: str, out: str, lateness: str = "1 day",
@@ -82,28 +94,36 @@ def watermarked_city_totals(records: DataFrame, checkpoint: str, out: str, laten
               .agg(F.count(F.lit(1)).alias("clicks"))
               .select(instant_day(F.col("window.start")).alias("day"), "area", "city", "ad_id",
                       "clicks"))
-    return _start(totals, lambda b, i: sinks.write_batch(b, out, i), checkpoint, trigger)
+    return _start(totals, lambda b, i: sinks.upsert_batch(b, out, i, CITY_KEYS), checkpoint, trigger)
 
 
 def area_top_ads(records: DataFrame, checkpoint: str, out: str, n: int = 3,
                  trigger: dict | None = None, writer=None) -> StreamingQuery:
     """Live top-n ads per (day, area), re-ranked after every batch.
 
-    State is kept per (day, area) group: its ad counts. A batch updates the
-    counts of the groups it touches and re-emits their leaderboards, which
-    are upserted per group and published as one JSON object per area.
+    Clicks are counted per day, area and ad. Counts never fall, so an ad can
+    only enter a leaderboard in a batch that changed its count: the old
+    leaderboard and the changed counts are all that a new ranking needs.
     """
-    clicks = stream_clicks(records).select("day", "area", "ad_id")
-    boards = clicks.groupBy("day", "area").applyInPandasWithState(
-        S.leaderboard_step(n), S.LEADERBOARD_OUTPUT, S.LEADERBOARD_STATE, "update",
-        "NoTimeout")
+    totals = stream_clicks(records).groupBy("day", "area", "ad_id").agg(F.count(F.lit(1)).alias("clicks"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        sinks.write_batch(batch, out, batch_id)
+        batch = batch.persist()
+        counts = batch
+        if batch_id:
+            old = explode_boards(sinks.read_latest(batch.sparkSession, out, BOARD_KEYS, before=batch_id))
+            old = old.join(batch.select(*BOARD_KEYS), BOARD_KEYS, "left_semi").drop("rank")
+            counts = batch.unionByName(old).groupBy("day", "area", "ad_id").agg(F.max("clicks").alias("clicks"))
+        ranked = AD.top_area_ads(counts, n)
+        board = F.sort_array(F.collect_list(F.struct("rank", "ad_id", "clicks")))
+        boards = ranked.groupBy(*BOARD_KEYS).agg(F.transform(board, lambda e: F.struct(
+            e["ad_id"].alias("ad_id"), e["clicks"].alias("clicks"))).alias("board"))
+        sinks.upsert_batch(boards, out, batch_id, BOARD_KEYS)
         if writer is not None:
-            sinks.publish_hash(sinks.top_ads_entries(explode_boards(batch)), writer(batch_id))
+            sinks.publish_hash(sinks.top_ads_entries(ranked), writer(batch_id))
+        batch.unpersist()
 
-    return _start(boards, handle, checkpoint, trigger)
+    return _start(totals, handle, checkpoint, trigger)
 
 
 def explode_boards(boards: DataFrame) -> DataFrame:
@@ -131,8 +151,8 @@ def click_blacklist(records: DataFrame, checkpoint: str, out: str, threshold: in
         counts = batch.where(F.col("kind") == "count").select("day", "user_id", "ad_id", "clicks")
         bans = batch.where(F.col("kind") == "ban").select(
             "user_id", "day", "ad_id", "kafka_partition", "kafka_offset")
-        sinks.write_batch(counts, f"{out}/counts", batch_id)
-        sinks.write_batch(bans, f"{out}/bans", batch_id)
+        sinks.upsert_batch(counts, f"{out}/counts", batch_id, ["day", "user_id", "ad_id"])
+        sinks.upsert_batch(bans, f"{out}/bans", batch_id, ["user_id"])
         if writer is not None:
             sinks.publish_hash(sinks.user_counts_entries(counts), writer(batch_id))
             sinks.publish_set(sinks.blacklist_members(bans), writer(batch_id))
@@ -164,7 +184,7 @@ def category_stats(actions: DataFrame, checkpoint: str, out: str,
     """Live click, order and payment counts per category; repeated action_ids count once."""
     unique = actions.dropDuplicates(["action_id"])
     stats = C.category_stats(normalize_actions(unique, deduplicate=False))
-    return _start(stats, lambda b, i: sinks.write_batch(b, out, i), checkpoint, trigger)
+    return _start(stats, lambda b, i: sinks.upsert_batch(b, out, i, ["category_id"]), checkpoint, trigger)
 
 
 def publish_click_lines(records: DataFrame, checkpoint: str, sink: str = "text",

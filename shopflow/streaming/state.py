@@ -1,8 +1,7 @@
 """Per-group state functions for ``applyInPandasWithState``.
 
 They run in Python workers on Arrow batches, one group at a time, and
-keep only small per-group state: a user's ban flag and (day, ad) counts,
-or one (day, area)'s ad counts.
+keep only small per-group state: a user's ban flag and (day, ad) counts.
 """
 
 from __future__ import annotations
@@ -16,7 +15,7 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql.streaming.state import GroupState
 from pyspark.sql.types import (
-    ArrayType, BooleanType, DateType, IntegerType, LongType, StringType, StructField, StructType,
+    BooleanType, DateType, IntegerType, LongType, StringType, StructField, StructType,
 )
 
 BLACKLIST_OUTPUT = StructType([
@@ -29,13 +28,6 @@ BLACKLIST_COLUMNS = [f.name for f in BLACKLIST_OUTPUT.fields]
 BLACKLIST_STATE = StructType([StructField("banned", BooleanType()),
                               StructField("counts", StringType())])
 
-LEADERBOARD_OUTPUT = StructType([
-    StructField("day", DateType()), StructField("area", StringType()),
-    StructField("board", ArrayType(StructType([
-        StructField("ad_id", StringType()), StructField("clicks", LongType())]))),
-])
-LEADERBOARD_STATE = StructType([StructField("counts", StringType())])
-
 
 def blacklist_step(threshold: int):
     """State function banning a user at its ``threshold``-th admitted click on one ad in one day.
@@ -85,25 +77,6 @@ def blacklist_step(threshold: int):
     return step
 
 
-def leaderboard_step(n: int):
-    """State function keeping one (day, area)'s ad counts and emitting its top n.
-
-    Ads are ranked by clicks descending, then ad_id ascending as text.
-    """
-    def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState):
-        day, area = key
-        counts = json.loads(state.get[0]) if state.exists else {}
-        for part in batches:
-            for ad in part["ad_id"].tolist():
-                counts[ad] = counts.get(ad, 0) + 1
-        state.update((json.dumps(counts),))
-        ranked = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0].encode("utf-8")))[:n]
-        yield pd.DataFrame({"day": [day], "area": [area],
-                            "board": [[{"ad_id": a, "clicks": c} for a, c in ranked]]})
-
-    return step
-
-
 # Ship this module with the task by value, so Python workers need no
 # installed copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
