@@ -219,3 +219,8 @@ FROM clicks GROUP BY day
 """)
 
 STREAM_CLICK_BLACKLIST_SQL = with_blacklist("SELECT user_id FROM triggers")
+
+STREAM_AD_CLICK_TREND_SQL = with_clicks("""
+SELECT time_bucket(INTERVAL 10 MINUTES, ts) + i * INTERVAL 10 MINUTES AS window_end, ad_id, count(*) AS clicks
+FROM clicks, range(1, 7) AS r(i) GROUP BY ALL
+""")

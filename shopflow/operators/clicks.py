@@ -131,6 +131,9 @@ clicks AS (
 )"""
 
 
+CLICKS_CTE = RECORDS_SQL_PREFIX.removeprefix("WITH ")
+
+
 def with_clicks(sql: str) -> str:
     """Prefix a DuckDB query with the parsed ``clicks`` of the records."""
     return f"{RECORDS_SQL_PREFIX}\n{sql}"

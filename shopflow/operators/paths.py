@@ -23,7 +23,7 @@ SLICE_ROWS = 20_000
 ORDER_KEY = ("action_time", "action_id")
 
 
-def _second_of(ts: Column) -> Column:
+def second_of(ts: Column) -> Column:
     """A zone-free, time-ordered number of a TIMESTAMP_NTZ value's second."""
     return (F.unix_date(F.to_date(ts)).cast("bigint") * 86_400
             + F.hour(ts) * 3600 + F.minute(ts) * 60 + F.second(ts))
@@ -35,7 +35,7 @@ def _session_cuts(actions: DataFrame, max_rows: int) -> DataFrame:
     A session's running total of actions says where its slices begin. A single
     second with too many actions is split further into ``parts`` by action_id.
     """
-    seconds = actions.groupBy("session_id", _second_of(F.col("action_time")).alias("second")).agg(
+    seconds = actions.groupBy("session_id", second_of(F.col("action_time")).alias("second")).agg(
         F.count(F.lit(1)).alias("n"), F.min("action_id").alias("low"), F.max("action_id").alias("high"))
     large = seconds.groupBy("session_id").agg(F.sum("n").alias("n")).where(F.col("n") > max_rows)
     earlier = Window.partitionBy("session_id").orderBy("second").rowsBetween(Window.unboundedPreceding, -1)
@@ -61,7 +61,7 @@ def sliced(actions: DataFrame, columns: Sequence[str] = (), dedup: bool = False,
     cut = known.select(*cols).join(
         _session_cuts(known, max_rows),
         (F.col("session_id") == F.col("cut_session"))
-        & (_second_of(F.col("action_time")) == F.col("cut_second")), "left")
+        & (second_of(F.col("action_time")) == F.col("cut_second")), "left")
     part = F.floor((F.col("action_id") - F.col("low")) / (F.col("high") - F.col("low") + 1) * F.col("parts"))
     keyed = cut.select(*cols, F.coalesce(F.col("first") * 1_000_000 + part, F.lit(0)).alias("slice"))
     keyed = keyed.repartition("session_id", "slice")

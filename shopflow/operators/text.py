@@ -48,10 +48,12 @@ WHERE word <> '' GROUP BY word
 
 _WS = r"[\t\n\x{0b}\f\r \x{1c}-\x{1f}\x{85}\p{Z}]"
 
+NORMALIZED_KEYWORD_SQL = f"""
+lower(regexp_replace(regexp_replace(nfc_normalize(search_keyword), '^{_WS}+|{_WS}+$', '', 'g'), '{_WS}+', ' ', 'g'))"""
+
 SEARCH_KEYWORD_COUNTS_SQL = with_actions(f"""
 , norm AS (
-  SELECT lower(regexp_replace(regexp_replace(nfc_normalize(search_keyword), '^{_WS}+|{_WS}+$', '', 'g'),
-                              '{_WS}+', ' ', 'g')) AS keyword, user_id
+  SELECT {NORMALIZED_KEYWORD_SQL} AS keyword, user_id
   FROM actions WHERE search_keyword IS NOT NULL
 )
 SELECT keyword, count(*) AS searches, count(DISTINCT user_id) AS users FROM norm

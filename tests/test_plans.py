@@ -4,6 +4,7 @@ import pytest
 
 from shopflow.plans import actions_jobs as AJ
 from shopflow.plans import clicks_jobs as CJ
+from shopflow.plans import misc_jobs as MJ
 from shopflow.plans import paths_jobs as PJ
 
 
@@ -38,3 +39,14 @@ def test_top_k_nodes(spark, tables):
 def test_scan_prunes_columns(spark, tables):
     plan = _plan(CJ.city_ad_totals(spark, tables))
     assert "ReadSchema: struct<kafka_partition:int,kafka_offset:bigint,value:string>" in plan
+
+
+@pytest.mark.parametrize("job", [AJ.category_top_sessions, CJ.user_ad_counts, MJ.orphan_references])
+def test_facts_are_scanned_once(spark, tables, job):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = _plan(job(spark, tables))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    scans = [line for line in plan.splitlines() if "FileScan" in line]
+    assert sum("action_id#" in s or "kafka_offset#" in s for s in scans) == 1

@@ -6,12 +6,14 @@ from shopflow.operators import actions as SA
 from shopflow.operators import ads as SD
 from shopflow.operators import categories as SC
 from shopflow.operators import clicks as SK
+from shopflow.operators import outcomes as SO
 from shopflow.operators import paths as SP
 from shopflow.operators import text as ST
 from shopflow.operators import users as SU
 from shopflow.plans import actions_jobs as AJ
 from shopflow.plans import clicks_jobs as CJ
 from shopflow.plans import misc_jobs as MJ
+from shopflow.plans import outcome_jobs as OJ
 from shopflow.plans import paths_jobs as PJ
 from tests.compare import assert_same, duck
 
@@ -68,6 +70,11 @@ CASES = {
     "actions_enriched": (MJ.actions_enriched, SU.ACTIONS_ENRICHED_SQL),
     "orphan_references": (MJ.orphan_references, SU.ORPHAN_REFERENCES_SQL),
     "blacklist_user_activity": (MJ.blacklist_user_activity, SU.BLACKLIST_USER_ACTIVITY_SQL),
+    "unpaid_orders": (OJ.unpaid_orders, SO.UNPAID_ORDERS_SQL),
+    "products_ordered_together": (OJ.products_ordered_together, SO.PRODUCTS_ORDERED_TOGETHER_SQL),
+    "site_crawlers": (OJ.site_crawlers, SO.SITE_CRAWLERS_SQL),
+    "search_outcomes": (OJ.search_outcomes, SO.SEARCH_OUTCOMES_SQL),
+    "ad_payment_attribution": (OJ.ad_payment_attribution, SO.AD_PAYMENT_ATTRIBUTION_SQL),
     "word_count": (MJ.word_count, ST.WORD_COUNT_SQL),
     "search_keyword_counts": (MJ.search_keyword_counts, ST.SEARCH_KEYWORD_COUNTS_SQL),
 }
