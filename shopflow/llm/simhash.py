@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from shopflow.llm.components import component_roots
 from shopflow.llm.wordhash import WHITE_SPACE, Words, words_of
-from shopflow.session import written
+from shopflow.session import numbered, written
 from shopflow.sources.tables import table_path
 
 SHINGLE = 3              # words
@@ -228,9 +228,15 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 
 def keep_first_of_group(docs: DataFrame) -> DataFrame:
-    """The documents without near duplicates: of each group the one with the smallest id stays."""
-    extra = near_duplicates(docs).filter("component_id != doc_id").select(F.col("doc_id").alias("_extra_id"))
-    return docs.join(extra, F.col("doc_id") == F.col("_extra_id"), "left_anti")
+    """The documents without near duplicates: of each group the one with the smallest id stays.
+
+    Among equal ids the first row stays. A document without an id stays only
+    if no other of its group has one.
+    """
+    rows = numbered(docs, "numbered_documents")
+    order = F.struct(F.col("row.doc_id").isNull().alias("no_id"), F.col("row.doc_id").alias("doc_id"), "n")
+    extra = near_duplicates(rows.select(order.alias("place"), "row.text"), "place").filter("place.n != component_id.n")
+    return rows.join(extra.select("place.n"), "n", "left_anti").select("row.*")
 
 
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Settings every job relies on: UTC wall clock, adaptive execution (runtime
 # broadcast conversion, partition coalescing and skew-join splitting).
@@ -89,3 +90,12 @@ def written(df: DataFrame, name: str) -> DataFrame:
     path = scratch_path(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def numbered(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` with a number for each row and read it back, as ``n`` and ``row``, a struct of all columns.
+
+    The written number tells rows apart whose ids are null or repeated, and
+    stays the same however often the rows are read.
+    """
+    return written(df.select(F.monotonically_increasing_id().alias("n"), F.struct("*").alias("row")), name)
