@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from shopflow.llm.wordhash import (PUNCTUATION, Words, join_hashes, local_minima, window_hashes,
                                    within_text, words_of)
-from shopflow.session import written
+from shopflow.session import numbered, written
 from shopflow.sources.tables import table_path
 
 WINDOW = 10                   # shared words that count as contamination; even
@@ -183,10 +183,13 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that share no passage with the benchmark, unchanged."""
-    hit = find_contamination(docs, benchmark).filter(F.size("hit_words") > 0)
-    return docs.join(hit.select(F.col("doc_id").alias("_hit_id")).distinct(),
-                     F.col("doc_id") == F.col("_hit_id"), "left_anti")
+    """The documents that share no passage with the benchmark, unchanged.
+
+    Each row is judged by its own text, also where ids are null or repeated.
+    """
+    rows = numbered(docs, "numbered_documents")
+    hit = find_contamination(rows.select("n", "row.text"), benchmark, "n").filter(F.size("hit_words") > 0)
+    return rows.join(hit.select("n"), "n", "left_anti").select("row.*")
 
 
 def document_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
