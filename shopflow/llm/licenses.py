@@ -2,8 +2,9 @@
 
 A template is the wording that must be there, in order. ``[[...]]`` marks words
 that may be missing, and ``<<n>>`` stands for up to n words of any kind, such as
-a name or a year. Each template becomes an automaton over words. It accepts a
-stretch of text only if all mandatory wording matches exactly.
+a name or a year. ``a|b`` is either word, and ``a-b`` may also be written as one.
+Each template becomes an automaton over words. It accepts a stretch of text only
+if all mandatory wording matches exactly.
 """
 
 from __future__ import annotations
@@ -20,25 +21,58 @@ from shopflow.sources.tables import table_path
 
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
+# The licenses of the BSD family share their first two conditions and the disclaimer.
+BSD_CONDITIONS = """
+        redistribution and use in source and binary forms with or without modification are permitted provided
+        that the following conditions are met [[1]] [[a]] redistributions of source code must retain the above
+        copyright notice [[unmodified]] this list of conditions and the following disclaimer [[2]] [[b]]
+        redistributions in binary form must reproduce the above copyright notice this list of conditions and
+        the following disclaimer in the documentation and or other materials provided with the distribution"""
+BSD_ADVERTISING = """
+        [[3]] [[c]] all advertising materials mentioning features or use of this software must display the
+        following acknowledgement|acknowledgment this product includes software developed by <<30>>"""
+BSD_NAMES = """
+        [[3]] [[4]] [[c]] [[d]] neither the name|names of <<20>> nor the names of [[its]] [[their]] [[other]]
+        contributors may be used to endorse or promote products derived from this software without specific
+        prior written permission"""
+BSD_AUTHOR = """
+        [[3]] [[4]] [[c]] [[d]] the name|names of <<20>> may not be used to endorse or promote products derived
+        from this software without specific prior written permission"""
+BSD_DISCLAIMER = """
+        this software is provided by <<20>> as is and any express|expressed or implied warranties including but
+        not limited to the implied warranties of merchantability and fitness for a particular purpose are
+        disclaimed in no event shall <<20>> be liable for any direct indirect incidental special exemplary or
+        consequential damages including but not limited to procurement of substitute goods or services loss of
+        use data or profits or business interruption however caused and on any theory of liability whether in
+        contract strict liability or tort including negligence or otherwise arising in any way out of the use
+        of this software even if advised of the possibility of such damage|damages"""
+
 TEMPLATES = {
     "mit-text": """
         permission is hereby granted free of charge to any person obtaining a copy of this software and
         associated documentation files the software to deal in the software without restriction including
-        without limitation the rights to use copy modify merge publish distribute sublicense and or sell
+        without limitation the rights to use copy modify merge publish distribute sub-license and or sell
         copies of the software and to permit persons to whom the software is furnished to do so subject to
         the following conditions the above copyright notice and this permission notice [[including the next
         paragraph]] shall be included in all copies or substantial portions of the software the software is
-        provided as is without warranty of any kind""",
+        provided as is without warranty of any kind express or implied including but not limited to the
+        warranties of merchantability fitness for a particular purpose and non-infringement in no event shall
+        <<20>> be liable for any claim damages or other liability whether in an action of contract tort or
+        otherwise arising from out of or in connection with the software or the use or other dealings in the
+        software""",
     "isc-text": """
         permission to use copy modify and [[or]] distribute this software for any purpose with or without fee
         is hereby granted provided that the above copyright notice and this permission notice appear in all
-        copies the software is provided as is and <<8>> disclaims all warranties""",
-    "bsd-text": """
-        redistribution and use in source and binary forms with or without modification are permitted provided
-        that the following conditions are met [[1]] redistributions of source code must retain the above
-        copyright notice this list of conditions and the following disclaimer [[2]] redistributions in binary
-        form must reproduce the above copyright notice this list of conditions and the following disclaimer
-        in the documentation and or other materials provided with the distribution""",
+        copies the software is provided as is and <<20>> disclaims|disclaim all warranties with regard to this
+        software including all implied warranties of merchantability and fitness in no event shall <<20>> be
+        liable for any special direct indirect or consequential damages or any damages whatsoever resulting
+        from loss of use data or profits whether in an action of contract negligence or other tortious action
+        arising out of or in connection with the use or performance of this software""",
+    "bsd-2-text": BSD_CONDITIONS + BSD_DISCLAIMER,
+    "bsd-3-text": BSD_CONDITIONS + BSD_NAMES + BSD_DISCLAIMER,
+    "bsd-3-author-text": BSD_CONDITIONS + BSD_AUTHOR + BSD_DISCLAIMER,
+    "bsd-4-text": BSD_CONDITIONS + BSD_ADVERTISING + BSD_NAMES + BSD_DISCLAIMER,
+    "bsd-4-author-text": BSD_CONDITIONS + BSD_ADVERTISING + BSD_AUTHOR + BSD_DISCLAIMER,
     "apache-2.0": "licensed under the apache license [[version]] 2 0 [[the license]]",
     "gpl-2.0": "licensed under the [[gnu]] general public license [[version]] 2",
     "gpl-3.0": "licensed under the [[gnu]] general public license [[version]] 3",
@@ -66,13 +100,15 @@ class Automaton:
             elif part == "]]":
                 skips.setdefault(opened, []).append(at)
             else:
-                wild = part.startswith("<<")
-                for _ in range(int(part[2:-2]) if wild else 1):
+                wild, start = part.startswith("<<"), at
+                for word in [None] * int(part[2:-2]) if wild else part.split("-"):
                     if wild:
                         skips.setdefault(at, []).append(at + 1)
-                    self.steps[at].append((ANY if wild else hash_word(part), at + 1))
+                    self.steps[at] += [(ANY if wild else hash_word(w), at + 1) for w in (word or "").split("|")]
                     self.steps.append([])
                     at += 1
+                if "-" in part:
+                    self.steps[start].append((hash_word(part.replace("-", "")), at))
         self.end = at
         self.reach = [self._closure(s, skips) for s in range(at + 1)]
         # Templates start with mandatory words: their first pair finds the places to try.
