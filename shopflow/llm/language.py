@@ -29,7 +29,7 @@ FAMILIES = {
     "slavic": ["ru", "uk", "pl", "cs", "sk", "bg", "sr", "hr", "sl"],
 }
 BUCKETS = 4096           # hashed three-byte sequences
-SAMPLE_ROWS = 500        # labelled texts per language that the classifiers learn from
+SAMPLE_ROWS = 500        # distinct labelled texts per language that the classifiers learn from
 UNKNOWN = "und"
 
 
@@ -63,13 +63,18 @@ def family_of(lang: str) -> str:
 
 
 def train_machines(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang") -> list[Machine]:
-    """Learn from about SAMPLE_ROWS texts of each language, chosen by a hash of the text."""
+    """Learn from about SAMPLE_ROWS texts of each language, chosen by a hash of the text.
+
+    Copies count once, so a text that stands in many rows weighs no more than
+    any other, and a language with few different texts is learned from them all.
+    """
     rows = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).dropna()
-    counts = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
+    hashed = rows.select("lang", F.xxhash64("text").alias("hash")).distinct()
+    counts = {r["lang"]: r["count"] for r in hashed.groupBy("lang").count().collect()}
     if not counts:
         return []
     every = F.create_map(*(F.lit(x) for lang, n in counts.items() for x in (lang, math.ceil(n / SAMPLE_ROWS))))
-    sample = rows.filter(F.pmod(F.xxhash64("text"), every[F.col("lang")]) == 0)
+    sample = rows.filter(F.pmod(F.xxhash64("text"), every[F.col("lang")]) == 0).distinct()
 
     def run(batches):
         for batch in batches:
@@ -87,7 +92,6 @@ def train_machines(labelled: DataFrame, text_col: str = "text", lang_col: str =
         model = LinearSVC(maxIter=30, regParam=1e-4, standardization=False).fit(of_both)
         return Machine(*names, model.coefficients.toArray().tolist(), model.intercept)
 
-    # A language whose few texts all missed the sample is not learned.
     langs = sorted(r["lang"] for r in learned.select("lang").distinct().collect())
     families = {f: list(members) for f, members in itertools.groupby(sorted(langs, key=family_of), family_of)}
     machines = [Machine(lang, lang, [], 0.0) for lang in langs]
