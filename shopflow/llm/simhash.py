@@ -28,6 +28,7 @@ MAX_BITS = 3
 SEED = 42
 SAMPLE = 200_000         # distinct fingerprints at most from which the tree's top is built
 LEAF = 8_192             # fingerprints of a leaf, where the sample allows
+LEAF_SAMPLE = 256        # of them in the sample
 BLOCK = 1 << 20          # pairs compared at once
 
 
@@ -182,11 +183,11 @@ def near_links(prints: np.ndarray, home: np.ndarray, max_bits: int) -> tuple[np.
 def near_pairs(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     """Links (a, b) that connect all distinct fingerprints within max_bits of each other.
 
-    The tree's top is built from at most SAMPLE fingerprints, chosen by hash;
-    all fingerprints are dealt out and compared.
+    The tree's top is built from about LEAF_SAMPLE fingerprints a leaf, and about
+    SAMPLE at most, chosen by hash; all fingerprints are dealt out and compared.
     """
     total = prints.count()
-    every = max(1, math.ceil(total / SAMPLE))
+    every = max(1, LEAF // LEAF_SAMPLE, math.ceil(total / SAMPLE))
     sample = prints.filter(F.pmod(F.xxhash64("fingerprint"), F.lit(every)) == 0).toPandas()["fingerprint"]
     nodes = build_tree(np.sort(sample.to_numpy(np.int64).view(np.uint64)), math.ceil(total / LEAF))
 
