@@ -146,7 +146,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
     Words are lower-cased runs of letters and digits. An item with fewer words
     counts as one run. Returns one row per text: id, n_words, hit_words (the
     positions of words inside any shared run) and items (the benchmark ids that
-    the runs come from, as text).
+    the runs come from, as text, each once).
 
     Null and empty texts have no words and no hits, null or empty items match
     nothing, a null item id marks words but names no item. Repeated rows are
@@ -177,9 +177,10 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
     if len(blocks) > 1:
         found = found.groupBy("n").agg(
             F.first("id").alias("id"), F.first("n_words").alias("n_words"),
-            *(F.array_distinct(F.flatten(F.collect_list(c))).alias(c) for c in ("hit_words", "items")))
+            F.array_distinct(F.flatten(F.collect_list("hit_words"))).alias("hit_words"),
+            F.flatten(F.collect_list("items")).alias("items"))
     return found.select(F.col("id").alias(id_col), "n_words", "hit_words",
-                        F.filter("items", lambda i: i.isNotNull()).alias("items"))
+                        F.array_distinct(F.filter("items", lambda i: i.isNotNull())).alias("items"))
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
