@@ -9,6 +9,7 @@ session's shared checkpoint root.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shopflow.plans import params as P
@@ -69,6 +70,33 @@ def stream_restart_totals(spark: SparkSession, tables_dir: str, restarts: int =
     return read_latest(spark, f"{base}/out", SJ.CITY_KEYS)
 
 
+def stream_clean_city_ad_totals(spark: SparkSession, tables_dir: str,
+                                threshold: int = P.BAN_THRESHOLD) -> DataFrame:
+    """City totals of the clicks that the live blacklist admits, in the order of the stream."""
+    writer = _store(spark, "stream_clean_city_ad_totals_kv")
+    out = _run(lambda c, o: SJ.clean_city_ad_totals(_records(spark, tables_dir), c, o, threshold, RUN_TO_END, writer),
+               spark, "stream_clean_city_ad_totals")
+    return read_latest(spark, out, SJ.CITY_KEYS)
+
+
+def published_totals_audit(spark: SparkSession, tables_dir: str, outage: str = "7 days") -> DataFrame:
+    """City totals to publish again after an outage of the results at the end of the stream.
+
+    Records received in the last ``outage`` before the newest one are counted by
+    the stream, but their totals reach no results. Saved totals come from the
+    stopped stream's own state.
+    """
+    base = scratch_path(spark, "published_totals_audit")
+    records = read_table(spark, tables_dir, "ad_click_records")
+    newest = records.agg(F.max("received_at")).first()[0]
+    late = F.coalesce(F.col("received_at") > F.lit(newest) - F.expr(f"INTERVAL {outage}"), F.lit(False))
+    for publish, part in ((True, records.where(~late)), (False, records.where(late))):
+        part.write.mode("append").parquet(f"{base}/records")
+        SJ.city_ad_totals(read_click_stream(spark, "files", path=f"{base}/records"), f"{base}/checkpoint",
+                          f"{base}/out", RUN_TO_END, publish=publish).awaitTermination()
+    return SJ.unpublished_totals(spark, f"{base}/checkpoint", f"{base}/out")
+
+
 def stream_ad_click_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clicks of each ad in the hour before every ten-minute mark, from a stream."""
     out = _run(lambda c, o: SJ.ad_click_trend(_records(spark, tables_dir), c, o, RUN_TO_END),

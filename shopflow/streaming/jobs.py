@@ -10,9 +10,9 @@ a serving store.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from shopflow.functions.parsing import instant_day
 from shopflow.operators import ads as AD
@@ -27,32 +27,42 @@ CITY_KEYS = ["day", "area", "city", "ad_id"]
 BOARD_KEYS = ["day", "area"]
 
 
-def stream_clicks(records: DataFrame, dedup: bool = True) -> DataFrame:
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def stream_clicks(records: DataFrame) -> DataFrame:
     """Typed clicks of a record stream, each (partition, offset) counted once.
 
-    The state store keeps every record key, so a replay is recognised however
-    late it comes; use the RocksDB state store on a cluster.
+    A replay is recognised however late it comes, from the ranges of offsets
+    read so far.
     """
-    if dedup:
-        records = records.dropDuplicates(list(RECORD_KEY))
-    return parse_click_records(records, deduplicate=False)
+    return parse_click_records(S.new_records(records), deduplicate=False)
 
 
 def _start(df: DataFrame, handler, checkpoint: str, trigger: dict | None,
            mode: str = "update", name: str | None = None) -> StreamingQuery:
-    writer = (df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
-              .foreachBatch(handler).trigger(**(trigger or DEFAULT_TRIGGER)))
-    if name:
-        writer = writer.queryName(name)
-    return writer.start()
+    writer = df.writeStream.outputMode(mode).foreachBatch(handler)
+    return start_query(writer.queryName(name) if name else writer, df, checkpoint, trigger)
 
 
-def city_ad_totals(records: DataFrame, checkpoint: str, out: str, trigger: dict | None = None,
-                   writer=None) -> StreamingQuery:
-    """Running clicks per (day, area, city, ad); changed totals upserted each batch."""
-    totals = AD.city_ad_totals(stream_clicks(records))
+def start_query(writer: DataStreamWriter, df: DataFrame, checkpoint: str, trigger: dict | None) -> StreamingQuery:
+    """Start a query with the state store that its operators need; the session keeps its own setting."""
+    conf = df.sparkSession.conf
+    before = conf.get(STATE_STORE)
+    conf.set(STATE_STORE, ROCKSDB)
+    try:
+        return writer.option("checkpointLocation", checkpoint).trigger(**(trigger or DEFAULT_TRIGGER)).start()
+    finally:
+        conf.set(STATE_STORE, before)
+
 
+def _publish_city_totals(totals: DataFrame, checkpoint: str, out: str, trigger: dict | None, writer,
+                         publish: bool = True) -> StreamingQuery:
     def handle(batch: DataFrame, batch_id: int) -> None:
+        if not publish:
+            batch.write.format("noop").mode("overwrite").save()
+            return
         batch = batch.persist()
         sinks.upsert_batch(batch, out, batch_id, CITY_KEYS)
         if writer is not None:
@@ -62,6 +72,47 @@ def city_ad_totals(records: DataFrame, checkpoint: str, out: str, trigger: dict
     return _start(totals, handle, checkpoint, trigger)
 
 
+def city_ad_totals(records: DataFrame, checkpoint: str, out: str, trigger: dict | None = None,
+                   writer=None, publish: bool = True) -> StreamingQuery:
+    """Running clicks per (day, area, city, ad); changed totals upserted each batch.
+
+    With ``publish=False``, for the time that the results cannot be reached,
+    totals are kept in the query's state only; ``unpublished_totals`` lists
+    them later.
+    """
+    return _publish_city_totals(AD.city_ad_totals(stream_clicks(records)), checkpoint, out, trigger, writer, publish)
+
+
+def clean_city_ad_totals(records: DataFrame, checkpoint: str, out: str, threshold: int = 100,
+                         trigger: dict | None = None, writer=None) -> StreamingQuery:
+    """Running clicks per (day, area, city, ad) without those of users banned by then.
+
+    Clicks are admitted in the order in which the broker received them; those
+    counted before a ban stay counted, so a published total never falls.
+    """
+    clicks = S.admitted(stream_clicks(records), threshold, ("received_at", *RECORD_KEY))
+    return _publish_city_totals(AD.city_ad_totals(clicks), checkpoint, out, trigger, writer)
+
+
+def saved_totals(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """City totals as the stopped query saved them in its state, which is only read."""
+    operators = spark.read.format("state-metadata").load(checkpoint)
+    (totals,) = operators.where("operatorName = 'stateStoreSave'").select("operatorId").distinct().first()
+    state = spark.read.format("statestore").option("operatorId", totals).load(checkpoint)
+    return state.select("key.*", F.col("value.count").alias("clicks"))
+
+
+def unpublished_totals(spark: SparkSession, checkpoint: str, out: str) -> DataFrame:
+    """City totals whose published value is not the saved one, after the query has stopped.
+
+    ``published`` is null for totals that were never published.
+    """
+    saved = saved_totals(spark, checkpoint).withColumnRenamed("clicks", "saved")
+    published = sinks.read_latest(spark, out, CITY_KEYS).withColumnRenamed("clicks", "published")
+    both = saved.join(published, CITY_KEYS, "left")
+    return both.where(~F.col("saved").eqNullSafe(F.col("published")))
+
+
 def late_totals(records: DataFrame, checkpoint: str, out: str,
                 trigger: dict | None = None) -> StreamingQuery:
     """Clicks per event day, and how many of them arrived on a later UTC day."""
@@ -99,31 +150,15 @@ def watermarked_city_totals(records: DataFrame, checkpoint: str, out: str, laten
 
 def area_top_ads(records: DataFrame, checkpoint: str, out: str, n: int = 3,
                  trigger: dict | None = None, writer=None) -> StreamingQuery:
-    """Live top-n ads per (day, area), re-ranked after every batch.
-
-    Clicks are counted per day, area and ad. Counts never fall, so an ad can
-    only enter a leaderboard in a batch that changed its count: the old
-    leaderboard and the changed counts are all that a new ranking needs.
-    """
-    totals = stream_clicks(records).groupBy("day", "area", "ad_id").agg(F.count(F.lit(1)).alias("clicks"))
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        counts = batch
-        if batch_id:
-            old = explode_boards(sinks.read_latest(batch.sparkSession, out, BOARD_KEYS, before=batch_id))
-            old = old.join(batch.select(*BOARD_KEYS), BOARD_KEYS, "left_semi").drop("rank")
-            counts = batch.unionByName(old).groupBy("day", "area", "ad_id").agg(F.max("clicks").alias("clicks"))
-        ranked = AD.top_area_ads(counts, n)
-        board = F.sort_array(F.collect_list(F.struct("rank", "ad_id", "clicks")))
-        boards = ranked.groupBy(*BOARD_KEYS).agg(F.transform(board, lambda e: F.struct(
-            e["ad_id"].alias("ad_id"), e["clicks"].alias("clicks"))).alias("board"))
+    """Live top-n ads per (day, area), re-ranked after every batch that changes them."""
+    def handle(boards: DataFrame, batch_id: int) -> None:
+        boards = boards.persist()
         sinks.upsert_batch(boards, out, batch_id, BOARD_KEYS)
         if writer is not None:
-            sinks.publish_hash(sinks.top_ads_entries(ranked), writer(batch_id))
-        batch.unpersist()
+            sinks.publish_hash(sinks.top_ads_entries(explode_boards(boards)), writer(batch_id))
+        boards.unpersist()
 
-    return _start(totals, handle, checkpoint, trigger)
+    return _start(S.leaderboards(stream_clicks(records), n), handle, checkpoint, trigger, mode="append")
 
 
 def explode_boards(boards: DataFrame) -> DataFrame:
@@ -135,22 +170,17 @@ def explode_boards(boards: DataFrame) -> DataFrame:
 
 def click_blacklist(records: DataFrame, checkpoint: str, out: str, threshold: int = 100,
                     trigger: dict | None = None, writer=None) -> StreamingQuery:
-    """Live blacklist: admitted counts per (day, user, ad) and bans, with per-user state.
+    """Live blacklist: admitted counts per (day, user, ad), and bans.
 
     ``out`` receives two upsert folders: ``counts`` (absolute admitted
     counts) and ``bans`` (the triggering click of each banned user).
     """
-    clicks = stream_clicks(records).select(
-        "user_id", "day", "ad_id", "ts", "kafka_partition", "kafka_offset")
-    events = clicks.groupBy("user_id").applyInPandasWithState(
-        S.blacklist_step(threshold), S.BLACKLIST_OUTPUT, S.BLACKLIST_STATE, "update",
-        "NoTimeout")
+    clicks = stream_clicks(records).select("user_id", "day", "ad_id", "ts", *RECORD_KEY)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        counts = batch.where(F.col("kind") == "count").select("day", "user_id", "ad_id", "clicks")
-        bans = batch.where(F.col("kind") == "ban").select(
-            "user_id", "day", "ad_id", "kafka_partition", "kafka_offset")
+        counts = batch.groupBy("day", "user_id", "ad_id").agg(F.max("admitted").alias("clicks"))
+        bans = batch.where("bans").select("user_id", "day", "ad_id", *RECORD_KEY)
         sinks.upsert_batch(counts, f"{out}/counts", batch_id, ["day", "user_id", "ad_id"])
         sinks.upsert_batch(bans, f"{out}/bans", batch_id, ["user_id"])
         if writer is not None:
@@ -158,7 +188,7 @@ def click_blacklist(records: DataFrame, checkpoint: str, out: str, threshold: in
             sinks.publish_set(sinks.blacklist_members(bans), writer(batch_id))
         batch.unpersist()
 
-    return _start(events, handle, checkpoint, trigger)
+    return _start(S.admitted(clicks, threshold, AD.CLICK_ORDER), handle, checkpoint, trigger, mode="append")
 
 
 def ingest_records(records: DataFrame, checkpoint: str, out: str,
@@ -168,7 +198,7 @@ def ingest_records(records: DataFrame, checkpoint: str, out: str,
     A record key seen before (in an earlier batch or before a restart) is
     not written again; a replayed batch replaces its own folders.
     """
-    unique = records.dropDuplicates(list(RECORD_KEY))
+    unique = S.new_records(records)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -198,8 +228,9 @@ def publish_click_lines(records: DataFrame, checkpoint: str, sink: str = "text",
     from shopflow.operators.clicks import render_click_lines
 
     lines = render_click_lines(stream_clicks(records)).select(F.col("line").alias("value"))
-    writer = (lines.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
-              .trigger(**(trigger or DEFAULT_TRIGGER)))
+    writer = lines.writeStream.outputMode("append")
     if sink == "kafka":
-        return writer.format("kafka").options(**options).start()
-    return writer.format("text").option("path", path).start()
+        writer = writer.format("kafka").options(**options)
+    else:
+        writer = writer.format("text").option("path", path)
+    return start_query(writer, lines, checkpoint, trigger)

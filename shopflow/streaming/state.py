@@ -1,80 +1,189 @@
-"""Per-group state functions for ``applyInPandasWithState``.
+"""What streams remember: record positions, admitted clicks, running counts and leaderboards.
 
-They run in Python workers on Arrow batches, one group at a time, and
-keep only small per-group state: a user's ban flag and (day, ad) counts.
+Each class keeps Spark state for one group at a time and writes only the
+entries that a batch changes. They need the RocksDB state store, which
+``shopflow.streaming.jobs`` selects for its queries.
 """
 
 from __future__ import annotations
 
-import json
 import sys
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql.streaming.state import GroupState
-from pyspark.sql.types import (
-    BooleanType, DateType, IntegerType, LongType, StringType, StructField, StructType,
-)
-
-BLACKLIST_OUTPUT = StructType([
-    StructField("kind", StringType()), StructField("user_id", StringType()),
-    StructField("day", DateType()), StructField("ad_id", StringType()),
-    StructField("clicks", LongType()), StructField("kafka_partition", IntegerType()),
-    StructField("kafka_offset", LongType()),
-])
-BLACKLIST_COLUMNS = [f.name for f in BLACKLIST_OUTPUT.fields]
-BLACKLIST_STATE = StructType([StructField("banned", BooleanType()),
-                              StructField("counts", StringType())])
-
-
-def blacklist_step(threshold: int):
-    """State function banning a user at its ``threshold``-th admitted click on one ad in one day.
-
-    Clicks of the batch are taken in (ts, partition, offset) order. Before
-    a ban every click is admitted and adds one to its (day, ad) count; the
-    first click reaching the threshold is counted and bans the user; later
-    clicks of the user, in this and later batches, are dropped. Emits the
-    absolute counts of the (day, ad) pairs that changed and, once, the ban.
-    A user's batch is usually a handful of clicks, so the pass is plain
-    Python over the column arrays rather than per-group pandas operations.
-
-    State holds one count per (day, ad) the user clicked, so that a click
-    arriving days late still counts exactly.
+from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StatefulProcessor
+from pyspark.sql.types import BooleanType, LongType, StructField, StructType
+
+OFFSETS_PER_BLOCK = 1 << 16
+GROUPS_PER_AREA = 4         # tasks that may count one area's clicks of a day
+
+
+def within(offsets: np.ndarray, ranges: np.ndarray) -> np.ndarray:
+    """Which offsets lie in one of the sorted, disjoint (first, last) ranges."""
+    if not len(ranges):
+        return np.zeros(len(offsets), dtype=bool)
+    place = np.searchsorted(ranges[:, 0], offsets, side="right") - 1
+    return (place >= 0) & (offsets <= ranges[place, 1])
+
+
+def extended(ranges: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The ranges with further offsets, none of them inside yet; neighbours are joined."""
+    parts = np.concatenate([ranges, np.column_stack([offsets, offsets])])
+    parts = parts[np.argsort(parts[:, 0])]
+    begins = np.flatnonzero(np.append(True, parts[1:, 0] > parts[:-1, 1] + 1))
+    return np.column_stack([parts[begins, 0], parts[np.append(begins[1:], len(parts)) - 1, 1]])
+
+
+class NewRecords(StatefulProcessor):
+    """Passes on each record of a block of offsets once, however late it is replayed.
+
+    The state is a list of offset ranges: a single one for a block that was
+    read in full, and one more for each gap.
+    """
+
+    def init(self, handle) -> None:
+        self.ranges = handle.getListState("ranges", "first long, last long")
+
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timers) -> Iterator[pd.DataFrame]:
+        seen = np.array([tuple(r) for r in self.ranges.get()], dtype=np.int64).reshape(-1, 2)
+        new = []
+        for batch in rows:
+            batch = batch.drop_duplicates("kafka_offset")
+            batch = batch[~within(batch["kafka_offset"].to_numpy(), seen)]
+            if len(batch):
+                seen = extended(seen, batch["kafka_offset"].to_numpy())
+                new.append(batch)
+        if new:
+            self.ranges.put([(int(first), int(last)) for first, last in seen])
+        yield from new
+
+    def close(self) -> None:
+        pass
+
+
+def new_records(records: DataFrame) -> DataFrame:
+    """Records of a topic stream whose (partition, offset) was not read before.
+
+    A partition's offsets are taken in blocks, so that several tasks share it
+    and a replay loads the blocks it touches only.
     """
-    def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState):
-        (user,) = key
-        counts = {}
-        if state.exists:
-            banned, counts_text = state.get
-            if banned:
+    blocks = records.withColumn("block", F.floor(F.col("kafka_offset") / OFFSETS_PER_BLOCK))
+    return blocks.groupBy("kafka_partition", "block").transformWithStateInPandas(
+        NewRecords(), blocks.schema, "append", "None").drop("block")
+
+
+class Admission(StatefulProcessor):
+    """Admits a user's clicks until the ``threshold``-th on one ad in one day, which bans the user.
+
+    State holds one count for each day and ad of the user, so that a click
+    counts exactly however late it arrives; a ban replaces them all.
+    """
+
+    def __init__(self, threshold: int, order: Iterable[str]):
+        self.threshold, self.order = threshold, tuple(order)
+
+    def init(self, handle) -> None:
+        self.ban = handle.getValueState("ban", "kafka_partition int, kafka_offset long")
+        self.counts = handle.getMapState("counts", "day date, ad_id string", "clicks long")
+
+    def handleInputRows(self, key, rows: Iterator[Row], timers) -> Iterator[Row]:
+        if self.ban.exists():
+            return
+        known, changed, out = self.counts.exists(), {}, []
+        for click in sorted(rows, key=lambda r: [r[c] for c in self.order]):
+            ad = click["day"], click["ad_id"]
+            if ad not in changed:
+                before = self.counts.getValue(ad) if known else None
+                changed[ad] = before[0] if before else 0
+            changed[ad] += 1
+            bans = changed[ad] >= self.threshold
+            out.append(Row(**click.asDict(), admitted=changed[ad], bans=bans))
+            if bans:
+                self.counts.clear()
+                self.ban.update((click["kafka_partition"], click["kafka_offset"]))
+                yield from out
                 return
-            counts = json.loads(counts_text)
-        frames = list(batches)
-        clicks = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
-        ts = clicks["ts"].to_numpy()
-        part = clicks["kafka_partition"].to_numpy()
-        offset = clicks["kafka_offset"].to_numpy()
-        days, ads = clicks["day"].tolist(), clicks["ad_id"].tolist()
-        changed, trigger = {}, None
-        for i in np.lexsort((offset, part, ts)):
-            k = f"{days[i]}|{ads[i]}"
-            n = counts.get(k, 0) + 1
-            counts[k] = n
-            changed[k] = (days[i], ads[i], n)
-            if n >= threshold:
-                trigger = i
-                break
-        rows = [("count", user, day, ad, n, None, None) for day, ad, n in changed.values()]
-        if trigger is not None:
-            rows.append(("ban", user, days[trigger], ads[trigger], threshold,
-                         int(part[trigger]), int(offset[trigger])))
-            counts = {}
-        state.update((trigger is not None, json.dumps(counts)))
-        yield pd.DataFrame.from_records(rows, columns=BLACKLIST_COLUMNS)
-
-    return step
+        for ad, clicks in changed.items():
+            self.counts.updateValue(ad, (clicks,))
+        yield from out
+
+    def close(self) -> None:
+        pass
+
+
+def admitted(clicks: DataFrame, threshold: int, order: Iterable[str]) -> DataFrame:
+    """The clicks of a stream that pass the click blacklist.
+
+    Clicks of one batch are taken in the given order. ``admitted`` is the
+    click's number among the user's clicks on the ad that day, and ``bans`` is
+    true for the click that bans its user.
+    """
+    schema = StructType([*clicks.schema, StructField("admitted", LongType()), StructField("bans", BooleanType())])
+    return clicks.groupBy("user_id").transformWithState(Admission(threshold, order), schema, "append", "None")
+
+
+class AdCounts(StatefulProcessor):
+    """Clicks of each ad in a group so far: the new counts of those that a batch adds to."""
+
+    def init(self, handle) -> None:
+        self.counts = handle.getMapState("counts", "ad_id string", "clicks long")
+
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timers) -> Iterator[pd.DataFrame]:
+        known, clicks = self.counts.exists(), Counter()
+        for batch in rows:
+            clicks.update(batch["ad_id"].value_counts().to_dict())
+        for ad in clicks:
+            before = self.counts.getValue((ad,)) if known else None
+            clicks[ad] += before[0] if before else 0
+            self.counts.updateValue((ad,), (clicks[ad],))
+        day, area, _ = key
+        yield pd.DataFrame({"day": day, "area": area, "ad_id": clicks.keys(), "clicks": clicks.values()})
+
+    def close(self) -> None:
+        pass
+
+
+class Leaderboard(StatefulProcessor):
+    """The n ads with most clicks of a group, from counts that never fall.
+
+    An ad can only enter when its own count changes, so the board and the
+    changed counts are all that a new ranking needs.
+    """
+
+    def __init__(self, n: int):
+        self.n = n
+
+    def init(self, handle) -> None:
+        self.board = handle.getListState("board", "ad_id string, clicks long")
+
+    def handleInputRows(self, key, rows: Iterator[Row], timers) -> Iterator[Row]:
+        before = [tuple(r) for r in self.board.get()]
+        clicks = dict(before) | {r["ad_id"]: r["clicks"] for r in rows}
+        best = sorted(clicks.items(), key=lambda ad: (-ad[1], ad[0]))[:self.n]
+        if best != before:
+            self.board.put(best)
+            yield Row(day=key[0], area=key[1], board=[Row(ad_id=ad, clicks=clicks) for ad, clicks in best])
+
+    def close(self) -> None:
+        pass
+
+
+def leaderboards(clicks: DataFrame, n: int) -> DataFrame:
+    """The first n ads of each day and area by clicks, then ad_id: a new board after each batch that changes it.
+
+    The ads of a day and area are counted in several groups, so that a busy
+    area is spread; its board takes in one row for each ad with new clicks.
+    """
+    spread = F.pmod(F.hash("ad_id"), F.lit(GROUPS_PER_AREA)).alias("part")
+    counts = clicks.select("day", "area", "ad_id", spread).groupBy("day", "area", "part").transformWithStateInPandas(
+        AdCounts(), "day date, area string, ad_id string, clicks long", "append", "None")
+    return counts.groupBy("day", "area").transformWithState(
+        Leaderboard(n), "day date, area string, board array<struct<ad_id: string, clicks: long>>", "append", "None")
 
 
 # Ship this module with the task by value, so Python workers need no
