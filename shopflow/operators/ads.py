@@ -10,11 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shopflow.functions.joins import small_side
 from shopflow.functions.parsing import strip_ws
 from shopflow.operators.categories import top_n_per_group
 from shopflow.operators.clicks import LOG_SQL_PREFIX, with_clicks
+from shopflow.session import written
 
 CLICK_ORDER = ("ts", "kafka_partition", "kafka_offset")
+RANKED_ROWS = 1_000_000      # ads of a province that one task ranks
 
 
 def _count(name: str = "clicks"):
@@ -37,11 +40,27 @@ def top_area_ads(area_totals: DataFrame, n: int = 3) -> DataFrame:
     return ranked.select("day", "area", "ad_id", "clicks", "rank")
 
 
-def area_ad_ranking(log_clicks: DataFrame) -> DataFrame:
-    """Every ad ranked within its province by all-time clicks (no limit)."""
-    counts = log_clicks.groupBy("province", "ad_id").agg(_count())
-    w = Window.partitionBy("province").orderBy(F.desc("clicks"), F.asc("ad_id"))
-    return counts.select("province", "ad_id", "clicks", F.row_number().over(w).cast("int").alias("rank"))
+def area_ad_ranking(log_clicks: DataFrame, max_rows: int = RANKED_ROWS) -> DataFrame:
+    """Every ad ranked within its province by all-time clicks (no limit).
+
+    Where a province has over ``max_rows`` ads, the ads are dealt to tasks by
+    their place in the ranking. Each task numbers its own, and a small table
+    tells how many of a province's ads went to the tasks before it.
+    """
+    order = [F.desc("clicks"), F.asc("ad_id")]
+    counts = written(log_clicks.groupBy("province", "ad_id").agg(_count()), "province_ads")
+    sizes = counts.groupBy("province").agg(_count("n"))
+    if sizes.where(F.col("n") > max_rows).isEmpty():
+        rank = F.row_number().over(Window.partitionBy("province").orderBy(*order))
+        return counts.select("province", "ad_id", "clicks", rank.alias("rank"))
+    dealt = written(counts.repartitionByRange("province", *order).withColumn("part", F.spark_partition_id()),
+                    "province_ads_in_order")
+    earlier = Window.partitionBy("province").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    before = dealt.groupBy("province", "part").agg(_count("n")).select(
+        "province", "part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
+    own = F.row_number().over(Window.partitionBy("province", "part").orderBy(*order))
+    return dealt.withColumn("own", own).join(small_side(before), ["province", "part"]).select(
+        "province", "ad_id", "clicks", (F.col("own") + F.col("before")).cast("int").alias("rank"))
 
 
 def daily_ad_clicks(clicks: DataFrame) -> DataFrame:

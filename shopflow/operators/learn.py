@@ -7,6 +7,8 @@ distributed gradient steps over session features.
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
@@ -15,6 +17,8 @@ from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shopflow.session import written
+
 # Implicit-feedback strength of each action kind on a product.
 FEEDBACK_WEIGHTS = {"click": 1.0, "order": 3.0, "pay": 5.0}
 
@@ -72,10 +76,10 @@ def recommend_products(actions: DataFrame, products: DataFrame | None = None, k:
     Returns user_id, product_id, score, rank and, when ``products`` is
     given, the product's name (when the catalogue holds exactly one).
     """
-    feedback = product_feedback(actions)
+    feedback = written(product_feedback(actions), "product_feedback")
     users = dense_index(feedback, "user_id", "u")
     items = dense_index(feedback, "product_id", "i")
-    train = feedback.join(users, "user_id").join(items, "product_id")
+    train = written(feedback.join(users, "user_id").join(items, "product_id"), "feedback_by_index")
     model = ALS(userCol="u", itemCol="i", ratingCol="strength", implicitPrefs=True, rank=rank,
                 maxIter=max_iter, regParam=reg, alpha=alpha, seed=seed,
                 coldStartStrategy="drop").fit(train)
@@ -93,7 +97,7 @@ def recommend_products(actions: DataFrame, products: DataFrame | None = None, k:
 
 
 def session_features(actions: DataFrame) -> DataFrame:
-    """Per-session features, the pay label and the last time.
+    """Per-session features, the pay label and the last time, written once as models read them many times.
 
     Features describe only what a session did before its first payment, so a
     model cannot learn from the payment itself or from what followed it.
@@ -116,7 +120,8 @@ def session_features(actions: DataFrame) -> DataFrame:
         F.count_distinct("page_id").cast("double").alias("n_pages"),
         F.count_distinct(F.when(click, F.col("click_category_id"))).cast("double").alias("n_categories"),
         F.timestamp_diff("SECOND", F.min("action_time"), F.max("action_time")).cast("double").alias("duration_s"))
-    return sessions.drop("paid_at").join(counts, "session_id", "left").na.fill(0.0, list(SESSION_FEATURES))
+    features = sessions.drop("paid_at").join(counts, "session_id", "left").na.fill(0.0, list(SESSION_FEATURES))
+    return written(features, "session_features")
 
 
 def fit_pay_model(sessions: DataFrame, reg: float = 0.01, max_iter: int = 100):
@@ -131,13 +136,15 @@ def pay_propensity(actions: DataFrame, open_hours: float = 2.0) -> DataFrame:
     """Chance that each open, not yet paying session ends in a payment.
 
     Sessions whose last action is within ``open_hours`` of the newest action
-    are open; all others are closed and form the training set. The cut-off
-    is a scalar subquery over the actions.
+    are open; all others are closed and form the training set.
     """
     sessions = session_features(actions)
-    newest = actions.select(F.max("action_time")).scalar()
-    cutoff = newest - F.make_interval(secs=F.lit(open_hours * 3600.0))
-    is_open = F.col("last_time") >= cutoff
+    newest = sessions.agg(F.max("last_time")).first()[0]
+    if newest is None:
+        return sessions.select("session_id", "user_id", *[F.col(c).cast("bigint").alias(c) for c in SESSION_FEATURES],
+                               F.lit(0.0).alias("pay_propensity"))
+    cutoff = newest - timedelta(hours=open_hours)
+    is_open = F.col("last_time") >= F.lit(cutoff.isoformat()).cast("timestamp_ntz")
     model = fit_pay_model(sessions.where(~is_open))
     scored = model.transform(sessions.where(is_open & (F.col("label") == 0)))
     return scored.select(

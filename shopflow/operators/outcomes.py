@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from shopflow.functions.text import normalize_keyword
 from shopflow.operators.actions import with_actions
 from shopflow.operators.clicks import CLICKS_CTE
-from shopflow.operators.paths import ORDER_KEY, SLICE_ROWS, second_of, sliced
+from shopflow.operators.paths import ORDER_KEY, SLICE_ROWS, second_of, session_cuts, sliced
 from shopflow.operators.text import NORMALIZED_KEYWORD_SQL
 
 HOUR = 3600
@@ -98,7 +98,7 @@ def search_outcomes(actions: DataFrame, max_rows: int = SLICE_ROWS) -> DataFrame
 
     in_slice = Window.partitionBy("session_id", "slice").orderBy(*ORDER_KEY)
     found = [F.max("keyword").alias("keyword"), *(F.bool_or(k).alias(k) for k in kinds)]
-    parts = (sliced(rows, ("keyword", *kinds), max_rows=max_rows)
+    parts = (sliced(rows, ("keyword", *kinds), cuts=session_cuts(rows, max_rows))
              .withColumn("search", F.count("keyword").over(in_slice))
              .groupBy("session_id", "slice", "search").agg(*found))
     last = parts.groupBy("session_id", "slice").agg(F.max("search").alias("last"))

@@ -2,9 +2,9 @@
 
 A session's actions are ordered by (action_time, action_id). One crawler
 session can hold a large share of all rows, so no operator here puts a whole
-session in one task: sessions are cut into slices of bounded size, each slice is
-ordered in its own task, and the seams between slices are stitched with a
-small per-slice summary (one row per session and slice).
+session in one task: oversized sessions are cut into slices of bounded size, each
+slice is ordered in its own task, and the seams between slices are stitched with
+a small per-slice summary (one row per session and slice).
 """
 
 from __future__ import annotations
@@ -15,7 +15,9 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shopflow.functions.joins import small_side
 from shopflow.operators.actions import with_actions
+from shopflow.session import written
 
 # Actions after which a session is cut. Only larger sessions have more than one slice.
 SLICE_ROWS = 20_000
@@ -29,42 +31,47 @@ def second_of(ts: Column) -> Column:
             + F.hour(ts) * 3600 + F.minute(ts) * 60 + F.second(ts))
 
 
-def _session_cuts(actions: DataFrame, max_rows: int) -> DataFrame:
-    """For each second of every session with over ``max_rows`` actions: its slice.
+def session_cuts(actions: DataFrame, max_rows: int = SLICE_ROWS) -> DataFrame | None:
+    """For each second of every session with over ``max_rows`` actions: its slice. None if no session is that large.
 
     A session's running total of actions says where its slices begin. A single
     second with too many actions is split further into ``parts`` by action_id.
     """
-    seconds = actions.groupBy("session_id", second_of(F.col("action_time")).alias("second")).agg(
+    sizes = actions.where(F.col("session_id").isNotNull()).groupBy("session_id").agg(F.count(F.lit(1)).alias("n"))
+    large = sizes.where(F.col("n") > max_rows).select("session_id")
+    if large.isEmpty():
+        return None
+    large = written(large, "large_sessions")
+    seconds = actions.join(small_side(large), "session_id", "left_semi").groupBy(
+        "session_id", second_of(F.col("action_time")).alias("second")).agg(
         F.count(F.lit(1)).alias("n"), F.min("action_id").alias("low"), F.max("action_id").alias("high"))
-    large = seconds.groupBy("session_id").agg(F.sum("n").alias("n")).where(F.col("n") > max_rows)
     earlier = Window.partitionBy("session_id").orderBy("second").rowsBetween(Window.unboundedPreceding, -1)
-    return seconds.join(large.select("session_id"), "session_id", "left_semi").select(
+    return written(seconds.select(
         F.col("session_id").alias("cut_session"), F.col("second").alias("cut_second"),
         F.floor(F.coalesce(F.sum("n").over(earlier), F.lit(0)) / max_rows).alias("first"),
-        F.ceil(F.col("n") / max_rows).alias("parts"), "low", "high")
+        F.ceil(F.col("n") / max_rows).alias("parts"), "low", "high"), "session_cuts")
 
 
 def sliced(actions: DataFrame, columns: Sequence[str] = (), dedup: bool = False,
-           max_rows: int = SLICE_ROWS) -> DataFrame:
-    """Actions keyed by (session_id, slice), hash-partitioned on that pair.
+           cuts: DataFrame | None = None) -> DataFrame:
+    """Actions keyed by (session_id, slice) and hash-partitioned, one slice for each session without ``cuts``.
 
-    Slices follow each other in time and hold at most about twice ``max_rows``
-    actions. With ``dedup=True`` repeated copies of an action are removed
-    inside the same exchange: copies share session, time and id, hence the
-    slice, so the de-duplication needs no shuffle of its own.
+    Slices follow each other in time and hold at most about twice as many
+    actions as the cuts were made for. With ``dedup=True`` repeated copies of an
+    action are removed inside the same exchange: copies share session, time and
+    id, hence the slice, so the de-duplication needs no shuffle of its own.
     """
     cols = list(dict.fromkeys(["session_id", "action_time", "action_id", "page_id", *columns]))
-    # Actions without a session have no neighbours. Filtering them here also
-    # makes both branches of page_hops plan identically, so they share one exchange.
-    known = actions.where(F.col("session_id").isNotNull())
-    cut = known.select(*cols).join(
-        _session_cuts(known, max_rows),
-        (F.col("session_id") == F.col("cut_session"))
-        & (second_of(F.col("action_time")) == F.col("cut_second")), "left")
-    part = F.floor((F.col("action_id") - F.col("low")) / (F.col("high") - F.col("low") + 1) * F.col("parts"))
-    keyed = cut.select(*cols, F.coalesce(F.col("first") * 1_000_000 + part, F.lit(0)).alias("slice"))
-    keyed = keyed.repartition("session_id", "slice")
+    # Actions without a session have no neighbours.
+    known = actions.where(F.col("session_id").isNotNull()).select(*cols)
+    if cuts is None:
+        keyed = known.withColumn("slice", F.lit(0).cast("bigint")).repartition("session_id")
+    else:
+        cut = known.join(small_side(cuts), (F.col("session_id") == F.col("cut_session"))
+                         & (second_of(F.col("action_time")) == F.col("cut_second")), "left")
+        part = F.floor((F.col("action_id") - F.col("low")) / (F.col("high") - F.col("low") + 1) * F.col("parts"))
+        keyed = cut.select(*cols, F.coalesce(F.col("first") * 1_000_000 + part, F.lit(0)).alias("slice"))
+        keyed = keyed.repartition("session_id", "slice")
     if dedup:
         keyed = keyed.dropDuplicates(["session_id", "slice", "action_id"])
     return keyed
@@ -79,22 +86,23 @@ def page_hops(actions: DataFrame, columns: Sequence[str] = (), dedup: bool = Fal
     unless ``keep_last`` (then to_page is null), which lets one pass count
     both hops and visits.
     """
-    keyed = sliced(actions, columns, dedup, max_rows)
+    cuts = session_cuts(actions, max_rows)
+    keyed = sliced(actions, columns, dedup, cuts)
     in_slice = Window.partitionBy("session_id", "slice").orderBy(*ORDER_KEY)
-    rows = keyed.select("*", F.lead("page_id").over(in_slice).alias("next_in_slice"),
-                        F.row_number().over(in_slice).alias("pos"))
-
-    # Seams: the first page of the next non-empty slice of the same session,
-    # taken from the same ordered slices (one exchange serves both branches).
-    by_slice = Window.partitionBy("session_id").orderBy("slice")
-    seams = rows.where(F.col("pos") == 1).select(
-        "session_id", "slice", F.lead("page_id").over(by_slice).alias("next_slice_page"))
-
-    hops = rows.join(seams, ["session_id", "slice"], "left").select(
-        "action_id", "session_id", F.col("page_id").alias("from_page"),
-        F.coalesce("next_in_slice", "next_slice_page").alias("to_page"),
-        *[c for c in columns if c not in ("action_id", "session_id")],
-    )
+    rows = keyed.withColumn("next_page", F.lead("page_id").over(in_slice))
+    if cuts is not None:
+        # Seams: the first page of the next slice of the same session, taken
+        # from the same ordered slices (one exchange serves both branches).
+        by_slice = Window.partitionBy("session_id").orderBy("slice")
+        rows = rows.withColumn("pos", F.row_number().over(in_slice))
+        seams = rows.where(F.col("pos") == 1).select(
+            "session_id", "slice", F.lead("page_id").over(by_slice).alias("next_slice_page"))
+        rows = rows.join(seams, ["session_id", "slice"], "left").withColumn(
+            "next_page", F.coalesce("next_page", "next_slice_page"))
+
+    hops = rows.select(
+        "action_id", "session_id", F.col("page_id").alias("from_page"), F.col("next_page").alias("to_page"),
+        *[c for c in columns if c not in ("action_id", "session_id")])
     return hops if keep_last else hops.where(F.col("to_page").isNotNull())
 
 
@@ -168,7 +176,7 @@ def session_paths(actions: DataFrame, dedup: bool = False,
     Each slice's list is sorted in its own task; the per-session step only
     concatenates the already-sorted slice lists in slice order.
     """
-    keyed = sliced(actions, dedup=dedup, max_rows=max_rows)
+    keyed = sliced(actions, dedup=dedup, cuts=session_cuts(actions, max_rows))
     pieces = keyed.groupBy("session_id", "slice").agg(
         F.sort_array(F.collect_list(F.struct(*ORDER_KEY, "page_id"))).alias("steps"))
     pieces = pieces.select("session_id", "slice",
@@ -200,7 +208,7 @@ def funnel_completion(actions: DataFrame, flow: Sequence[int], dedup: bool = Fal
         return F.transform(states, lambda s: s + F.when(
             (s < k) & (F.element_at(flow_arr, s + 1) == page), 1).otherwise(0))
 
-    keyed = sliced(actions, dedup=dedup, max_rows=max_rows)
+    keyed = sliced(actions, dedup=dedup, cuts=session_cuts(actions, max_rows))
     slice_maps = (
         keyed.groupBy("session_id", "slice")
         .agg(F.sort_array(F.collect_list(F.struct(*ORDER_KEY, "page_id"))).alias("steps"))

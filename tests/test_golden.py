@@ -200,7 +200,7 @@ def test_large_session_is_cut_by_rows(spark):
         F.col("id").alias("action_id"), F.lit("s").alias("session_id"), (F.col("id") * 7 % 50).alias("page_id"),
         (F.lit("2026-03-02 10:00:00").cast("timestamp_ntz") + F.make_dt_interval(secs=F.when(
             F.col("id") < 8_000, 0).otherwise(F.floor(F.col("id") / 20)))).alias("action_time"))
-    sizes = [r["count"] for r in PT.sliced(actions, max_rows=bound).groupBy("session_id", "slice").count().collect()]
+    sizes = [r["count"] for r in PT.sliced(actions, cuts=PT.session_cuts(actions, bound)).groupBy("session_id", "slice").count().collect()]
     assert sum(sizes) == n and max(sizes) <= 2 * bound
     pages = [i * 7 % 50 for i in range(n)]
     assert PT.session_paths(actions, max_rows=bound).first().pages == pages

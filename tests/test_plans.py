@@ -41,7 +41,8 @@ def test_scan_prunes_columns(spark, tables):
     assert "ReadSchema: struct<kafka_partition:int,kafka_offset:bigint,value:string>" in plan
 
 
-@pytest.mark.parametrize("job", [AJ.category_top_sessions, CJ.user_ad_counts, MJ.orphan_references])
+@pytest.mark.parametrize("job", [AJ.category_top_sessions, CJ.user_ad_counts, MJ.orphan_references,
+                                 PJ.page_conversion, PJ.session_paths, PJ.funnel_completion, PJ.page_transitions])
 def test_facts_are_scanned_once(spark, tables, job):
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
