@@ -67,7 +67,7 @@ class MergeList:
 
     def may_follow(self, before: str, token: str) -> bool:
         """Whether merging the letters of both leaves just these two tokens; "" stands for the word's start."""
-        if len(self.fits) > 2_000_000:
+        if len(self.fits) > 500_000:
             self.fits.clear()
         pair = [before, token] if before else [token]
         known = self.fits[before, token] = self.merge([x for t in pair for x in self.letters(t)]) == pair
@@ -132,6 +132,12 @@ class Codec:
         self.names = {i: t for t, i in [*self.rules.vocabulary.items(), *self.special.items()]}
         self.words, self.units = Remembered(self._word), Remembered(self._unit)
 
+    def forget(self) -> None:
+        """Give back the memory of all that was learned from texts."""
+        for memory in (self.words, self.units):
+            memory.forget()
+        self.rules.fits.clear()
+
     def _unit(self, unit: str) -> tuple[bytes, str]:
         if unit in self.special:
             ids = [self.special[unit]]
@@ -204,13 +210,16 @@ def encode_texts(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", t
 
     def run(batches):
         codec = per_worker(f"codec of {tokenizer_file}", lambda: Codec(tokenizer_file))
-        for batch in batches:
-            for i in range(0, len(batch), ROWS_OUT):
-                part = batch.slice(i, ROWS_OUT)
-                ids, decoded = zip(*(codec.encode(t.as_py()) for t in part["text"]))
-                yield pa.RecordBatch.from_arrays(
-                    [part["id"], pa.array([len(x) // 4 for x in ids], pa.int64()), pa.array(ids, pa.binary()),
-                     pa.array(decoded, pa.string())], names=["id", "n_tokens", "ids", "decoded"])
+        try:
+            for batch in batches:
+                for i in range(0, len(batch), ROWS_OUT):
+                    part = batch.slice(i, ROWS_OUT)
+                    ids, decoded = zip(*(codec.encode(t.as_py()) for t in part["text"]))
+                    yield pa.RecordBatch.from_arrays(
+                        [part["id"], pa.array([len(x) // 4 for x in ids], pa.int64()), pa.array(ids, pa.binary()),
+                         pa.array(decoded, pa.string())], names=["id", "n_tokens", "ids", "decoded"])
+        finally:
+            codec.forget()      # idle workers would keep it from the tasks of later stages
 
     kind = rows.schema["id"].dataType.simpleString()
     return rows.mapInArrow(run, f"id {kind}, n_tokens long, ids binary, decoded string").withColumnRenamed("id", id_col)

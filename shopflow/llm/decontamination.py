@@ -16,15 +16,16 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from shopflow.llm.wordhash import (PUNCTUATION, Words, join_hashes, local_minima, window_hashes,
                                    within_text, words_of)
-from shopflow.session import numbered, written
+from shopflow.session import written
 from shopflow.sources.tables import table_path
 
 WINDOW = 10                   # shared words that count as contamination; even
 BLOCK_CHARS = 16_000_000      # benchmark text that one pass over the corpus looks for
-FOUND = "n long, id {id}, n_words long, hit_words array<int>, items array<string>"
+FOUND = "n long, id string, n_words long, hit_words array<int>, items array<string>"
 
 
 class Phrases(NamedTuple):
@@ -161,7 +162,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
         benchmark.select(F.col(item_col).cast("string"), F.col(item_text_col)), window)]
     if len(blocks) > 1:
         rows = written(rows, "numbered_texts")     # several passes must agree on n
-    schema = FOUND.format(id=rows.schema["id"].dataType.simpleString())
+    schema = StructType([StructField("id", rows.schema["id"].dataType) if f.name == "id" else f
+                         for f in StructType.fromDDL(FOUND)])
 
     def scan(block):
         def run(batches):
@@ -188,9 +190,8 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     Each row is judged by its own text, also where ids are null or repeated.
     """
-    rows = numbered(docs, "numbered_documents")
-    hit = find_contamination(rows.select("n", "row.text"), benchmark, "n").filter(F.size("hit_words") > 0)
-    return rows.join(hit.select("n"), "n", "left_anti").select("row.*")
+    rows = docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("row"), "text")
+    return find_contamination(rows, benchmark, "row").filter(F.size("hit_words") == 0).select("row.*")
 
 
 def document_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:

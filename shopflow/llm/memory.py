@@ -34,6 +34,11 @@ class Remembered(dict):
         self[key] = value
         return value
 
+    def forget(self) -> None:
+        """Drop all results."""
+        self.clear()
+        self.older = {}
+
 
 def per_worker(name: str, make: Callable):
     """An object that this Python process makes once.

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopflow.functions.joins import small_side
 from shopflow.session import written
 from shopflow.sources.tables import table_path
 
@@ -20,7 +21,7 @@ SYMBOLS = r"[#*$%&|<>]"
 # It matters where nearly all texts of a kind are alike and the quartiles coincide.
 MEASURES = {"symbol_share": 0.05, "dup_line_share": 0.4, "repeat_share": 0.4, "word_length": 1.5}
 FENCE = 3.0              # quartile distances above the upper quartile that are still usual
-MIN_KIND_ROWS = 100      # kinds with fewer texts use the sketch of their language, then of all
+PRIOR_ROWS = 10          # a kind's own range counts as much as its language's when it has so many texts
 
 
 def text_measures(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -61,12 +62,13 @@ def text_measures(docs: DataFrame, text: str = "text") -> DataFrame:
     ).drop("_words", "_lines", "_windows", "_sorted")
 
 
-def usual_ranges(measured: DataFrame, min_rows: int = MIN_KIND_ROWS) -> DataFrame:
+def usual_ranges(measured: DataFrame, prior_rows: int = PRIOR_ROWS) -> DataFrame:
     """Per kind (language and source), the largest usual value of every measure.
 
     The kinds' quantile sketches are merged into one per language and one of
-    everything; kinds, then languages, with under ``min_rows`` texts use the
-    next wider sketch.
+    everything. A kind's limit is the mean of its own and that of its language,
+    weighted by its texts and ``prior_rows``, and likewise a language's: the fewer
+    texts there are, the more the wider sketch counts.
     """
     kinds = measured.groupBy("lang", "source").agg(
         F.count("*").alias("rows"), *(F.kll_sketch_agg_double(m).alias(m) for m in MEASURES))
@@ -80,9 +82,12 @@ def usual_ranges(measured: DataFrame, min_rows: int = MIN_KIND_ROWS) -> DataFram
     overall = kinds.agg(F.count("*").alias("kinds"), *(F.kll_merge_agg_double(m).alias(m) for m in MEASURES)).where(
         "kinds > 0").select(*(fence(m, m).alias(m) for m in MEASURES)).first() or dict.fromkeys(MEASURES, 0.0)
 
+    def mean(rows: str, own: Column, wider: Column) -> Column:
+        return (F.col(rows) * own + prior_rows * wider) / (F.col(rows) + prior_rows)
+
     def limit(measure: str) -> Column:
-        return F.when(F.col("rows") >= min_rows, fence(measure, measure)).when(
-            F.col("lang_rows") >= min_rows, fence(f"lang_{measure}", measure)).otherwise(F.lit(overall[measure]))
+        lang = mean("lang_rows", fence(f"lang_{measure}", measure), F.lit(overall[measure]))
+        return mean("rows", fence(measure, measure), lang)
 
     wide = kinds.join(langs, F.col("lang").eqNullSafe(F.col("of_lang")))
     return wide.select(F.col("lang").alias("of_lang"), F.col("source").alias("of_source"),
@@ -115,7 +120,8 @@ def judge_quality(docs: DataFrame, carry: list[str] | None = None, text_col: str
     usual = F.lit(True)
     for m in MEASURES:
         usual = usual & (F.col(m) <= F.col(f"max_{m}"))
-    judged = measured.join(usual_ranges(measured), F.col("lang").eqNullSafe(F.col("of_lang"))
+    ranges = small_side(written(usual_ranges(measured), "quality_ranges"))
+    judged = measured.join(ranges, F.col("lang").eqNullSafe(F.col("of_lang"))
                            & F.col("source").eqNullSafe(F.col("of_source")))
     return judged.select("row", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                          base_failed.alias("base_failed"), (~base_failed & usual).alias("kept"))

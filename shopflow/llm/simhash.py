@@ -18,6 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopflow.functions.joins import small_side
 from shopflow.llm.components import component_roots
 from shopflow.llm.wordhash import WHITE_SPACE, Words, words_of
 from shopflow.session import numbered, written
@@ -30,6 +31,7 @@ SAMPLE = 200_000         # distinct fingerprints at most from which the tree's t
 LEAF = 8_192             # fingerprints of a leaf, where the sample allows
 LEAF_SAMPLE = 256        # of them in the sample
 BLOCK = 1 << 20          # pairs compared at once
+LIST_ROWS = 1_000_000    # numbers of rows to drop that every task may receive
 
 
 def fingerprints(words: Words, shingle: int = SHINGLE) -> np.ndarray:
@@ -237,7 +239,8 @@ def keep_first_of_group(docs: DataFrame) -> DataFrame:
     rows = numbered(docs, "numbered_documents")
     order = F.struct(F.col("row.doc_id").isNull().alias("no_id"), F.col("row.doc_id").alias("doc_id"), "n")
     extra = near_duplicates(rows.select(order.alias("place"), "row.text"), "place").filter("place.n != component_id.n")
-    return rows.join(extra.select("place.n"), "n", "left_anti").select("row.*")
+    # A list of bounded size reaches the texts where they are; only a longer one moves them.
+    return rows.join(small_side(written(extra.select("place.n"), "near_copies"), LIST_ROWS), "n", "left_anti").select("row.*")
 
 
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -34,6 +34,7 @@ MAGIC = 0x31304B4F54464853
 RANK_BITS = 512
 FILE_TOKENS = 8_000_000        # a file is closed at the document that reaches this
 END_ID = 0
+MOST_TASKS = 20_000
 
 # The tokenizer never joins text across a blank that leads other text, so such
 # blanks cut a text into pieces that can be encoded apart.
@@ -219,7 +220,9 @@ def read_token_files(files: DataFrame) -> DataFrame:
                          pa.array([tokens[a:b].tobytes() for a, b in zip(s, e)], pa.binary())],
                         names=["doc_id", "start", "n_tokens", "ids"])
 
-    return files.select("file", "start").repartition(F.col("file")).mapInArrow(
+    # A file is a few dozen MB: each gets a task of its own, up to a number of tasks that a driver can follow.
+    tasks = max(1, min(files.count(), MOST_TASKS))
+    return files.select("file", "start").repartition(tasks).mapInArrow(
         run, "doc_id long, start long, n_tokens long, ids binary")
 
 
