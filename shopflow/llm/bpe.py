@@ -130,7 +130,7 @@ class Codec:
         self.specials = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")")
         self.letters = byte_letters()
         self.names = {i: t for t, i in [*self.rules.vocabulary.items(), *self.special.items()]}
-        self.words, self.units = Remembered(self._word), Remembered(self._unit)
+        self.words, self.units = Remembered(self._word, 200_000), Remembered(self._unit, 200_000)
 
     def forget(self) -> None:
         """Give back the memory of all that was learned from texts."""
