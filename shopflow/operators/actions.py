@@ -280,3 +280,9 @@ SELECT load_date, action_date, count(*) AS actions,
        CAST(load_date - action_date AS INTEGER) AS lag_days
 FROM actions GROUP BY load_date, action_date
 """)
+
+REPLACE_ACTIONS_LIVE_SQL = with_actions("""
+, earlier AS (SELECT DISTINCT action_id FROM visit_actions WHERE date < (SELECT max(date) FROM visit_actions))
+SELECT action_date, count(e.action_id) AS actions_before, count(*) AS actions_after
+FROM actions LEFT JOIN earlier e USING (action_id) GROUP BY action_date
+""")

@@ -243,3 +243,9 @@ STREAM_AD_CLICK_TREND_SQL = with_clicks("""
 SELECT time_bucket(INTERVAL 10 MINUTES, ts) + i * INTERVAL 10 MINUTES AS window_end, ad_id, count(*) AS clicks
 FROM clicks, range(1, 7) AS r(i) GROUP BY ALL
 """)
+
+PUBLISHED_TOTALS_AUDIT_SQL = with_clicks("""
+SELECT day, area, city, ad_id, count(*) AS saved, nullif(count_if(received_at <= cut), 0) AS published
+FROM clicks, (SELECT max(received_at) - INTERVAL 7 DAYS AS cut FROM ad_click_records)
+GROUP BY day, area, city, ad_id HAVING count_if(received_at <= cut) < count(*)
+""")

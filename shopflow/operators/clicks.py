@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shopflow.functions.joins import small_side
 from shopflow.functions.parsing import epoch_ms_day, split_click_fields, strip_ws
 
 RECORD_KEY = ("kafka_partition", "kafka_offset")
@@ -66,6 +67,37 @@ def click_record_rejects(records: DataFrame, deduplicate: bool = True) -> DataFr
     )
 
 
+def _single_blanks(text: F.Column) -> F.Column:
+    return F.regexp_replace(strip_ws(text), r"\s+", " ")
+
+
+def recovered_click_records(records: DataFrame, cities: DataFrame) -> DataFrame:
+    """Typed clicks of rejected records whose value is sound but for its blanks.
+
+    The words between the time and the two ids must be a city's area and name;
+    the smallest city_id decides between several. Every place where they may
+    end is looked up, as far as the longest city goes.
+    """
+    names = cities.select("city_id", "area", F.col("city_name").alias("city"), F.concat_ws(
+        " ", _single_blanks(F.col("area")), _single_blanks(F.col("city_name"))).alias("place")).where(
+        "area IS NOT NULL AND city_name IS NOT NULL")
+    longest = names.agg(F.max(F.size(F.split("place", " ")))).first()[0] or 0
+    rejects = _with_fields(dedup_records(records), "value").where(
+        F.col("_reason").isNotNull()).withColumn("words", F.split(_single_blanks(F.col("value")), " "))
+    ends = F.sequence(F.lit(1), F.least(F.size("words") - 3, F.lit(longest)))
+    tries = rejects.where((F.size("words") > 3) & (F.lit(longest) > 0)).select(
+        *RECORD_KEY, "received_at", "words", F.explode(ends).alias("n"))
+    told = tries.select(*RECORD_KEY, "received_at", F.array_join(F.slice("words", F.lit(2), F.col("n")), " ").alias("place"),
+                        F.concat_ws(" ", F.get("words", F.lit(0)), F.lit("-"), F.lit("-"), F.get("words", F.col("n") + 1),
+                                    F.get("words", F.col("n") + 2)).alias("rest"))
+    sound = _with_fields(told.join(small_side(names), "place"), "rest").where(F.col("_reason").isNull())
+    city = F.min(F.struct("city_id", "area", "city", "_ms", "_f4", "_f5")).alias("c")
+    found = sound.groupBy(*RECORD_KEY, "received_at").agg(city).select(
+        *RECORD_KEY, "received_at", F.col("c._ms").alias("_ms"), F.col("c.area").alias("_f2"), F.col("c.city").alias("_f3"),
+        F.col("c._f4").alias("_f4"), F.col("c._f5").alias("_f5"))
+    return found.select(*RECORD_KEY, "received_at", *_typed_click("area"))
+
+
 def _log_reason() -> F.Column:
     trimmed = strip_ws(F.col("line"))
     return (
@@ -162,3 +194,17 @@ SELECT kafka_partition, kafka_offset,
 FROM clicks
 """)
 
+RECOVERED_CLICK_RECORDS_SQL = RECORDS_SQL_PREFIX + r"""
+, sound AS (SELECT *, regexp_replace(txt, '\s+', ' ', 'g') AS v FROM c WHERE reason IS NOT NULL)
+, places AS (SELECT *, regexp_replace(regexp_replace(area || ' ' || city_name, '\s+', ' ', 'g'), '^ | $', '', 'g') AS place FROM city_info)
+, fit AS (
+  SELECT s.*, p.area, p.city_name, substr(v, instr(v, ' ') + length(place) + 2) AS ids,
+         row_number() OVER (PARTITION BY kafka_partition, kafka_offset ORDER BY city_id) AS n
+  FROM sound s, places p
+  WHERE regexp_full_match(v, '[0-9]+ ' || regexp_escape(place) || ' [0-9]+ [0-9]+( .*)?')
+)
+SELECT kafka_partition, kafka_offset, received_at, timezone('UTC', epoch_ms(CAST(split_part(v, ' ', 1) AS BIGINT))) AS ts,
+       CAST(epoch_ms(CAST(split_part(v, ' ', 1) AS BIGINT)) AS DATE) AS day, area, city_name AS city,
+       split_part(ids, ' ', 1) AS user_id, split_part(ids, ' ', 2) AS ad_id
+FROM fit WHERE n = 1
+"""

@@ -190,6 +190,27 @@ def session_paths(actions: DataFrame, dedup: bool = False,
     )
 
 
+def frequent_page_paths(paths: DataFrame, lengths: Sequence[int] = (3, 4, 5, 6, 7),
+                        share: float = 0.001) -> DataFrame:
+    """Runs of consecutive pages that at least ``share`` of all sessions hold, from ``session_paths``.
+
+    A session's runs are told apart where its pages are, so each counts once
+    and a path is one partial sum for each task.
+    """
+    def runs(length: int) -> Column:
+        starts = F.slice("pages", F.lit(1), F.greatest(F.size("pages") - length + 1, F.lit(0)))
+        return F.array_distinct(F.transform(starts, lambda _, i: F.array_join(
+            F.slice("pages", i + 1, length).cast("array<string>"), ",")))
+
+    paths = written(paths, "session_paths")
+    sessions = paths.count()
+    found = paths.select(F.explode(F.concat(*map(runs, lengths))).alias("path"))
+    return (found.groupBy("path").agg(F.count(F.lit(1)).alias("sessions"))
+            .where(F.col("sessions") >= share * sessions)
+            .select("path", F.size(F.split("path", ",")).alias("length"), "sessions",
+                    (F.col("sessions") / sessions).cast("double").alias("share")))
+
+
 def funnel_completion(actions: DataFrame, flow: Sequence[int], dedup: bool = False,
                       max_rows: int = SLICE_ROWS) -> DataFrame:
     """Sessions reaching each step of a flow in order, other pages allowed between.
@@ -345,6 +366,16 @@ SELECT session_id, list(page_id ORDER BY action_time, action_id) AS pages, count
 FROM actions GROUP BY session_id
 """)
 
+FREQUENT_PAGE_PATHS_SQL = with_actions("""
+, paths AS (SELECT session_id, list(page_id ORDER BY action_time, action_id) AS pages FROM actions GROUP BY session_id)
+, runs AS (
+  SELECT DISTINCT session_id, n, array_to_string(pages[i:i + n - 1], ',') AS path
+  FROM (SELECT *, unnest(range(1, len(pages) - n + 2)) AS i FROM paths, range(3, 8) AS r(n))
+)
+SELECT path, CAST(n AS INTEGER) AS length, count(*) AS sessions, count(*) / (SELECT count(*) FROM paths) AS share
+FROM runs GROUP BY path, n HAVING count(*) >= 0.001 * (SELECT count(*) FROM paths)
+""")
+
 FUNNEL_COMPLETION_SQL = with_actions("""
 , flow AS (SELECT * FROM (VALUES (1, 1), (2, 2), (3, 3), (4, 4), (5, 5), (6, 6), (7, 7)) AS f(step, page_id))
 , reached AS (

@@ -34,6 +34,12 @@ def click_records_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     return CK.click_record_rejects(read_table(spark, tables_dir, "ad_click_records"))
 
 
+def recovered_click_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected records whose blanks alone were at fault, as typed clicks."""
+    return CK.recovered_click_records(read_table(spark, tables_dir, "ad_click_records"),
+                                      read_table(spark, tables_dir, "city_info"))
+
+
 def click_log_parsed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed clicks of the valid log lines."""
     return CK.parse_click_log(log_lines(spark, tables_dir))

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopflow.operators import approx as AP
+from shopflow.operators import customers as CU
 from shopflow.operators import graph as G
 from shopflow.operators import paths as PT
 from shopflow.operators import text as TX
 from shopflow.operators import users as U
-from shopflow.plans.actions_jobs import raw_actions, typed_actions
+from shopflow.plans.actions_jobs import CATEGORY_COLUMNS, raw_actions, typed_actions
 from shopflow.plans.clicks_jobs import clicks
 from shopflow.plans.paths_jobs import SESSION_COLUMNS
 from shopflow.operators import actions as A
@@ -101,3 +102,14 @@ def session_pay_propensity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pay propensity of open sessions, learned from closed ones."""
     from shopflow.operators.learn import pay_propensity
     return pay_propensity(typed_actions(spark, tables_dir, (*SESSION_COLUMNS, "page_id")))
+
+
+def audience_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Site activity by area, age group, gender and profession, with all subtotals."""
+    return CU.audience_cube(typed_actions(spark, tables_dir, (*CATEGORY_COLUMNS, "session_id", "user_id", "city_id")),
+                            read_table(spark, tables_dir, "user_info"), read_table(spark, tables_dir, "city_info"))
+
+
+def customer_value_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Paying users scored by how recently, how often and how broadly they buy."""
+    return CU.customer_value_scores(typed_actions(spark, tables_dir, (*CATEGORY_COLUMNS, "user_id", "pay_product_ids")))

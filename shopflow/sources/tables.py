@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shopflow.schemas import RAW_TABLES
@@ -45,3 +47,17 @@ def replace_table(df: DataFrame, name: str, partition_by: list[str] | None = Non
     if path:
         writer = writer.option("path", path)
     writer.saveAsTable(name)
+
+
+def replace_live(df: DataFrame, name: str, folder: str, partition_by: list[str] | None = None) -> None:
+    """Replace what readers of ``name`` see, in one step and never half written.
+
+    The rows go to a new table in a folder of their own, and then the catalog's
+    view ``name`` is turned to it. Readers that began before keep the old rows,
+    and so does everyone if the write fails. Older tables stay until their owner
+    drops them.
+    """
+    spark, version = df.sparkSession, uuid.uuid4().hex
+    replace_table(df, f"{name}_{version}", partition_by, f"{folder}/{version}")
+    change = "ALTER" if spark.catalog.tableExists(name) else "CREATE"
+    spark.sql(f"{change} VIEW {name} AS SELECT * FROM {name}_{version}")

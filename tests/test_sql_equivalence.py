@@ -6,6 +6,7 @@ from shopflow.operators import actions as SA
 from shopflow.operators import ads as SD
 from shopflow.operators import categories as SC
 from shopflow.operators import clicks as SK
+from shopflow.operators import customers as SCU
 from shopflow.operators import outcomes as SO
 from shopflow.operators import paths as SP
 from shopflow.operators import text as ST
@@ -15,6 +16,7 @@ from shopflow.plans import clicks_jobs as CJ
 from shopflow.plans import misc_jobs as MJ
 from shopflow.plans import outcome_jobs as OJ
 from shopflow.plans import paths_jobs as PJ
+from shopflow.plans import table_jobs as TJ
 from tests.compare import assert_same, duck
 
 CASES = {
@@ -48,6 +50,11 @@ CASES = {
     "funnel_completion": (PJ.funnel_completion, SP.FUNNEL_COMPLETION_SQL),
     "session_summary": (PJ.session_summary, SP.SESSION_SUMMARY_SQL),
     "user_activity_summary": (PJ.user_activity_summary, SP.USER_ACTIVITY_SUMMARY_SQL),
+    "recovered_click_records": (CJ.recovered_click_records, SK.RECOVERED_CLICK_RECORDS_SQL),
+    "frequent_page_paths": (PJ.frequent_page_paths, SP.FREQUENT_PAGE_PATHS_SQL),
+    "audience_cube": (MJ.audience_cube, SCU.AUDIENCE_CUBE_SQL),
+    "customer_value_scores": (MJ.customer_value_scores, SCU.CUSTOMER_VALUE_SCORES_SQL),
+    "replace_actions_live": (TJ.replace_actions_live, SA.REPLACE_ACTIONS_LIVE_SQL),
     "click_records_parsed": (CJ.click_records_parsed, SK.CLICK_RECORDS_PARSED_SQL),
     "click_records_rejects": (CJ.click_records_rejects, SK.CLICK_RECORDS_REJECTS_SQL),
     "click_log_parsed": (CJ.click_log_parsed, SK.CLICK_LOG_PARSED_SQL),

@@ -1,13 +1,19 @@
 """Written tables and published entries are unchanged by reruns and replays."""
 
+import os
+
 import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from shopflow.operators import actions as A
 from shopflow.operators import ads as AD
 from shopflow.operators import clicks as CK
+from shopflow.operators.clicks import recovered_click_records
 from shopflow.plans import sinks
 from shopflow.plans import table_jobs as TJ
-from shopflow.sources.tables import read_table
+from shopflow.schemas import AD_CLICK_RECORDS
+from shopflow.sources.tables import read_table, replace_live
 from tests.compare import assert_same
 
 
@@ -62,3 +68,31 @@ def test_jdbc_rows_share_one_run_id(spark, data_root):
     assert len({r.task_id for r in first}) == 1 and len({r.task_id for r in second}) == 1
     assert first[0].task_id != second[0].task_id
     assert all(isinstance(r.category_id, str) for r in first)
+
+
+def test_readers_see_old_rows_or_new_ones(spark, scratch):
+    name = f"live_{os.path.basename(scratch).replace('-', '_')}"
+    old, new = spark.range(5), spark.range(9)
+    replace_live(old, name, scratch)
+    reader = spark.table(name)
+    replace_live(new, name, scratch)
+    assert (reader.count(), spark.table(name).count()) == (5, 9)
+    broken = spark.range(3).select(F.raise_error(F.lit("made-up failure")).cast("long").alias("id"))
+    with pytest.raises(PySparkException, match="made-up failure"):
+        replace_live(broken, name, scratch)
+    assert spark.table(name).count() == 9
+    replace_live(new.limit(0), name, scratch)
+    assert spark.table(name).count() == 0
+
+
+def test_recovered_clicks_by_hand(spark):
+    # Made-up records: a blank in the name, doubled blanks, an unknown city, a missing field, a valid one.
+    values = ["1772421532746 East Port Lumen 81 36", " 1772421532746  North  Ams  7 8 extra", "1772421532746 North Nowhere 1 2",
+              "1772421532746 North Ams 1", "1772421532746 North Ams 1 2", "x North  Ams 1 2", None]
+    records = spark.createDataFrame([(0, i, None, v) for i, v in enumerate(values)], AD_CLICK_RECORDS)
+    cities = spark.createDataFrame([(2, "Port Lumen", "East"), (1, "Ams", "North"), (3, "Ams", "North")],
+                                   "city_id long, city_name string, area string")
+    got = recovered_click_records(records, cities).orderBy("kafka_offset").collect()
+    assert [(r.kafka_offset, r.area, r.city, r.user_id, r.ad_id) for r in got] == [
+        (0, "East", "Port Lumen", "81", "36"), (1, "North", "Ams", "7", "8")]
+    assert recovered_click_records(records, cities.limit(0)).collect() == []
