@@ -8,9 +8,10 @@ by distinct owners and repositories.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shopflow.functions.joins import small_side
 from shopflow.session import written
 from shopflow.sources.tables import table_path
 
@@ -19,37 +20,34 @@ ACCESS = r"AKIA[A-Z0-9]{12,}"
 HEX = r"[0-9a-f]{32,}"
 KINDS = ["assign", "access", "hex", "live", "example"]
 MIN_VALUE = 8            # shorter assigned values are no secrets
+BLOCK_CHARS = 1024       # texts are masked in blocks of so many characters
 EXAMPLE_OWNERS = 5       # a value that so many owners and repositories share is an example
 
 
 def _matches(text: Column, pattern: str, kind: int, value_group: int = 0) -> Column:
-    """All matches as structs of start, kind, end and value, in code points.
+    """All matches in order, each with its distance from the end of the one before.
 
-    Splitting at the pattern gives the stretches between matches; the lengths
-    of stretches and matches add up to the positions.
+    Splitting at the pattern gives the stretches between matches. The value's
+    hash is null where it is too short for a secret.
     """
     found = F.arrays_zip(
         F.transform(F.split(text, pattern, -1), F.length).alias("gap"),
         F.transform(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.length).alias("size"),
         F.regexp_extract_all(text, F.lit(pattern), F.lit(value_group)).alias("value"))
-    empty = "array<struct<start:int,kind:int,end:int,value:string>>"
-
-    def add(state: Column, x: Column) -> Column:
-        start = state["at"] + x["gap"]
-        end = start + F.coalesce(x["size"], F.lit(0))
-        span = F.struct(start.alias("start"), F.lit(kind).alias("kind"), end.alias("end"), x["value"].alias("value"))
-        return F.struct(end.alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
-
-    spans = F.aggregate(found, F.struct(F.lit(0).alias("at"), F.array().cast(empty).alias("spans")), add,
-                        lambda state: state["spans"])
-    wanted = F.filter(spans, lambda s: s["value"].isNotNull() & (F.length(s["value"]) >= MIN_VALUE))
-    return F.when(text.rlike(pattern), wanted).otherwise(F.array().cast(empty))
-
-
-def base_spans(text: Column) -> Column:
-    """Pattern matches of all kinds, sorted by start, then kind."""
-    return F.array_sort(F.concat(_matches(text, ASSIGN, 0, value_group=2), _matches(text, ACCESS, 1),
-                                 _matches(text, HEX, 2)))
+    each = F.transform(found, lambda x, i: F.struct(
+        F.lit(kind).alias("kind"), i.alias("place"), (x["gap"] + x["size"]).alias("step"), x["size"].alias("size"),
+        F.length(x["value"]).alias("value_size"),
+        F.when(F.length(x["value"]) >= MIN_VALUE, F.sha2(x["value"], 256)).alias("hash")))
+    none = F.array().cast("array<struct<kind:int,place:int,step:int,size:int,value_size:int,hash:string>>")
+    return F.when(text.rlike(pattern), F.filter(each, lambda m: m["size"].isNotNull())).otherwise(none)
+
+
+def _example_hashes(found: DataFrame, example_owners: int) -> DataFrame:
+    """Hashes of the values that many owners and many repositories hold."""
+    held = found.select("owner", "repository", F.explode("matches.hash").alias("example")).filter("example IS NOT NULL")
+    shared = held.groupBy("example").agg(
+        F.count_distinct("owner").alias("owners"), F.count_distinct("repository").alias("repositories"))
+    return shared.filter(F.least("owners", "repositories") >= example_owners).select("example")
 
 
 def find_secrets(docs: DataFrame, carry: list[str] | None = None, text_col: str = "text",
@@ -62,6 +60,7 @@ def find_secrets(docs: DataFrame, carry: list[str] | None = None, text_col: str
     tokens, access keys, long hex strings), and ``values``, the credential
     inside each match once, of kind live, or example where at least
     ``example_owners`` owners and as many repositories hold the same value.
+    ``after`` is where the values before it end.
 
     Null and empty texts have no spans. A null owner or repository counts as
     none, so such values stay live. Repeated rows are marked alike, an empty
@@ -70,23 +69,31 @@ def find_secrets(docs: DataFrame, carry: list[str] | None = None, text_col: str
     rows = docs.select(F.struct(*(docs[c] for c in carry or docs.columns)).alias("row"),
                        F.coalesce(F.col(text_col), F.lit("")).alias("text"),
                        F.col(owner_col).alias("owner"), F.col(repository_col).alias("repository"))
-    hashed = F.transform(base_spans(F.col("text")), lambda s: F.struct(
-        s["start"], s["kind"], s["end"],
-        (s["end"] - F.length(s["value"])).alias("value_start"), F.sha2(s["value"], 256).alias("hash")))
+    matches = F.concat(_matches(F.col("text"), ASSIGN, 0, value_group=2), _matches(F.col("text"), ACCESS, 1),
+                       _matches(F.col("text"), HEX, 2))
     found = written(rows.select(F.monotonically_increasing_id().alias("n"), "row", "owner", "repository",
-                                hashed.alias("base")), "secret_spans")
-
-    each = found.select("n", "owner", "repository", F.explode("base").alias("s"))
-    shared = each.groupBy(F.col("s.hash").alias("hash")).agg(
-        F.count_distinct("owner").alias("owners"), F.count_distinct("repository").alias("repositories"))
-    is_example = F.least("owners", "repositories") >= example_owners
-    marked = each.join(shared, F.col("s.hash") == F.col("hash")).groupBy("n").agg(F.array_sort(F.collect_set(
-        F.struct(F.col("s.value_start").alias("start"), F.when(is_example, 4).otherwise(3).alias("kind"),
-                 F.col("s.end").alias("end")))).alias("values"))
-    some = found.filter(F.size("base") > 0).join(marked, "n").select("row", "base", "values")
-    none = found.filter(F.size("base") == 0).select(
-        "row", "base", F.array().cast("array<struct<start:int,kind:int,end:int>>").alias("values"))
-    return some.unionByName(none)
+                                matches.alias("matches")), "secret_matches")
+    examples = small_side(written(_example_hashes(found, example_owners), "example_hashes"))
+
+    # Running sums over a text's matches give their positions.
+    one_kind = Window.partitionBy("n", "kind").orderBy("place")
+    by_value = Window.partitionBy("n").orderBy("value_start", "end", "kind")
+    spans = (found.select("n", F.inline("matches")).repartition("n")
+             .withColumn("end", F.sum("step").over(one_kind).cast("int")).filter("hash IS NOT NULL")
+             .withColumns({"start": F.col("end") - F.col("size"), "value_start": F.col("end") - F.col("value_size")})
+             .join(examples, F.col("hash") == F.col("example"), "left"))
+    after = F.max("end").over(by_value.rowsBetween(Window.unboundedPreceding, -1))
+    again = (F.lag("value_start").over(by_value) == F.col("value_start")) & (F.lag("end").over(by_value) == F.col("end"))
+    value = F.struct(F.col("value_start").alias("start"), F.when(F.col("example").isNull(), 3).otherwise(4).alias("kind"),
+                     "end", F.coalesce("after", F.lit(0)).alias("after"))
+    marked = spans.withColumns({"after": after, "again": F.coalesce(again, F.lit(False))}).groupBy("n").agg(
+        F.array_sort(F.collect_list(F.struct("start", "kind", "end"))).alias("base"),
+        F.array_sort(F.collect_list(F.when(~F.col("again"), value))).alias("values"))
+
+    has_some = F.exists("matches", lambda m: m["hash"].isNotNull())
+    none = [F.array().cast(marked.schema[c].dataType).alias(c) for c in ("base", "values")]
+    return found.filter(has_some).join(marked, "n").select("row", "base", "values").unionByName(
+        found.filter(~has_some).select("row", *none))
 
 
 def spans_text(spans: Column) -> Column:
@@ -97,16 +104,25 @@ def spans_text(spans: Column) -> Column:
 
 
 def mask_values(text: Column, values: Column) -> Column:
-    """The text with each credential replaced by [secret], or [example] if widely shared."""
-    def add(state: Column, s: Column) -> Column:
-        before = F.substring(text, state["at"] + 1, s["start"] - state["at"])
-        mask = F.when(s["kind"] == 4, F.lit("[example]")).otherwise(F.lit("[secret]"))
-        return F.when(s["start"] < state["at"], F.struct(        # overlaps the one before
-            F.greatest(state["at"], s["end"]).alias("at"), state["out"].alias("out"))).otherwise(
-            F.struct(s["end"].alias("at"), F.concat(state["out"], before, mask).alias("out")))
-
-    return F.aggregate(values, F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), add,
-                       lambda state: F.concat(state["out"], F.substring(text, state["at"] + 1, F.length(text))))
+    """The text with each credential replaced by [secret], or [example] if widely shared.
+
+    The text is cut into blocks first, as looking up a position in a long text
+    means reading it up to there. A value that overlaps the one before shares
+    its mask.
+    """
+    def masked(blocks: Column) -> Column:
+        def part(start: Column, end: Column) -> Column:
+            first = (start / BLOCK_CHARS).cast("int")
+            near = F.array_join(F.slice(blocks, first + 1, (end / BLOCK_CHARS).cast("int") - first + 1), "")
+            return F.substring(near, start - first * BLOCK_CHARS + 1, end - start)
+
+        pieces = F.transform(values, lambda v: F.when(v["start"] < v["after"], F.lit("")).otherwise(
+            F.concat(part(v["after"], v["start"]), F.when(v["kind"] == 4, "[example]").otherwise("[secret]"))))
+        last = F.coalesce(F.array_max(F.transform(values, lambda v: v["end"])), F.lit(0))
+        return F.concat(F.array_join(pieces, ""), part(last, F.length(text)))
+
+    blocks = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{BLOCK_CHARS}}}"), F.lit(0))
+    return F.get(F.transform(F.array(blocks), masked), F.lit(0))       # so that blocks are cut once
 
 
 def mask_secrets(docs: DataFrame) -> DataFrame:
