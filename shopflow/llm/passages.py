@@ -1,10 +1,10 @@
 """Removal of passages that an earlier text already holds.
 
 Windows are tried at a short length first, and only those that recur in other
-texts are extended to twice that length, until the wanted length is reached.
-Most text drops out at the first level, where it is enough to look at windows
-chosen by their hash: one in every stretch, the same ones wherever the text
-recurs. Whole copies of a text are recognised by their hash alone.
+texts are extended to twice that length, until none is left or the wanted length
+is reached. Most text drops out at the first level. Below the wanted length it is
+enough to look at one window in every stretch, chosen by its hash and so the same
+wherever the text recurs. Whole copies of a text are recognised by a 128-bit hash.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ from shopflow.session import written
 from shopflow.sources.tables import table_path
 
 WINDOW = 50
+SHORTEST = 12             # words of the shortest windows tried, at least
 FILTER_BITS = 1 << 25     # 4 MB however large the corpus
 
 
@@ -53,36 +54,39 @@ def _joined_digest(words: Words, keep: np.ndarray) -> list[str]:
     return out
 
 
-def _windows(words: Words, window: int) -> tuple[np.ndarray, np.ndarray]:
-    """Starts and hashes of half-length windows such that each full window holds one."""
-    half = window // 2
-    hashes = window_hashes(words.hash, half)
-    at = local_minima(hashes, window - half + 1)
-    at = at[within_text(words.row, half)[at]]
-    return at, hashes[at]
+def window_lengths(window: int) -> list[int]:
+    """The lengths to try, each about twice the one before, up to ``window``."""
+    lengths = [window]
+    while len(lengths) < 2 or lengths[0] >= 2 * SHORTEST:
+        lengths.insert(0, max(1, lengths[0] // 2))
+    return lengths
 
 
-def _short_windows(batch: pa.RecordBatch, window: int):
-    for words in words_of(batch["text"], WHITE_SPACE):
-        at, hashes = _windows(words, window)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(hashes.view(np.int64)), pa.array(batch["key"].to_numpy()[words.row[at]]),
-             pa.array((at - words.first_word()[words.row[at] - words.first_row]).astype(np.int32))],
-            names=["hash", "key", "start"])
+def text_hash(text: Column, number: int) -> Column:
+    """One of the two 64-bit hashes that together tell texts apart."""
+    return F.xxhash64(F.lit(number), text)
 
 
-def _full_windows(batch: pa.RecordBatch, window: int):
-    """Full windows whose smallest short window recurs elsewhere."""
+def _windows(batch: pa.RecordBatch, window: int, length: int, shorter: int | None):
+    """Windows of ``length`` words, at least one in each full window that may recur.
+
+    After the first level, a full window may recur if the smallest ``shorter``
+    window in it does; ``starts`` holds where those that recur begin.
+    """
     for words in words_of(batch["text"], WHITE_SPACE):
-        first, half = words.first_word(), window_hashes(words.hash, window // 2)
-        alive = [batch["starts"][words.first_row + i].values.to_numpy() + first[i] for i in range(words.n_rows)]
-        smallest = sliding(np.minimum, half, window - window // 2 + 1) if len(words.hash) >= window else half[:0]
-        starts = np.flatnonzero(within_text(words.row, window) & np.isin(smallest, half[np.concatenate(alive)]))
-        row = words.row[starts]
+        if len(words.hash) < window:
+            continue
+        first, alive = words.first_word(), within_text(words.row, window)
+        if shorter:
+            known = window_hashes(words.hash, shorter)
+            recurring = [batch["starts"][words.first_row + i].values.to_numpy() + first[i] for i in range(words.n_rows)]
+            alive &= np.isin(sliding(np.minimum, known, window - shorter + 1), known[np.concatenate(recurring)])
+        hashes = window_hashes(words.hash, length)
+        at = local_minima(hashes, window - length + 1, alive)
+        row = words.row[at]
         yield pa.RecordBatch.from_arrays(
-            [pa.array(window_hashes(words.hash, window)[starts].view(np.int64)), pa.array(batch["id"].to_numpy()[row]),
-             pa.array(batch["key"].to_numpy()[row]), pa.array((starts - first[row - words.first_row]).astype(np.int32))],
-            names=["hash", "id", "key", "start"])
+            [pa.array(hashes[at].view(np.int64)), *(pa.array(batch[c].to_numpy()[row]) for c in ("id", "key", "check")),
+             pa.array((at - first[row - words.first_row]).astype(np.int32))], names=["hash", "id", "key", "check", "start"])
 
 
 def remove_repeated(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = WINDOW) -> DataFrame:
@@ -98,23 +102,24 @@ def remove_repeated(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """
     rows = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(-1 << 63)).alias("id"),
                        F.col(id_col).alias("given"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    rows = rows.withColumn("key", F.xxhash64("text", F.length("text")))
+    rows = rows.withColumns({"key": text_hash(F.col("text"), 0), "check": text_hash(F.col("text"), 1)})
+    text = ["key", "check"]
 
-    def over(frame: DataFrame, step, schema: str) -> DataFrame:
+    def over(frame: DataFrame, step, schema: str, *args) -> DataFrame:
         def run(batches):
             for batch in batches:
-                yield from step(batch, window)
+                yield from step(batch, *args)
         return frame.mapInArrow(run, schema)
 
-    def whole(batch: pa.RecordBatch, _: int):
+    def whole(batch: pa.RecordBatch):
         for words in words_of(batch["text"], WHITE_SPACE):
             part = slice(words.first_row, words.first_row + words.n_rows)
             yield pa.RecordBatch.from_arrays(
-                [batch["id"][part], batch["given"][part], batch["key"][part], pa.array(np.diff(words.first_word())),
+                [*(batch[c][part] for c in ("id", "given", *text)), pa.array(np.diff(words.first_word())),
                  pa.array(_joined_digest(words, np.ones(len(words.hash), dtype=bool)))],
-                names=["id", "given", "key", "n_words", "sha"])
+                names=["id", "given", *text, "n_words", "sha"])
 
-    def shortened(batch: pa.RecordBatch, _: int):
+    def shortened(batch: pa.RecordBatch):
         for words in words_of(batch["text"], WHITE_SPACE):
             first, gone = words.first_word(), np.zeros(len(words.hash) + 1, dtype=np.int64)
             for i in range(words.n_rows):
@@ -123,32 +128,45 @@ def remove_repeated(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                 gone[starts + window] -= 1
             keep = np.cumsum(gone[:-1]) == 0
             removed = np.concatenate([[0], np.cumsum(~keep)])[first]
+            part = slice(words.first_row, words.first_row + words.n_rows)
             yield pa.RecordBatch.from_arrays(
-                [batch["key"][words.first_row:words.first_row + words.n_rows], pa.array(np.diff(removed)),
-                 pa.array(_joined_digest(words, keep))], names=["key", "n_removed", "cut_sha"])
+                [*(batch[c][part] for c in text), pa.array(np.diff(removed)), pa.array(_joined_digest(words, keep))],
+                names=[*text, "n_removed", "cut_sha"])
 
     given = docs.schema[id_col].dataType.simpleString()
-    texts = written(over(rows, whole, f"id long, given {given}, key long, n_words long, sha string"), "texts")
-    first = texts.filter(F.col("n_words") >= window).groupBy("key").agg(F.min("id").alias("first_id"))
+    texts = written(over(rows, whole, f"id long, given {given}, key long, check long, n_words long, sha string"), "texts")
+    first = texts.filter(F.col("n_words") >= window).groupBy(*text).agg(F.min("id").alias("first_id"))
 
     def texts_with(starts: DataFrame) -> DataFrame:
-        """The text of each key once, beside its window starts."""
-        wanted = written(starts.join(first, "key").withColumnRenamed("key", "of"), "window_starts")
-        some = likely_in(rows.select("id", "key", "text"), wanted.select(F.col("of").alias("key")), "key")
-        return some.join(wanted, (F.col("key") == F.col("of")) & (F.col("id") == F.col("first_id"))).select(
-            "id", "key", "text", "starts").dropDuplicates(["key"])
-
-    short = written(over(rows.select("key", "text"), _short_windows, "hash long, key long, start int"), "short_windows")
-    recurring = short.groupBy("hash").agg(F.min("key").alias("low"), F.max("key").alias("high")).filter("low < high")
-    starts = short.join(recurring.select("hash"), "hash").groupBy("key").agg(F.collect_set("start").alias("starts"))
-
-    full = written(over(texts_with(starts), _full_windows, "hash long, id long, key long, start int"), "full_windows")
+        """Each text once, beside its window starts."""
+        wanted = written(starts.join(first, text).withColumnsRenamed({"key": "of", "check": "of_check"}), "window_starts")
+        some = likely_in(rows.select("id", *text, "text"), wanted.select(F.col("of").alias("key")), "key")
+        return some.join(wanted, (F.col("key") == F.col("of")) & (F.col("check") == F.col("of_check"))
+                         & (F.col("id") == F.col("first_id"))).select("id", *text, "text", "starts").dropDuplicates(text)
+
+    def starts_of(windows: DataFrame) -> DataFrame:
+        return windows.groupBy(*text).agg(F.collect_set("start").alias("starts"))
+
+    def windows(candidates: DataFrame, length: int, shorter: int | None) -> DataFrame:
+        return written(over(candidates, _windows, "hash long, id long, key long, check long, start int",
+                            window, length, shorter), f"windows_of_{length}")
+
+    *levels, last = window_lengths(window)
+    candidates, shorter = rows.select("id", *text, "text"), None
+    for length in levels:
+        short = windows(candidates, length, shorter)
+        recurring = short.groupBy("hash").agg(
+            F.min("key").alias("low"), F.max("key").alias("high"), F.min("check").alias("low_check"),
+            F.max("check").alias("high_check")).filter("low < high OR low_check < high_check")
+        candidates, shorter = texts_with(starts_of(short.join(recurring.select("hash"), "hash"))), length
+
+    full = windows(candidates, last, shorter)
     earliest = full.groupBy("hash").agg(F.min("id").alias("low"), F.max("id").alias("high")).filter("low < high")
-    starts = full.join(earliest, "hash").filter("id > low").groupBy("key").agg(F.collect_set("start").alias("starts"))
-    cut = over(texts_with(starts), shortened, "key long, n_removed long, cut_sha string")
+    repeated = starts_of(full.join(earliest, "hash").filter(F.col("id") > F.col("low")))
+    cut = over(texts_with(repeated), shortened, "key long, check long, n_removed long, cut_sha string")
 
     # A later copy of a text goes whole, if it has any window; a first one loses what was cut.
-    all_ = texts.join(first, "key", "left").join(cut, "key", "left")
+    all_ = texts.join(first, text, "left").join(cut, text, "left")
     is_copy = F.coalesce(F.col("id") > F.col("first_id"), F.lit(False))
     return all_.select(
         F.col("given").alias(id_col), "n_words",

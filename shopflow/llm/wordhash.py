@@ -158,14 +158,15 @@ def sliding(pick: np.ufunc, h: np.ndarray, w: int) -> np.ndarray:
     return best if span == w else pick(best[:len(h) - w + 1], best[w - span:])
 
 
-def local_minima(h: np.ndarray, w: int) -> np.ndarray:
+def local_minima(h: np.ndarray, w: int, runs: np.ndarray | None = None) -> np.ndarray:
     """Winnowing: positions that hold the minimum of some w consecutive values, ties included.
 
     A value is such a minimum if it equals the largest of the minima of the
-    runs that contain it.
+    runs that contain it. ``runs`` flags the runs that count, by their starts.
     """
     if len(h) < w:
         return np.zeros(0, dtype=np.int64)
     edge = np.zeros(w - 1, dtype=h.dtype)
-    low = np.concatenate([edge, sliding(np.minimum, h, w), edge])
+    low = sliding(np.minimum, h, w)
+    low = np.concatenate([edge, low if runs is None else np.where(runs, low, 0).astype(h.dtype), edge])
     return np.flatnonzero(sliding(np.maximum, low, w) == h)

@@ -218,3 +218,23 @@ def test_masks_of_long_texts(spark):
                 out += text[at:start] + "[secret]"
             at = max(at, end)
         assert masked[i] == out + text[at:]
+
+
+@pytest.mark.parametrize("window", [1, 3, 20, 110])
+def test_texts_with_equal_short_hashes_are_told_apart(spark, monkeypatch, window):
+    full = passages.text_hash
+    monkeypatch.setattr(passages, "text_hash", lambda text, number: full(text, number) % (2 if number == 0 else 1 << 60))
+    rng = random.Random(window)
+    shared = [f"s{i}" for i in range(130)]
+    texts = [[f"w{rng.randrange(10**6)}" for _ in range(rng.randrange(150))] + shared[rng.randrange(9):rng.randrange(100, 130)] * (i % 3 > 0)
+             for i in range(40)]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts + texts[:5])], "doc_id long, text string")
+    seen, want = {}, {}
+    for i, words in enumerate(texts + texts[:5]):
+        gone = set()
+        for a in range(len(words) - window + 1):
+            if seen.setdefault(tuple(words[a:a + window]), i) < i:
+                gone.update(range(a, a + window))
+        want[i] = len(words), len(gone), sha(" ".join(w for k, w in enumerate(words) if k not in gone))
+    got = {r.doc_id: tuple(r)[1:] for r in passages.remove_repeated(docs, window=window).collect()}
+    assert got == want
