@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shopflow.plans import params as P
 from shopflow.plans.sinks import EntryFolder, read_latest
 from shopflow.session import scratch_path
-from shopflow.sources.tables import read_table
+from shopflow.sources.tables import read_table, table_path
 from shopflow.streaming import jobs as SJ
 from shopflow.streaming.sources import read_action_stream, read_click_stream
 
@@ -23,7 +23,7 @@ RUN_TO_END = {"availableNow": True}
 
 
 def _records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_click_stream(spark, "files", path=tables_dir, pattern="ad_click_records.parquet")
+    return read_click_stream(spark, "files", path=table_path(tables_dir, "ad_click_records"))
 
 
 def _run(start, spark: SparkSession, name: str) -> str:

@@ -11,11 +11,12 @@ from shopflow.operators import ads as AD
 from shopflow.operators import categories as C
 from shopflow.operators import clicks as CK
 from shopflow.plans import sinks
+from shopflow.plans import stream_jobs as J
 from shopflow.plans.sinks import read_latest
 from shopflow.sources.tables import read_table
 from shopflow.streaming import jobs as SJ
 from shopflow.streaming.sources import read_action_stream, read_click_stream
-from tests.compare import assert_same
+from tests.compare import assert_same, duck
 
 RUN = {"availableNow": True}
 PARTS = 4
@@ -180,3 +181,14 @@ def test_stream_publishes_click_lines(spark, tables, record_files, scratch):
     cols = ["ts", "area", "city", "user_id", "ad_id"]
     want = _batch_clicks(spark, tables).select(*cols)
     assert_same(again.select(*cols).collect(), want.collect(), "published lines")
+
+
+@pytest.mark.parametrize("job, sql", [
+    (J.city_ad_totals_watermarked, AD.CITY_AD_TOTALS_SQL),
+])
+def test_tables_stored_as_folders(spark, tables, scratch, job, sql):
+    """A table may be one file or a folder of part files; a stream reads both."""
+    for name, order in (("ad_click_records", ["kafka_partition", "kafka_offset"]), ("visit_actions", ["action_id"])):
+        _split(f"{tables}/{name}.parquet", f"{scratch}/{name}.parquet", order)
+    want = duck(tables).execute(sql).fetchall() if sql else job(spark, tables).collect()
+    assert_same(job(spark, scratch).collect(), want, job.__name__)
