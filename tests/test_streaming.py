@@ -186,6 +186,7 @@ def test_stream_publishes_click_lines(spark, tables, record_files, scratch):
 @pytest.mark.parametrize("job, sql", [
     (J.city_ad_totals_watermarked, AD.CITY_AD_TOTALS_SQL),
     (J.ingest_click_records, CK.CLICK_RECORDS_PARSED_SQL),
+    (J.stream_ad_click_trend, AD.STREAM_AD_CLICK_TREND_SQL),
 ])
 def test_tables_stored_as_folders(spark, tables, scratch, job, sql):
     """A table may be one file or a folder of part files; a stream reads both."""
