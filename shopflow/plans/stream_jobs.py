@@ -148,7 +148,7 @@ def ingest_click_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_category_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Category counts kept live over a stream of actions."""
-    actions = read_action_stream(spark, tables_dir, pattern="visit_actions.parquet")
+    actions = read_action_stream(spark, table_path(tables_dir, "visit_actions"))
     out = _run(lambda c, o: SJ.category_stats(actions, c, o, RUN_TO_END),
                spark, "stream_category_stats")
     return read_latest(spark, out, ["category_id"])

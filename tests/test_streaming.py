@@ -188,6 +188,7 @@ def test_stream_publishes_click_lines(spark, tables, record_files, scratch):
     (J.ingest_click_records, CK.CLICK_RECORDS_PARSED_SQL),
     (J.stream_ad_click_trend, AD.STREAM_AD_CLICK_TREND_SQL),
     (J.stream_area_top3_ads, AD.AREA_TOP3_ADS_SQL),
+    (J.stream_category_stats, C.CATEGORY_STATS_SQL),
 ])
 def test_tables_stored_as_folders(spark, tables, scratch, job, sql):
     """A table may be one file or a folder of part files; a stream reads both."""
