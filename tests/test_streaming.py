@@ -190,6 +190,7 @@ def test_stream_publishes_click_lines(spark, tables, record_files, scratch):
     (J.stream_area_top3_ads, AD.AREA_TOP3_ADS_SQL),
     (J.stream_category_stats, C.CATEGORY_STATS_SQL),
     (J.stream_city_ad_totals, AD.CITY_AD_TOTALS_SQL),
+    (J.stream_clean_city_ad_totals, None),
 ])
 def test_tables_stored_as_folders(spark, tables, scratch, job, sql):
     """A table may be one file or a folder of part files; a stream reads both."""
