@@ -192,6 +192,7 @@ def test_stream_publishes_click_lines(spark, tables, record_files, scratch):
     (J.stream_city_ad_totals, AD.CITY_AD_TOTALS_SQL),
     (J.stream_clean_city_ad_totals, None),
     (J.stream_click_blacklist, AD.STREAM_CLICK_BLACKLIST_SQL),
+    (J.stream_late_totals, AD.STREAM_LATE_TOTALS_SQL),
 ])
 def test_tables_stored_as_folders(spark, tables, scratch, job, sql):
     """A table may be one file or a folder of part files; a stream reads both."""
