@@ -22,8 +22,13 @@ from shopflow.streaming.sources import read_action_stream, read_click_stream
 RUN_TO_END = {"availableNow": True}
 
 
+def _files_of(tables_dir: str, name: str) -> str:
+    """A table's path as a pattern: a stream takes a plain path for a folder, but a table may be a single file."""
+    return table_path(tables_dir, f"{{{name}}}")
+
+
 def _records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_click_stream(spark, "files", path=table_path(tables_dir, "ad_click_records"))
+    return read_click_stream(spark, "files", path=_files_of(tables_dir, "ad_click_records"))
 
 
 def _run(start, spark: SparkSession, name: str) -> str:
@@ -148,7 +153,7 @@ def ingest_click_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_category_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Category counts kept live over a stream of actions."""
-    actions = read_action_stream(spark, table_path(tables_dir, "visit_actions"))
+    actions = read_action_stream(spark, _files_of(tables_dir, "visit_actions"))
     out = _run(lambda c, o: SJ.category_stats(actions, c, o, RUN_TO_END),
                spark, "stream_category_stats")
     return read_latest(spark, out, ["category_id"])
