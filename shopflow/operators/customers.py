@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from itertools import combinations
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,6 +12,7 @@ from shopflow.functions.joins import small_side
 from shopflow.functions.parsing import strip_ws
 from shopflow.operators.actions import with_actions
 from shopflow.operators.users import CURRENT_USER_PROFILES_SQL, current_user_profiles
+from shopflow.session import written
 
 ATTRIBUTES = ("area", "age_group", "gender", "professional")
 SCORES = 5
@@ -20,13 +24,30 @@ def _kinds() -> dict[str, Column]:
     return {"clicks": click, "orders": ~click & order, "pays": ~click & ~order & F.col("pay_category_ids").isNotNull()}
 
 
+def _spread(groups: DataFrame, counts: list[str]) -> DataFrame:
+    """Add up ``counts`` for all sixteen choices of attributes.
+
+    ``groups`` holds a set of attribute values in each row. A row counts once
+    in every group that it belongs to.
+    """
+    def chosen(names: tuple[str, ...]) -> Column:
+        return F.array_distinct(F.transform("groups", lambda g: F.struct(
+            F.lit(",".join(names)).alias("grouped_by"),
+            *((g[a] if a in names else F.lit(None).cast(groups.schema["groups"].dataType.elementType[a].dataType)).alias(a)
+              for a in ATTRIBUTES))))
+
+    choices = [names for n in range(len(ATTRIBUTES) + 1) for names in combinations(ATTRIBUTES, n)]
+    return groups.select(*counts, F.inline(F.concat(*map(chosen, choices)))).groupBy("grouped_by", *ATTRIBUTES).agg(
+        *(F.sum(c).alias(c) for c in counts))
+
+
 def audience_cube(actions: DataFrame, users: DataFrame, cities: DataFrame) -> DataFrame:
     """Activity for every combination of area, age group, gender and profession, with all subtotals.
 
     ``grouped_by`` names the attributes of a row; the others are null. Unknown
-    users, cities and values are a group of their own. Actions are first added
-    up by session, user and city, so what is spread over the sixteen
-    groupings is one row for each of those.
+    users, cities and values are a group of their own. Sessions (and users)
+    with the same set of attribute values are counted together first, so what
+    is spread over the sixteen groupings is one row for each such set.
     """
     kinds = _kinds()
     sums = ["actions", *kinds]
@@ -36,14 +57,20 @@ def audience_cube(actions: DataFrame, users: DataFrame, cities: DataFrame) -> Da
         F.col("user_id").alias("of_user"), (F.floor(F.col("age") / 10) * 10).cast("int").alias("age_group"),
         *(F.nullif(F.lower(strip_ws(F.col(c))), F.lit("")).alias(c) for c in ("gender", "professional")))
     areas = small_side(cities.select(F.col("city_id").alias("of_city"), "area"))
-    known = (visits.join(profiles, F.col("user_id") == F.col("of_user"), "left")
-             .join(areas, F.col("city_id") == F.col("of_city"), "left"))
-    names = [F.when(F.grouping(a) == 0, a) for a in ATTRIBUTES]
-    return known.cube(*ATTRIBUTES).agg(
-        F.concat_ws(",", *names).alias("grouped_by"), F.sum("actions").alias("actions"),
-        F.count_distinct("user_id").alias("users"), F.count_distinct("session_id").alias("sessions"),
-        *(F.sum(k).alias(k) for k in sums[1:])).where("actions > 0").select(
-        "grouped_by", *ATTRIBUTES, "actions", "users", "sessions", *kinds)
+    known = written(visits.join(profiles, F.col("user_id") == F.col("of_user"), "left")
+                    .join(areas, F.col("city_id") == F.col("of_city"), "left")
+                    .select("session_id", "user_id", F.struct(*ATTRIBUTES).alias("group"), *sums), "visits")
+
+    def distinct(of: str, name: str) -> DataFrame:
+        sets = known.where(F.col(of).isNotNull()).groupBy(of).agg(F.sort_array(F.collect_set("group")).alias("groups"))
+        return _spread(sets.groupBy("groups").agg(F.count(F.lit(1)).alias(name)), [name])
+
+    totals = _spread(known.groupBy("group").agg(*(F.sum(c).alias(c) for c in sums)).withColumn(
+        "groups", F.array("group")), sums)
+    parts = [totals, distinct("user_id", "users"), distinct("session_id", "sessions")]
+    counts = ["actions", "users", "sessions", *kinds]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts).groupBy("grouped_by", *ATTRIBUTES).agg(
+        *(F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in counts))
 
 
 def _scored(customers: DataFrame, value: str, score: str, bucket: Column) -> DataFrame:

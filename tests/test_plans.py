@@ -51,3 +51,7 @@ def test_facts_are_scanned_once(spark, tables, job):
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     scans = [line for line in plan.splitlines() if "FileScan" in line]
     assert sum("action_id#" in s or "kafka_offset#" in s for s in scans) == 1
+
+
+def test_audience_cube_spreads_no_actions(spark, tables):
+    assert "Expand" not in _plan(MJ.audience_cube(spark, tables))
