@@ -55,3 +55,7 @@ def test_facts_are_scanned_once(spark, tables, job):
 
 def test_audience_cube_spreads_no_actions(spark, tables):
     assert "Expand" not in _plan(MJ.audience_cube(spark, tables))
+
+
+def test_hops_remove_copies_in_their_own_sort(spark, tables):
+    assert "Aggregate" not in _plan(PJ.page_hops(spark, tables))
