@@ -10,11 +10,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shopflow.functions.joins import small_side
 from shopflow.functions.text import normalize_keyword
 from shopflow.operators.actions import with_actions
 from shopflow.operators.clicks import CLICKS_CTE
 from shopflow.operators.paths import ORDER_KEY, SLICE_ROWS, second_of, session_cuts, sliced
 from shopflow.operators.text import NORMALIZED_KEYWORD_SQL
+from shopflow.session import written
 
 HOUR = 3600
 
@@ -89,10 +91,12 @@ def search_outcomes(actions: DataFrame, max_rows: int = SLICE_ROWS) -> DataFrame
     a session are left out.
     """
     raw = actions.select("search_keyword").where(F.col("search_keyword").isNotNull()).distinct()
-    words = raw.select("search_keyword", normalize_keyword("search_keyword").alias("keyword")).where("keyword != ''")
+    words = written(raw.select("search_keyword", normalize_keyword("search_keyword").alias("keyword")).where(
+        "keyword != ''"), "search_keywords")
     click, order, pay = (F.col(c).isNotNull() for c in ("click_category_id", "order_category_ids", "pay_category_ids"))
     kinds = {"clicked": click, "ordered": ~click & order, "paid": ~click & ~order & pay}
-    rows = actions.join(words, "search_keyword", "left").select(
+    # Most actions have no keyword: a shuffle by keyword would send them all to one task.
+    rows = actions.join(small_side(words), "search_keyword", "left").select(
         "session_id", *ORDER_KEY, "page_id", "keyword",
         *((F.col("keyword").isNull() & kind).alias(name) for name, kind in kinds.items()))
 

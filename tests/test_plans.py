@@ -5,6 +5,7 @@ import pytest
 from shopflow.plans import actions_jobs as AJ
 from shopflow.plans import clicks_jobs as CJ
 from shopflow.plans import misc_jobs as MJ
+from shopflow.plans import outcome_jobs as OJ
 from shopflow.plans import paths_jobs as PJ
 
 
@@ -59,3 +60,11 @@ def test_audience_cube_spreads_no_actions(spark, tables):
 
 def test_hops_remove_copies_in_their_own_sort(spark, tables):
     assert "Aggregate" not in _plan(PJ.page_hops(spark, tables))
+
+
+def test_searches_send_no_action_by_keyword(spark, tables):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert "hashpartitioning(search_keyword" not in _plan(OJ.search_outcomes(spark, tables))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
