@@ -96,3 +96,11 @@ def test_recovered_clicks_by_hand(spark):
     assert [(r.kafka_offset, r.area, r.city, r.user_id, r.ad_id) for r in got] == [
         (0, "East", "Port Lumen", "81", "36"), (1, "North", "Ams", "7", "8")]
     assert recovered_click_records(records, cities.limit(0)).collect() == []
+
+
+def test_merges_read_their_own_load_only(spark, raw, scratch, monkeypatch):
+    files = []
+    monkeypatch.setattr(TJ, "merge_load", lambda load, *_: files.append(
+        {r[0] for r in load.select(F.input_file_name()).distinct().collect()}))
+    TJ.merge_loads(raw, f"{scratch}/t", f"{scratch}/q")
+    assert len(files) > 1 and sum(map(len, files)) == len(set().union(*files))
