@@ -27,6 +27,7 @@ from shopflow.sources.tables import table_path
 
 WORD_END = "</w>"
 ROWS_OUT = 500
+KEPT_UNITS = 50_000
 
 
 def byte_letters() -> str:
@@ -67,7 +68,7 @@ class MergeList:
 
     def may_follow(self, before: str, token: str) -> bool:
         """Whether merging the letters of both leaves just these two tokens; "" stands for the word's start."""
-        if len(self.fits) > 500_000:
+        if len(self.fits) > 200_000:
             self.fits.clear()
         pair = [before, token] if before else [token]
         known = self.fits[before, token] = self.merge([x for t in pair for x in self.letters(t)]) == pair
@@ -76,45 +77,43 @@ class MergeList:
 
 def transduce(letters: Iterable[str], rules: MergeList) -> Iterator[str]:
     """Tokens of one word whose letters arrive one by one; the last letter carries the word end."""
-    # Letters since the last final boundary, and the last token of each prefix: None where no
-    # token ends, as in a vocabulary that lacks the letter.
-    text, last = "", [""]
+    # Letters since the last final boundary, and for each prefix its last token and where that
+    # begins: None where no token ends, as in a vocabulary that lacks the letter.
+    text, last, begins = "", [""], [0]
     reach, vocabulary, fits = rules.lookahead, rules.vocabulary, rules.fits
     for letter in letters:
         text += letter[0]
         whole, n, found = text + letter[1:] if len(letter) > 1 else text, len(last), None
+        begin = n - 1
         for start in range(n - 1, n - 1 - reach if n > reach else -1, -1):     # most tokens are short
             token = whole[start:]
             if token in vocabulary and (before := last[start]) is not None:
                 fit = fits.get((before, token))
                 if rules.may_follow(before, token) if fit is None else fit:
-                    found = token
+                    found, begin = token, start
                     break
         last.append(found)
+        begins.append(begin)
         if n >= 4 * reach:
-            paths = [_path(last, end) for end in range(n - reach + 1, n + 1) if last[end]]
+            paths = [_path(begins, end) for end in range(n - reach + 1, n + 1) if last[end]]
             final = max(set(paths[0]).intersection(*paths[1:]), default=0) if paths else 0
             if final:
-                yield from _tokens(last, final)
-                text, last = text[final:], last[final:]
-    yield from _tokens(last, len(last) - 1)
+                yield from _tokens(last, begins, final)
+                text, last, begins = text[final:], last[final:], [max(b - final, 0) for b in begins[final:]]
+    yield from _tokens(last, begins, len(last) - 1)
 
 
-def _size(token: str) -> int:
-    return len(token.removesuffix(WORD_END))
-
-
-def _path(last: list[str | None], end: int) -> list[int]:
+def _path(begins: list[int], end: int) -> list[int]:
     """Token boundaries on the way back from ``end``."""
     out = [end]
     while end > 0:
-        end -= _size(last[end]) if last[end] else 1
+        end = begins[end]
         out.append(end)
     return out
 
 
-def _tokens(last: list[str | None], end: int) -> list[str]:
-    return [last[e] for e in reversed(_path(last, end)[:-1]) if last[e]]
+def _tokens(last: list[str | None], begins: list[int], end: int) -> list[str]:
+    return [last[e] for e in reversed(_path(begins, end)[:-1]) if last[e]]
 
 
 class Codec:
@@ -133,10 +132,13 @@ class Codec:
         self.words, self.units = Remembered(self._word), Remembered(self._unit)
 
     def forget(self) -> None:
-        """Give back the memory of all that was learned from texts."""
-        for memory in (self.words, self.units):
-            memory.forget()
-        self.rules.fits.clear()
+        """Give back most of the memory taken by words of texts.
+
+        Which tokens fit together is kept, and so are the first units met, which
+        are mostly the frequent ones: the next texts need them again.
+        """
+        self.words.forget()
+        self.units.forget(KEPT_UNITS)
 
     def _unit(self, unit: str) -> tuple[bytes, str]:
         if unit in self.special:
@@ -219,7 +221,7 @@ def encode_texts(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", t
                         [part["id"], pa.array([len(x) // 4 for x in ids], pa.int64()), pa.array(ids, pa.binary()),
                          pa.array(decoded, pa.string())], names=["id", "n_tokens", "ids", "decoded"])
         finally:
-            codec.forget()      # idle workers would keep it from the tasks of later stages
+            codec.forget()      # idle workers would keep the memory from the tasks of later stages
 
     kind = rows.schema["id"].dataType.simpleString()
     return rows.mapInArrow(run, f"id {kind}, n_tokens long, ids binary, decoded string").withColumnRenamed("id", id_col)

@@ -6,6 +6,7 @@ import gc
 import sys
 import types
 from collections.abc import Callable
+from itertools import islice
 
 
 LONGEST = 64             # longer texts hardly recur and would fill the memory
@@ -34,9 +35,11 @@ class Remembered(dict):
         self[key] = value
         return value
 
-    def forget(self) -> None:
-        """Drop all results."""
+    def forget(self, keep: int = 0) -> None:
+        """Drop all results but the first ``keep``."""
+        first = dict(islice(self.items(), keep))
         self.clear()
+        self.update(first)
         self.older = {}
 
 
