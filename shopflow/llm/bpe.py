@@ -188,13 +188,14 @@ class Decoder:
             name = self.codec.names.get(i)
             if name is None:
                 continue
-            if self.readable and i not in self.codec.special.values():
-                body = name.removesuffix(WORD_END)
-                data = bytes(map(self.codec.letters.index, body)) + b" " * (body != name)
+            if not self.readable:       # names are whole characters
+                yield f" {name}" if self.started else name
+                self.started = True
+            elif i in self.codec.special.values():
+                yield self.utf8.decode(name.encode())
             else:
-                data = (b" " if self.started and not self.readable else b"") + name.encode()
-            self.started = True
-            yield self.utf8.decode(data)
+                body = name.removesuffix(WORD_END)
+                yield self.utf8.decode(bytes(map(self.codec.letters.index, body)) + b" " * (body != name))
 
     def close(self) -> str:
         """What is left of an incomplete character."""
