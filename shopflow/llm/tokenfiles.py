@@ -26,6 +26,7 @@ import pyarrow.fs as pafs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shopflow.llm.bpe import byte_letters
 from shopflow.llm.memory import Remembered, per_worker
 from shopflow.session import scratch_path, written
 from shopflow.sources.tables import table_path
@@ -42,16 +43,22 @@ PIECE = re.compile(r" ?[^ ]*(?: (?!\S)[^ ]*)*")
 LOOSE_BLANK = re.compile(r" (?!\S)")
 # Nor does it join letters with the marks and line break behind them.
 LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
-MARKED = re.compile(rf"([{LETTERS}]+)([.,;:!?]+)(?:\n([{LETTERS}]+))?")
+MARKED = re.compile(rf"([{LETTERS}]+)(?:([.,;:!?]+)(?:\n([{LETTERS}]+))?)?")
+BYTE_LETTERS = dict(enumerate(byte_letters()))
+
 
 class PieceEncoder:
     """Encodes texts piece by piece with the tokenizers library, each recent piece once."""
 
     def __init__(self, tokenizer_file: str):
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"     # Spark runs one task per core already
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
+        # The library's own steps before its merges leave a word of letters whole, so it can go to them directly.
+        direct = self.tokenizer.normalizer is None and isinstance(self.tokenizer.pre_tokenizer, ByteLevel)
+        self.model = self.tokenizer.model if direct else None
         self.led, self.plain = Remembered(self._led), Remembered(self.ids)
 
     def ids(self, piece: str) -> bytes:
@@ -63,9 +70,18 @@ class PieceEncoder:
         if not marked:
             return self.ids(" " + piece)
         word, marks, next_line = marked.groups()
+        if not marks:
+            return self._word(" " + word)
         rest = self.plain["\n"] + self.plain[next_line] if next_line else b""
         return self.led[word] + self.plain[marks] + rest
 
+    def _word(self, word: str) -> bytes:
+        """Ids of letters with a blank before them."""
+        if self.model is None:
+            return self.ids(word)
+        return array("I", [t.id for t in self.model.tokenize(
+            word.encode().decode("latin-1").translate(BYTE_LETTERS))]).tobytes()
+
     def encode(self, text: str | None) -> bytes:
         """Ids of the text as little-endian unsigned 32-bit integers."""
         if not text:
