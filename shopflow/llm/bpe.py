@@ -13,11 +13,14 @@ from __future__ import annotations
 import codecs
 import json
 import os
+import re
 import unicodedata
 from array import array
 from collections.abc import Iterable, Iterator
+from itertools import chain, islice
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,8 +29,12 @@ from shopflow.llm.memory import Remembered, per_worker
 from shopflow.sources.tables import table_path
 
 WORD_END = "</w>"
+UTF8 = codecs.getincrementaldecoder("utf-8")
 ROWS_OUT = 500
-KEPT_UNITS = 50_000
+RECENT = 120_000        # words, and units of words, whose tokens are remembered; twice as many at most
+KEPT_UNITS = 30_000
+KEPT_PREFIXES = 80_000
+SHORT = 48              # letters of a word up to which the tokens of its prefixes are remembered
 
 
 def byte_letters() -> str:
@@ -46,6 +53,7 @@ class MergeList:
         self.fits: dict[tuple[str, str], bool] = {}
         # Sufficient lookahead: no later token can reach back over more letters.
         self.lookahead = max((len(t.removesuffix(WORD_END)) for t in vocabulary), default=1)
+        self.prefixes = Remembered(self.tokens, KEPT_PREFIXES)
 
     def merge(self, letters: list[str]) -> list[str]:
         """Apply the merges by rank, leftmost first: the definition that all else follows."""
@@ -71,17 +79,42 @@ class MergeList:
         if len(self.fits) > 200_000:
             self.fits.clear()
         pair = [before, token] if before else [token]
-        known = self.fits[before, token] = self.merge([x for t in pair for x in self.letters(t)]) == pair
+        known = self.fits[before, token] = (before, token) not in self.rank and (
+            self.merge([x for t in pair for x in self.letters(t)]) == pair)
         return known
 
+    def tokens(self, text: str, end: str = "") -> tuple[str | None, ...]:
+        """Tokens of a prefix, or with its word end of a whole word: those of a shorter prefix and the last one.
+
+        Words share most of their prefixes, so the tokens before are mostly
+        known. A place where no token ends gives None.
+        """
+        whole, n, vocabulary, fits = text + end, len(text), self.vocabulary, self.fits
+        for start in range(n - self.lookahead if n > self.lookahead else 0, n):
+            token = whole[start:]
+            if token in vocabulary:
+                before = self.prefixes[text[:start]] if start else ("",)
+                if (last := before[-1]) is not None:
+                    fit = fits.get((last, token))
+                    if self.may_follow(last, token) if fit is None else fit:
+                        return (*before, token)
+        return (*(self.prefixes[text[:-1]] if n > 1 else ("",)), None)
+
 
 def transduce(letters: Iterable[str], rules: MergeList) -> Iterator[str]:
     """Tokens of one word whose letters arrive one by one; the last letter carries the word end."""
+    letters = iter(letters)
+    head = list(islice(letters, SHORT + 1))
+    if len(head) <= SHORT:
+        if head:
+            end = head[-1][1:]
+            yield from filter(None, rules.tokens("".join(head).removesuffix(end), end))
+        return
     # Letters since the last final boundary, and for each prefix its last token and where that
     # begins: None where no token ends, as in a vocabulary that lacks the letter.
     text, last, begins = "", [""], [0]
     reach, vocabulary, fits = rules.lookahead, rules.vocabulary, rules.fits
-    for letter in letters:
+    for letter in chain(head, letters):
         text += letter[0]
         whole, n, found = text + letter[1:] if len(letter) > 1 else text, len(last), None
         begin = n - 1
@@ -126,10 +159,12 @@ class Codec:
         self.special = {t["content"]: t["id"] for t in config["added_tokens"]}
         split = config["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
         self.splits = regex.compile(split.replace(r"\s", r"\p{White_Space}"))
+        # The same for ASCII text, which the standard library splits much faster.
+        self.ascii_splits = re.compile(split.replace(r"\p{L}", "A-Za-z").replace(r"\p{N}", "0-9"), re.ASCII)
         self.specials = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")")
         self.letters = byte_letters()
         self.names = {i: t for t, i in [*self.rules.vocabulary.items(), *self.special.items()]}
-        self.words, self.units = Remembered(self._word), Remembered(self._unit)
+        self.words, self.units = Remembered(self._word, RECENT), Remembered(self._unit, RECENT)
 
     def forget(self) -> None:
         """Give back most of the memory taken by words of texts.
@@ -139,6 +174,7 @@ class Codec:
         """
         self.words.forget()
         self.units.forget(KEPT_UNITS)
+        pa.default_memory_pool().release_unused()
 
     def _unit(self, unit: str) -> tuple[bytes, str]:
         if unit in self.special:
@@ -157,18 +193,27 @@ class Codec:
                 units.append(part)
             else:
                 # Final sigma has a lower case of its own in Python, but not in this vocabulary.
-                plain = part if part.isascii() else unicodedata.normalize("NFC", part).replace("Σ", "σ")
-                units += self.splits.findall(plain.lower())
+                units += self.ascii_splits.findall(part.lower()) if part.isascii() else self.splits.findall(
+                    unicodedata.normalize("NFC", part).replace("Σ", "σ").lower())
         parts = [self.units[u] for u in units]
+        if len(parts) == 1:
+            return parts[0]
         return b"".join([p[0] for p in parts]), " ".join([p[1] for p in parts])
 
     def encode(self, text: str | None) -> tuple[bytes, str]:
         """Ids as little-endian unsigned 32-bit integers, and the text decoded from them."""
-        text = text or ""
-        for blank in "\t\n\v\f\r":
-            text = text.replace(blank, " ")
-        parts = [self.words[w] for w in text.split(" ") if w]
-        return b"".join([p[0] for p in parts]), " ".join([p[1] for p in parts if p[0]])
+        ids, decoded = self.encode_all(pa.array([text], pa.string()))
+        return ids[0].as_py(), decoded[0].as_py()
+
+    def encode_all(self, texts: pa.Array) -> tuple[pa.Array, pa.Array]:
+        """The same for many texts, each different word once."""
+        split = pc.ascii_split_whitespace(texts.fill_null(""))
+        words = split.flatten().dictionary_encode()
+        parts = [self.words[w] for w in words.dictionary.to_pylist()]
+        ids = pa.array([p[0] for p in parts], pa.binary()).take(words.indices)
+        decoded = pa.array([p[1] + " " if p[0] else "" for p in parts], pa.string()).take(words.indices)
+        return (pc.binary_join(pa.ListArray.from_arrays(split.offsets, ids), b""),
+                pc.ascii_rtrim(pc.binary_join(pa.ListArray.from_arrays(split.offsets, decoded), ""), " "))
 
 
 class Decoder:
@@ -181,7 +226,7 @@ class Decoder:
 
     def __init__(self, codec: Codec, readable: bool = False):
         self.codec, self.readable, self.started = codec, readable, False
-        self.utf8 = codecs.getincrementaldecoder("utf-8")("replace")
+        self.utf8 = UTF8("replace") if readable else None
 
     def feed(self, ids: Iterable[int]) -> Iterator[str]:
         for i in ids:
@@ -199,7 +244,7 @@ class Decoder:
 
     def close(self) -> str:
         """What is left of an incomplete character."""
-        return self.utf8.decode(b"", final=True)
+        return self.utf8.decode(b"", final=True) if self.utf8 else ""
 
 
 def encode_texts(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -217,10 +262,10 @@ def encode_texts(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", t
             for batch in batches:
                 for i in range(0, len(batch), ROWS_OUT):
                     part = batch.slice(i, ROWS_OUT)
-                    ids, decoded = zip(*(codec.encode(t.as_py()) for t in part["text"]))
+                    ids, decoded = codec.encode_all(part["text"])
                     yield pa.RecordBatch.from_arrays(
-                        [part["id"], pa.array([len(x) // 4 for x in ids], pa.int64()), pa.array(ids, pa.binary()),
-                         pa.array(decoded, pa.string())], names=["id", "n_tokens", "ids", "decoded"])
+                        [part["id"], pc.divide(pc.binary_length(ids), 4).cast(pa.int64()), ids, decoded],
+                        names=["id", "n_tokens", "ids", "decoded"])
         finally:
             codec.forget()      # idle workers would keep the memory from the tasks of later stages
 
