@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 
-SLICE_BYTES = 1 << 20     # text that is worked on at once; its arrays take a hundred times as much
+SLICE_BYTES = 1 << 18     # text that is worked on at once; its arrays take a hundred times as much
 BLOCK_BYTES = 1 << 18     # bytes per vectorised hashing step; longer words are hashed singly
 _ODD = 0x9E3779B97F4A7C15
 
