@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.ml.recommendation import ALS
 from pyspark.sql import functions as F
 
 from shopflow.operators import actions as A
@@ -91,6 +92,26 @@ def test_recommendations_beat_popularity_free_baseline(spark, actions):
     assert hits > per_user / products
 
 
+def test_best_products_match_all_pairs(spark):
+    rng = np.random.default_rng(5)
+    pairs = {(int(u), int(i)) for u, i in zip(rng.integers(300, size=3000), rng.exponential(25, 3000))}
+    feedback = spark.createDataFrame([(u, i, 1.0 + (u + i) % 5) for u, i in pairs], "u int, i int, strength double")
+    model = ALS(userCol="u", itemCol="i", ratingCol="strength", implicitPrefs=True, rank=4, maxIter=3,
+                numUserBlocks=2, numItemBlocks=2, seed=7).fit(feedback)
+    users = {r.id: np.array(r.features) for r in model.userFactors.collect()}
+    products = {r.id: np.array(r.features) for r in model.itemFactors.collect()}
+    for leading in (3, 40, 1000):
+        got = {}
+        for r in L.best_products(model, 5, leading=leading, at_once=16).orderBy("u", "rank").collect():
+            got.setdefault(r.u, {})[r.i] = r.score
+            assert r.rank == len(got[r.u])
+            assert abs(r.score - users[r.u] @ products[r.i]) < 1e-5
+        assert set(got) == set(users)
+        for u, best in got.items():
+            exact = sorted((users[u] @ v for v in products.values()), reverse=True)[:5]
+            assert np.allclose(list(best.values()), exact, atol=1e-5)
+
+
 def test_pay_model_held_out(spark, actions):
     from pyspark.ml.evaluation import BinaryClassificationEvaluator
 

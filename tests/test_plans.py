@@ -62,6 +62,11 @@ def test_hops_remove_copies_in_their_own_sort(spark, tables):
     assert "Aggregate" not in _plan(PJ.page_hops(spark, tables))
 
 
+def test_recommendations_pair_no_user_with_every_product(spark, tables):
+    plan = _plan(MJ.product_recommendations(spark, tables))
+    assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
 def test_searches_send_no_action_by_keyword(spark, tables):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
