@@ -216,3 +216,17 @@ def test_unconverged_page_scores_are_an_error(spark):
     edges = spark.createDataFrame([(1, 2, 1), (2, 3, 1), (3, 1, 5), (3, 2, 1)], "src long, dst long, weight long")
     with pytest.raises(RuntimeError):
         weighted_pagerank(edges, max_iter=2)
+
+
+def test_larger_tables_have_more_tasks_not_larger_ones(spark, monkeypatch):
+    from pyspark.sql import functions as F
+
+    monkeypatch.setattr(PT, "TASK_ROWS", 500, raising=False)
+    actions = spark.range(20_000).select(
+        F.col("id").alias("action_id"), F.concat(F.lit("s"), F.col("id") % 4_000).alias("session_id"),
+        F.lit("2026-03-01 10:00:00").cast("timestamp_ntz").alias("action_time"), (F.col("id") % 7).alias("page_id"))
+    keyed = PT.sliced(actions, cuts=PT.session_cuts(actions))
+    sizes = [r["count"] for r in keyed.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 20_000 and max(sizes) < 1_000
+    for none in (actions.where("false"), actions.where("action_id < 0")):
+        assert PT.session_cuts(none) == (0, None) and PT.page_hops(none).isEmpty()
