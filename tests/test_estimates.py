@@ -100,12 +100,14 @@ def test_best_products_match_all_pairs(spark):
                 numUserBlocks=2, numItemBlocks=2, seed=7).fit(feedback)
     users = {r.id: np.array(r.features) for r in model.userFactors.collect()}
     products = {r.id: np.array(r.features) for r in model.itemFactors.collect()}
+    spark_scores = {(r.u, s.i): s.rating for r in model.recommendForAllUsers(5).collect() for s in r.recommendations}
     for leading in (3, 40, 1000):
         got = {}
         for r in L.best_products(model, 5, leading=leading, at_once=16).orderBy("u", "rank").collect():
             got.setdefault(r.u, {})[r.i] = r.score
             assert r.rank == len(got[r.u])
             assert abs(r.score - users[r.u] @ products[r.i]) < 1e-5
+            assert r.score == spark_scores.get((r.u, r.i), r.score)
         assert set(got) == set(users)
         for u, best in got.items():
             exact = sorted((users[u] @ v for v in products.values()), reverse=True)[:5]
