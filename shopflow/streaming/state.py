@@ -80,8 +80,10 @@ def new_records(records: DataFrame) -> DataFrame:
 class Admission(StatefulProcessor):
     """Admits a user's clicks until the ``threshold``-th on one ad in one day, which bans the user.
 
-    State holds one count for each day and ad of the user, so that a click
-    counts exactly however late it arrives; a ban replaces them all.
+    State holds a count for each day and ad of the user, so that a click
+    counts exactly however late it arrives; a ban replaces them all. The counts
+    of a week are one entry, read and written at once, since a call to the state
+    costs more than the few ads that a user clicks in a week.
     """
 
     def __init__(self, threshold: int, order: Iterable[str]):
@@ -89,27 +91,29 @@ class Admission(StatefulProcessor):
 
     def init(self, handle) -> None:
         self.ban = handle.getValueState("ban", "kafka_partition int, kafka_offset long")
-        self.counts = handle.getMapState("counts", "day date, ad_id string", "clicks long")
+        self.counts = handle.getMapState("counts", "week long", "days array<map<string, long>>")
 
     def handleInputRows(self, key, rows: Iterator[Row], timers) -> Iterator[Row]:
-        if self.ban.exists():
+        known = self.counts.exists()
+        if not known and self.ban.exists():
             return
-        known, changed, out = self.counts.exists(), {}, []
+        weeks, out = {}, []
         for click in sorted(rows, key=lambda r: [r[c] for c in self.order]):
-            ad = click["day"], click["ad_id"]
-            if ad not in changed:
-                before = self.counts.getValue(ad) if known else None
-                changed[ad] = before[0] if before else 0
-            changed[ad] += 1
-            bans = changed[ad] >= self.threshold
-            out.append(Row(**click.asDict(), admitted=changed[ad], bans=bans))
+            week, weekday = divmod(click["day"].toordinal(), 7)
+            if week not in weeks:
+                before = self.counts.getValue((week,)) if known else None
+                weeks[week] = before[0] if before else [{} for _ in range(7)]
+            clicks = weeks[week][weekday]
+            number = clicks[click["ad_id"]] = clicks.get(click["ad_id"], 0) + 1
+            bans = number >= self.threshold
+            out.append(Row(**click.asDict(), admitted=number, bans=bans))
             if bans:
                 self.counts.clear()
                 self.ban.update((click["kafka_partition"], click["kafka_offset"]))
                 yield from out
                 return
-        for ad, clicks in changed.items():
-            self.counts.updateValue(ad, (clicks,))
+        for week, days in weeks.items():
+            self.counts.updateValue((week,), (days,))
         yield from out
 
     def close(self) -> None:

@@ -73,6 +73,22 @@ def test_a_ban_writes_and_keeps_little(spark, scratch):
     assert sorted(r.ad_id for r in written.collect()) == ["1", "2"]         # only what the last batch changed
 
 
+def test_clicks_of_a_week_are_one_entry_and_late_ones_count(spark, scratch):
+    src, ckpt, out = f"{scratch}/in", f"{scratch}/c", f"{scratch}/o"
+    day = 86_400
+    # Made-up clicks of user 1 on ads 1 and 2, a day or weeks apart; the last batch brings late ones of the first day.
+    for clicks in ([(0, 1), (1, 2), (day, 1)], [(21 * day, 1), (21 * day + 1, 2)], [(2, 1), (3, 2), (4, 1)]):
+        _feed(spark, src, [_record(at, ad=ad) for at, ad in clicks])
+        SJ.click_blacklist(read_click_stream(spark, "files", path=src), ckpt, out, 4, RUN).awaitTermination()
+    counts = read_latest(spark, f"{out}/counts", ["day", "user_id", "ad_id"]).orderBy("day", "ad_id").collect()
+    assert [((r.day - START.date()).days, r.ad_id, r.clicks) for r in counts] == [
+        (0, "1", 3), (0, "2", 2), (1, "1", 1), (21, "1", 1), (21, "2", 1)]
+    operators = spark.read.format("state-metadata").load(ckpt).where("operatorName LIKE 'transformWithState%'")
+    admission = operators.agg(F.min("operatorId")).first()[0]
+    kept = spark.read.format("statestore").option("operatorId", admission).option("stateVarName", "counts").load(ckpt)
+    assert kept.count() == 2
+
+
 @pytest.fixture
 def in_event_order(spark, data_root):
     """Made-up arrival: the records of sf0.001 received in the order of their event times."""
