stream_clean_city_ad_totals: send no event time to the blacklist

Symptom: the stream shuffles several times what it reads, and the widest rows go to the step that admits clicks by user.
Evidence: 10.38 MB were shuffled for 90,853 records; each click carried its event time, which neither the order of the stream nor the totals use, and which cannot be pruned past a Python step.
Fix: only the user, the keys of the totals and the broker's order are sent to that step.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2848 -> 2612 s, shuffle 0.94 -> 0.87 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 18 -> 17 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 15347 -> 11751 s, shuffle 5.21 -> 4.79 GB, spill 0.00 -> 0.00 GB, read 1.29 -> 1.29 GB, longest task 140 -> 95 s, peak JVM execution memory of a task 152 -> 152 MB; with hot keys, at 1 GB of input CPU 3303 -> 2447 s, shuffle 0.94 -> 0.87 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 24 -> 15 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -90,7 +90,8 @@ def clean_city_ad_totals(records: DataFrame, checkpoint: str, out: str, threshol
     Clicks are admitted in the order in which the broker received them; those
     counted before a ban stay counted, so a published total never falls.
     """
-    clicks = S.admitted(stream_clicks(records), threshold, ("received_at", *RECORD_KEY))
+    order = ("received_at", *RECORD_KEY)
+    clicks = S.admitted(stream_clicks(records).select("user_id", *CITY_KEYS, *order), threshold, order)
     return _publish_city_totals(AD.city_ad_totals(clicks), checkpoint, out, trigger, writer)
 
 

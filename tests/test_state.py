@@ -110,6 +110,16 @@ def test_clean_totals_equal_the_batch_job_in_event_order(spark, data_root, in_ev
     assert want.agg(F.sum("clicks")).first()[0] < in_event_order.count()
 
 
+def test_clean_totals_send_only_what_they_need(spark, scratch, monkeypatch):
+    sent, admitted = [], S.admitted
+    monkeypatch.setattr(S, "admitted", lambda clicks, *args: sent.extend(clicks.columns) or admitted(clicks, *args))
+    _feed(spark, f"{scratch}/in", [_record(0)])
+    SJ.clean_city_ad_totals(read_click_stream(spark, "files", path=f"{scratch}/in"), f"{scratch}/c", f"{scratch}/o", 3,
+                            RUN).awaitTermination()
+    assert sorted(sent) == sorted(["user_id", *SJ.CITY_KEYS, "received_at", "kafka_partition", "kafka_offset"])
+    assert [r.clicks for r in read_latest(spark, f"{scratch}/o", SJ.CITY_KEYS).collect()] == [1]
+
+
 def _admitted(records, threshold):
     """City totals of admitted clicks by a plain loop over the stream."""
     totals, counts, banned = {}, {}, set()
